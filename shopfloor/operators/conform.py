@@ -17,11 +17,13 @@ from shopfloor.functions.text_rules import parse
 from shopfloor.schema import SPECS, TableSpec
 
 
-def conform(raw: DataFrame, spec: TableSpec, keep_raw: bool = False) -> DataFrame:
+def conform(raw: DataFrame, spec: TableSpec, keep_raw: bool = False,
+            carry: tuple[str, ...] = ()) -> DataFrame:
     """Type ``raw`` into ``spec``'s schema in one projection.
 
     With ``keep_raw`` the raw text of every schema column is kept as
-    ``_raw_<column>`` for violation reports and quarantine tables.
+    ``_raw_<column>`` for violation reports and quarantine tables.  Columns
+    named in ``carry`` pass through unchanged after those.
     """
     present = set(raw.columns)
     typed: list[Column] = []
@@ -39,7 +41,7 @@ def conform(raw: DataFrame, spec: TableSpec, keep_raw: bool = False) -> DataFram
         typed.append(value.alias(name))
         flags.append(F.when(failed, F.lit(name)))
     bad = F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("bad_columns")
-    return raw.select(*typed, bad, *(raws if keep_raw else []))
+    return raw.select(*typed, bad, *(raws if keep_raw else []), *carry)
 
 
 def conform_table(raw: DataFrame, table: str, keep_raw: bool = False) -> DataFrame:

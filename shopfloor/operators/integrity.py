@@ -293,21 +293,23 @@ def _keys_sql(with_store: bool = True) -> str:
     return " UNION ALL ".join(parts)
 
 
-def _orphans_sql() -> str:
+def _orphans_sql(with_store: bool = True) -> str:
     parts = []
     for spec in STORE_TABLES:
         inbound = INBOUND_OF[spec.name]
         for ref in spec.references:
             pkey = SPECS[ref.parent].key
-            parents = (f"SELECT {pkey} FROM {INBOUND_OF[ref.parent]} WHERE {pkey} IS NOT NULL "
-                       f"UNION SELECT {pkey} FROM {ref.parent} WHERE {pkey} IS NOT NULL")
+            parents = f"SELECT {pkey} FROM {INBOUND_OF[ref.parent]} WHERE {pkey} IS NOT NULL"
+            if with_store:
+                parents += f" UNION SELECT {pkey} FROM {ref.parent} WHERE {pkey} IS NOT NULL"
             parts.append(f"SELECT '{inbound}' AS table_name, {spec.key} AS row_key, "
                          f"'{ref.column}' AS column_name, {ref.column} AS ref FROM {inbound} "
                          f"WHERE {ref.column} IS NOT NULL AND {ref.column} NOT IN ({parents})")
     return " UNION ALL ".join(parts)
 
 
-def _violations_sql() -> str:
+def violations_sql(with_store: bool = True) -> str:
+    """Reference SQL for :func:`batch_violations`; ``with_store=False`` checks the batch alone."""
     from shopfloor.operators.conform import _sql_cell
     parts = []
     for table, inbound, key, absent in _sql_tables():
@@ -334,8 +336,9 @@ def _violations_sql() -> str:
                          f"CAST({gap} AS VARCHAR) FROM {typed} t WHERE ABS({gap}) > 1.00")
     keys = [f"SELECT table_name, 'primary_key', CASE table_name "
             + " ".join(f"WHEN '{i}' THEN '{k}'" for _, i, k, _ in _sql_tables())
-            + f" END, key_value, key_value FROM ({_keys_sql()})"]
-    refs = [f"SELECT table_name, 'foreign_key', column_name, row_key, ref FROM ({_orphans_sql()})"]
+            + f" END, key_value, key_value FROM ({_keys_sql(with_store)})"]
+    refs = [f"SELECT table_name, 'foreign_key', column_name, row_key, ref "
+            f"FROM ({_orphans_sql(with_store)})"]
     body = " UNION ALL ".join(parts + keys + refs)
     return (f"SELECT DISTINCT * FROM ({body}) "
             f"AS v(table_name, rule, column_name, row_key, value)")
@@ -370,5 +373,5 @@ CHECK_PRIMARY_KEYS_SQL = _keys_sql()
 CHECK_FOREIGN_KEYS_SQL = (
     "SELECT table_name AS child_table, column_name, ref AS missing_value, "
     f"CAST(COUNT(*) AS BIGINT) AS rows FROM ({_orphans_sql()}) GROUP BY ALL")
-INBOUND_VIOLATIONS_SQL = _violations_sql()
+INBOUND_VIOLATIONS_SQL = violations_sql()
 TEXT_CELL_PARSE_AUDIT_SQL = _audit_sql()
