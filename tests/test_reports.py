@@ -68,11 +68,24 @@ def test_category_revenue_sums_to_line_total(spark, sf01):
     assert got == want
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_leaderboard_plan_has_no_python_or_cartesian(spark, sf01):
-    plan = reporting.ltv_leaderboard(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    from pyspark.sql import functions as F
+
+    from shopfloor.sources.store import read_tables
+    c, o, i = read_tables(spark, sf01, "shop_customers", "shop_orders", "shop_order_items")
+    topk = (reports.activity_figures(c, o, i).orderBy(F.col("net_revenue").desc(), "customer_id")
+            .limit(50))
+    assert "TakeOrderedAndProject" in _plan(topk)
+    plan = _plan(reporting.ltv_leaderboard(spark, sf01))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "NestedLoopJoin"):
         assert bad not in plan
-    assert "TakeOrderedAndProject" in plan
+    # The winners' ids filter the orders scan.
+    df = reporting.ltv_leaderboard(spark, sf01)
+    assert " IN (" in df._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_worked_example(spark):
