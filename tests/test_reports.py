@@ -85,7 +85,8 @@ def test_leaderboard_plan_has_no_python_or_cartesian(spark, sf01):
         assert bad not in plan
     # The winners' ids filter the orders scan.
     df = reporting.ltv_leaderboard(spark, sf01)
-    assert " IN (" in df._jdf.queryExecution().optimizedPlan().toString()
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "customer_id" in optimized and ("INSET" in optimized or " IN (" in optimized)
 
 
 def test_worked_example(spark):
