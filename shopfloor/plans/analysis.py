@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import analytics, derive
+from shopfloor.operators import analytics, approx, derive
 from shopfloor.sources.store import read_tables
 
 
@@ -143,3 +143,23 @@ def repeat_purchase_rate(spark: SparkSession, path: str) -> DataFrame:
 def channel_share_pivot(spark: SparkSession, path: str) -> DataFrame:
     (o,) = read_tables(spark, path, "shop_orders")
     return analytics.channel_share_pivot(o)
+
+
+def approx_distinct_buyers(spark: SparkSession, path: str) -> DataFrame:
+    o, i = read_tables(spark, path, "shop_orders", "shop_order_items")
+    return approx.approx_distinct_buyers(o, i)
+
+
+def approx_heavy_products(spark: SparkSession, path: str) -> DataFrame:
+    (i,) = read_tables(spark, path, "shop_order_items")
+    return approx.approx_heavy_products(i)
+
+
+def approx_subtotal_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    (o,) = read_tables(spark, path, "shop_orders")
+    return approx.approx_subtotal_quantiles(o)
+
+
+def sampled_order_audit(spark: SparkSession, path: str) -> DataFrame:
+    (o,) = read_tables(spark, path, "shop_orders")
+    return approx.sampled_order_audit(o)
