@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import analytics, approx, derive
+from shopfloor.operators import analytics, approx, derive, graph
 from shopfloor.sources.store import read_tables
 
 
@@ -163,3 +163,18 @@ def approx_subtotal_quantiles(spark: SparkSession, path: str) -> DataFrame:
 def sampled_order_audit(spark: SparkSession, path: str) -> DataFrame:
     (o,) = read_tables(spark, path, "shop_orders")
     return approx.sampled_order_audit(o)
+
+
+def household_links(spark: SparkSession, path: str) -> DataFrame:
+    c, o = read_tables(spark, path, "shop_customers", "shop_orders")
+    return graph.household_links(c, o)
+
+
+def product_pair_affinity(spark: SparkSession, path: str) -> DataFrame:
+    (i,) = read_tables(spark, path, "shop_order_items")
+    return graph.product_pair_affinity(i)
+
+
+def co_purchase_rank(spark: SparkSession, path: str) -> DataFrame:
+    (i,) = read_tables(spark, path, "shop_order_items")
+    return graph.co_purchase_rank(i)
