@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import analytics, approx, derive, graph
+from shopfloor.operators import analytics, approx, derive, graph, models
 from shopfloor.sources.store import read_tables
 
 
@@ -178,3 +178,20 @@ def product_pair_affinity(spark: SparkSession, path: str) -> DataFrame:
 def co_purchase_rank(spark: SparkSession, path: str) -> DataFrame:
     (i,) = read_tables(spark, path, "shop_order_items")
     return graph.co_purchase_rank(i)
+
+
+def return_risk_model(spark: SparkSession, path: str) -> DataFrame:
+    o, i, c, p = read_tables(spark, path, "shop_orders", "shop_order_items", "shop_customers",
+                             "shop_products")
+    return models.return_risk_scores(o, i, c, p)
+
+
+def weekly_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    o, i, p = read_tables(spark, path, "shop_orders", "shop_order_items", "shop_products")
+    return models.weekly_demand_forecast(o, i, p)
+
+
+def customer_clusters(spark: SparkSession, path: str) -> DataFrame:
+    c, o, i, p = read_tables(spark, path, "shop_customers", "shop_orders", "shop_order_items",
+                             "shop_products")
+    return models.customer_clusters(c, o, i, p)
