@@ -1,9 +1,10 @@
 """The loader's rules for turning raw CSV text into typed values.
 
-Each rule is a pure column expression, so typing a whole table is one narrow
-projection that stays inside whole-stage code generation.  Every parser
-returns a pair ``(value, failed)``: ``failed`` is true for a non-null cell the
-rule rejects, in which case ``value`` is null.
+Each rule is a Spark SQL expression, so typing a whole table is one narrow
+projection that stays inside whole-stage code generation, and a wide
+projection is built with a single ``selectExpr`` call.  Every parser returns a
+pair ``(value, failed)``: ``failed`` is true for a non-null cell the rule
+rejects, in which case ``value`` is null.
 
 - Boolean: true only when the text, stripped of white space and lower-cased,
   is one of ``1``, ``true``, ``t``, ``yes``.  Anything else, null and ``''``
@@ -26,52 +27,49 @@ from pyspark.sql import types as T
 TRUE_WORDS = ("1", "true", "t", "yes")
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+SPACE_PATTERN = r"^\s+|\s+$"
 
-# Wide enough to hold any count exactly before truncation to a long.
-_EXACT = T.DecimalType(38, 18)
 
+def quote(name: str) -> str:
+    """A column name as a Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
-def strip(text: Column) -> Column:
-    """Remove leading and trailing white space of any kind (``trim`` only removes spaces)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
 
+def stripped_sql(col: str) -> str:
+    """Leading and trailing white space of any kind removed (``trim`` only removes spaces)."""
+    return f"regexp_replace({col}, r'{SPACE_PATTERN}', '')"
 
-def parse_bool(text: Column) -> tuple[Column, Column]:
-    value = F.coalesce(F.lower(strip(text)).isin(*TRUE_WORDS), F.lit(False))
-    return value, F.lit(False)
 
-
-def parse_number(text: Column, target: T.DataType) -> tuple[Column, Column]:
-    """Type ``text`` as ``target`` (a decimal or a long) under the number rule."""
-    s = strip(text)
-    empty = text.isNull() | (text == "")
-    well_formed = s.rlike(NUMBER_PATTERN)
-    if isinstance(target, T.DecimalType):
-        parsed = F.when(well_formed, s).try_cast(target)
-    else:
-        parsed = F.when(well_formed, s).try_cast(_EXACT).try_cast(target)
-    zero = F.lit(0).cast(target)
-    value = F.when(empty, zero).otherwise(parsed)
-    failed = ~empty & parsed.isNull()
-    return value, failed
-
-
-def parse_timestamp(text: Column) -> tuple[Column, Column]:
-    ok = text.rlike(TIMESTAMP_PATTERN)
-    parsed = F.when(ok, F.regexp_replace(text, "T", " ")).try_cast(T.TimestampNTZType())
-    failed = text.isNotNull() & parsed.isNull()
-    return parsed, failed
-
-
-def parse(text: Column, target: T.DataType) -> tuple[Column, Column]:
-    """Apply the rule for ``target``; text columns are kept exactly."""
+def parse_sql(name: str, target: T.DataType) -> tuple[str, str]:
+    """Spark SQL for ``(value, failed)`` of column ``name`` typed as ``target``."""
+    c = quote(name)
     if isinstance(target, T.BooleanType):
-        return parse_bool(text)
+        words = ", ".join(f"'{w}'" for w in TRUE_WORDS)
+        return f"coalesce(lower({stripped_sql(c)}) IN ({words}), false)", "false"
     if isinstance(target, T.TimestampNTZType):
-        return parse_timestamp(text)
+        value = (f"try_cast(CASE WHEN {c} RLIKE r'{TIMESTAMP_PATTERN}' "
+                 f"THEN replace({c}, 'T', ' ') END AS TIMESTAMP_NTZ)")
+        return value, f"({c} IS NOT NULL AND ({value}) IS NULL)"
     if isinstance(target, (T.DecimalType, T.LongType)):
-        return parse_number(text, target)
-    return text, F.lit(False)
+        s = stripped_sql(c)
+        shaped = f"CASE WHEN {s} RLIKE r'{NUMBER_PATTERN}' THEN {s} END"
+        if isinstance(target, T.DecimalType):
+            sql_type = f"DECIMAL({target.precision},{target.scale})"
+            parsed = f"try_cast({shaped} AS {sql_type})"
+        else:
+            # Wide enough to hold any count exactly before truncating to a long.
+            sql_type = "BIGINT"
+            parsed = f"try_cast(try_cast({shaped} AS DECIMAL(38,18)) AS BIGINT)"
+        empty = f"({c} IS NULL OR {c} = '')"
+        value = f"CASE WHEN {empty} THEN CAST(0 AS {sql_type}) ELSE {parsed} END"
+        return value, f"(NOT {empty} AND ({parsed}) IS NULL)"
+    return c, "false"
+
+
+def parse(name: str, target: T.DataType) -> tuple[Column, Column]:
+    """The rule for ``target`` applied to column ``name``; text columns are kept exactly."""
+    value, failed = parse_sql(name, target)
+    return F.expr(value), F.expr(failed)
 
 
 def is_typed(target: T.DataType) -> bool:

@@ -10,10 +10,10 @@ included; a cell that fails its rule becomes null and its column is listed in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
-from shopfloor.functions.text_rules import parse
+from shopfloor.functions.text_rules import parse_sql, quote
 from shopfloor.schema import SPECS, TableSpec
 
 
@@ -23,25 +23,38 @@ def conform(raw: DataFrame, spec: TableSpec, keep_raw: bool = False,
 
     With ``keep_raw`` the raw text of every schema column is kept as
     ``_raw_<column>`` for violation reports and quarantine tables.  Columns
-    named in ``carry`` pass through unchanged after those.
+    named in ``carry`` pass through unchanged after those.  The projection is
+    written as Spark SQL and built in one call.
     """
     present = set(raw.columns)
-    typed: list[Column] = []
-    flags: list[Column] = []
-    raws: list[Column] = []
+    typed, flags, raws = [], [], []
     for field in spec.schema.fields:
         name = field.name
         if name in present:
-            value, failed = parse(F.col(name), field.dataType)
-            raws.append(F.col(name).alias(f"_raw_{name}"))
+            value, failed = parse_sql(name, field.dataType)
+            flags.append(f"CASE WHEN {failed} THEN '{name}' END")
+            raws.append(f"{quote(name)} AS {quote('_raw_' + name)}")
         else:
             default = spec.absent_defaults.get(name)
-            value, failed = F.lit(default).cast(field.dataType), F.lit(False)
-            raws.append(F.lit(None).cast("string").alias(f"_raw_{name}"))
-        typed.append(value.alias(name))
-        flags.append(F.when(failed, F.lit(name)))
-    bad = F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("bad_columns")
-    return raw.select(*typed, bad, *(raws if keep_raw else []), *carry)
+            value = _sql_literal(default, field.dataType)
+            raws.append(f"CAST(NULL AS STRING) AS {quote('_raw_' + name)}")
+        typed.append(f"{value} AS {quote(name)}")
+    bad = f"filter(array({', '.join(flags) or 'CAST(NULL AS STRING)'}), x -> x IS NOT NULL)"
+    exprs = typed + [f"{bad} AS bad_columns"] + (raws if keep_raw else []) + \
+        [quote(c) for c in carry]
+    return raw.selectExpr(*exprs)
+
+
+def _sql_literal(value: object, dtype: T.DataType) -> str:
+    if value is None:
+        text = "NULL"
+    elif isinstance(value, bool):
+        text = "true" if value else "false"
+    elif isinstance(value, str):
+        text = "'" + value.replace("'", "''") + "'"
+    else:
+        text = str(value)
+    return f"CAST({text} AS {dtype.simpleString()})"
 
 
 def conform_table(raw: DataFrame, table: str, keep_raw: bool = False) -> DataFrame:
@@ -56,8 +69,6 @@ def typed_only(conformed: DataFrame, table: str) -> DataFrame:
 
 def _sql_cell(name: str, spec: TableSpec) -> tuple[str, str]:
     """DuckDB expressions (value, failed) for one column under the same text rules."""
-    from pyspark.sql import types as T
-
     t = spec.type_of(name)
     s = f"regexp_replace({name}, '^\\s+|\\s+$', '', 'g')"
     num = "^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$"

@@ -30,7 +30,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.text_rules import is_typed
+from shopfloor.functions.text_rules import is_typed, parse_sql, quote
 from shopfloor.schema import INBOUND_OF, ORDERS, SPECS, STORE_TABLES
 
 Batch = Mapping[str, DataFrame]
@@ -57,33 +57,37 @@ def order_total_violations(orders: DataFrame,
 
 
 def _findings(df: DataFrame, table: str) -> DataFrame:
-    """Cast, not-null, domain and order-total findings of one conformed table."""
+    """Cast, not-null, domain and order-total findings of one conformed table.
+
+    All candidate findings of a row go into one array expression, exploded
+    after dropping the nulls, so the table is read once for every rule.
+    """
     spec = SPECS[table]
-    key = F.col(spec.key)
-    cands: list[Column] = []
 
-    def finding(rule: str, column: str, value: Column) -> Column:
-        return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
-                        value.cast("string").alias("value"))
+    def finding(rule: str, column: str, value: str) -> str:
+        return (f"named_struct('rule', '{rule}', 'column_name', '{column}', "
+                f"'value', CAST({value} AS STRING))")
 
+    cands = []
     for field in spec.schema.fields:
-        c = field.name
+        c, q = field.name, quote(field.name)
         if is_typed(field.dataType):
-            cands.append(F.when(F.array_contains("bad_columns", c),
-                                finding("cast", c, F.col(f"_raw_{c}"))))
+            cands.append(f"CASE WHEN array_contains(bad_columns, '{c}') "
+                         f"THEN {finding('cast', c, quote('_raw_' + c))} END")
         if c in spec.required:
-            cands.append(F.when(F.col(c).isNull(), finding("not_null", c, F.lit(None))))
+            cands.append(f"CASE WHEN {q} IS NULL THEN {finding('not_null', c, 'NULL')} END")
         if c in spec.domains:
-            cands.append(F.when(F.col(c).isNotNull() & ~F.col(c).isin(*spec.domains[c]),
-                                finding("domain", c, F.col(c))))
+            dom = ", ".join(f"'{v}'" for v in spec.domains[c])
+            cands.append(f"CASE WHEN {q} IS NOT NULL AND {q} NOT IN ({dom}) "
+                         f"THEN {finding('domain', c, q)} END")
     if table == ORDERS.name:
-        gap = order_gap()
-        cands.append(F.when(F.abs(gap) > F.lit(ORDER_TOTAL_TOLERANCE).cast("decimal(20,2)"),
-                            finding("order_total", "total_amount", gap)))
-    found = F.explode(F.filter(F.array(*cands), lambda x: x.isNotNull()))
-    return (df.select(key.alias("row_key"), found.alias("f"))
-            .select(F.lit(INBOUND_OF[table]).alias("table_name"), "f.rule", "f.column_name",
-                    "row_key", "f.value"))
+        gap = ("CAST(subtotal + shipping_cost + tax_amount - total_amount AS DECIMAL(20,2))")
+        cands.append(f"CASE WHEN abs({gap}) > {ORDER_TOTAL_TOLERANCE:.2f} "
+                     f"THEN {finding('order_total', 'total_amount', gap)} END")
+    found = f"explode(filter(array({', '.join(cands)}), x -> x IS NOT NULL)) AS f"
+    return (df.selectExpr(f"{quote(spec.key)} AS row_key", found)
+            .selectExpr(f"'{INBOUND_OF[table]}' AS table_name", "f.rule", "f.column_name",
+                        "row_key", "f.value"))
 
 
 def required_nulls(batch: Batch) -> DataFrame:
@@ -91,11 +95,11 @@ def required_nulls(batch: Batch) -> DataFrame:
     frames = []
     for table, df in batch.items():
         spec = SPECS[table]
-        nulls = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.required]),
-                         lambda x: x.isNotNull())
-        frames.append(df.select(F.lit(INBOUND_OF[table]).alias("table_name"),
-                                F.explode(nulls).alias("column_name"),
-                                F.col(spec.key).alias("row_key")))
+        nulls = ", ".join(f"CASE WHEN {quote(c)} IS NULL THEN '{c}' END" for c in spec.required)
+        frames.append(df.selectExpr(
+            f"'{INBOUND_OF[table]}' AS table_name",
+            f"explode(filter(array({nulls}), x -> x IS NOT NULL)) AS column_name",
+            f"{quote(spec.key)} AS row_key"))
     return union_all(frames).groupBy("table_name", "column_name", "row_key").agg(
         F.count(F.lit(1)).alias("rows"))
 
@@ -107,13 +111,15 @@ def enum_violations(batch: Batch) -> DataFrame:
         spec = SPECS[table]
         if not spec.domains:
             continue
-        bad = F.filter(F.array(*[
-            F.when(F.col(c).isNotNull() & ~F.col(c).isin(*dom),
-                   F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
-            for c, dom in spec.domains.items()]), lambda x: x.isNotNull())
-        frames.append(df.select(F.lit(INBOUND_OF[table]).alias("table_name"),
-                                F.explode(bad).alias("b"))
-                      .select("table_name", "b.column_name", "b.value"))
+        cases = []
+        for c, dom in spec.domains.items():
+            values = ", ".join(f"'{v}'" for v in dom)
+            cases.append(f"CASE WHEN {quote(c)} IS NOT NULL AND {quote(c)} NOT IN ({values}) "
+                         f"THEN named_struct('column_name', '{c}', 'value', {quote(c)}) END")
+        frames.append(df.selectExpr(
+            f"'{INBOUND_OF[table]}' AS table_name",
+            f"explode(filter(array({', '.join(cases)}), x -> x IS NOT NULL)) AS b")
+            .selectExpr("table_name", "b.column_name", "b.value"))
     return union_all(frames).groupBy("table_name", "column_name", "value").agg(
         F.count(F.lit(1)).alias("rows"))
 
@@ -214,33 +220,24 @@ def parse_audit(raw_batch: Batch) -> DataFrame:
     """
     from pyspark.sql import types as T
 
-    from shopfloor.functions.text_rules import parse
-
     frames = []
     for table, raw in raw_batch.items():
         spec = SPECS[table]
-        aggs = []
         cols = [f for f in spec.schema.fields if is_typed(f.dataType) and f.name in raw.columns]
-        for f in cols:
-            c = F.col(f.name)
-            _, failed = parse(c, f.dataType)
-            is_ts = isinstance(f.dataType, T.TimestampNTZType)
-            empty = F.lit(False) if is_ts else (c == "")
-            aggs += [F.count_if(c.isNull()).alias(f"n_{f.name}"),
-                     F.count_if(F.coalesce(empty, F.lit(False))).alias(f"e_{f.name}"),
-                     F.count_if(F.coalesce(failed, F.lit(False))).alias(f"f_{f.name}"),
-                     F.count(F.lit(1)).alias(f"t_{f.name}")]
-        wide = raw.agg(*aggs)
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(f.name).alias("column_name"),
-                     F.col(f"n_{f.name}").alias("null_cells"),
-                     F.col(f"e_{f.name}").alias("empty_cells"),
-                     F.col(f"f_{f.name}").alias("failed_cells"),
-                     (F.col(f"t_{f.name}") - F.col(f"n_{f.name}") - F.col(f"e_{f.name}")
-                      - F.col(f"f_{f.name}")).alias("parsed_cells"))
-            for f in cols]))
-        frames.append(wide.select(F.lit(INBOUND_OF[table]).alias("table_name"),
-                                  stacked.alias("s")).select("table_name", "s.*"))
+        aggs, stack = [], []
+        for i, f in enumerate(cols):
+            q = quote(f.name)
+            _, failed = parse_sql(f.name, f.dataType)
+            empty = "false" if isinstance(f.dataType, T.TimestampNTZType) else f"{q} = ''"
+            aggs += [f"count_if({q} IS NULL) AS n{i}",
+                     f"count_if(coalesce({empty}, false)) AS e{i}",
+                     f"count_if(coalesce({failed}, false)) AS f{i}", f"count(1) AS t{i}"]
+            stack.append(f"named_struct('column_name', '{f.name}', 'null_cells', n{i}, "
+                         f"'empty_cells', e{i}, 'failed_cells', f{i}, "
+                         f"'parsed_cells', t{i} - n{i} - e{i} - f{i})")
+        frames.append(raw.selectExpr(*aggs).selectExpr(
+            f"'{INBOUND_OF[table]}' AS table_name", f"explode(array({', '.join(stack)})) AS s")
+            .selectExpr("table_name", "s.*"))
     return union_all(frames)
 
 

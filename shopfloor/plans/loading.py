@@ -72,9 +72,41 @@ class LoadResult:
     version: int
 
 
-def _typed_batch(spark: SparkSession, batch_dir: str) -> dict[str, DataFrame]:
-    return {s.name: conform.conform(read_table(spark, batch_dir, INBOUND_OF[s.name]), s,
-                                    keep_raw=True) for s in STORE_TABLES}
+def raw_parquet_batch(spark: SparkSession, batch_dir: str) -> dict[str, DataFrame]:
+    """The inbound batch as raw text tables, from ``<batch_dir>/inbound_*.parquet``."""
+    return {s.name: read_table(spark, batch_dir, INBOUND_OF[s.name]) for s in STORE_TABLES}
+
+
+CSV_FILES = {s.name: f"{s.name.removeprefix('shop_')}.csv" for s in STORE_TABLES}
+
+
+def raw_csv_batch(spark: SparkSession, csv_dir: str,
+                  files: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """The inbound batch as raw text tables, from headered CSV files or folders.
+
+    ``files`` maps stored table names to file names under ``csv_dir``
+    (default ``customers.csv``, ``products.csv``, ``orders.csv``,
+    ``order_items.csv``, ``stock_events.csv``).
+    """
+    files = files or CSV_FILES
+    return {n: csv_scan(spark, f"{csv_dir.rstrip('/')}/{files[n]}") for n in STORED_NAMES}
+
+
+def csv_preflight(spark: SparkSession, csv_dir: str,
+                  files: dict[str, str] | None = None) -> DataFrame:
+    """Dry run over CSV exports: every file must exist; report records and header columns."""
+    files = files or CSV_FILES
+    frames = []
+    for n in STORED_NAMES:
+        df = csv_scan(spark, f"{csv_dir.rstrip('/')}/{files[n]}")
+        frames.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(files[n]).alias("table_name"), "row_count",
+            F.array(*[F.lit(c) for c in df.columns]).alias("columns")))
+    return integrity.union_all(frames)
+
+
+def _typed_batch(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {s.name: conform.conform(raw[s.name], s, keep_raw=True) for s in STORE_TABLES}
 
 
 def _count_all(frames: dict[str, DataFrame]) -> dict[str, int]:
@@ -87,7 +119,13 @@ def _count_all(frames: dict[str, DataFrame]) -> dict[str, int]:
 
 def load_batch(spark: SparkSession, batch_dir: str, store: Store,
                mode: str = "append") -> LoadResult:
-    """Validate and load the inbound batch under ``batch_dir`` into ``store``, all or none.
+    """Validate and load the inbound tables under ``batch_dir`` into ``store``, all or none."""
+    return load_raw(spark, raw_parquet_batch(spark, batch_dir), store, mode)
+
+
+def load_raw(spark: SparkSession, raw: dict[str, DataFrame], store: Store,
+             mode: str = "append") -> LoadResult:
+    """Type, validate and load raw text tables (keyed by stored table) into ``store``.
 
     ``mode="append"`` validates against the stored rows and adds the batch;
     ``mode="replace"`` validates the batch alone and makes it the whole store.
@@ -99,7 +137,7 @@ def load_batch(spark: SparkSession, batch_dir: str, store: Store,
         raise ValueError("mode must be 'append' or 'replace'")
     snap = store.snapshot()
     stored = {n: store.table(n, snap) for n in STORED_NAMES if store.has(n, snap)}
-    batch = _typed_batch(spark, batch_dir)
+    batch = _typed_batch(raw)
     violations = integrity.batch_violations(batch, stored if mode == "append" else None)
     run = store.new_run_dir()
     # Materialise the violations once: they are both the decision and the report.
@@ -228,7 +266,7 @@ def load_batch_keeping_kpis(spark: SparkSession, batch_dir: str,
     """Append the batch without a full KPI rebuild; return the new snapshot and new orders."""
     snap = store.snapshot()
     stored = {n: store.table(n, snap) for n in STORED_NAMES if store.has(n, snap)}
-    batch = _typed_batch(spark, batch_dir)
+    batch = _typed_batch(raw_parquet_batch(spark, batch_dir))
     if integrity.batch_violations(batch, stored).limit(1).count() > 0:
         return None
     run = store.new_run_dir()

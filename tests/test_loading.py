@@ -196,3 +196,39 @@ def test_report_run_matches_reports(spark, sf01):
     counts = {r.report_name: r.row_count for r in loading.ltv_report_run(spark, sf01).collect()}
     assert counts["ltv_leaderboard"] == reporting.ltv_leaderboard(spark, sf01).count()
     assert counts["inventory_health_summary"] == 25
+
+
+def test_csv_scan_edge_cases(spark):
+    """Reordered and extra columns, quoted commas, quotes and line breaks (made-up rows)."""
+    from shopfloor.sources.csv import csv_scan
+    folder = _scratch()
+    with open(os.path.join(folder, "customers.csv"), "w", encoding="utf-8") as fh:
+        fh.write('extra,last_name,customer_id,first_name,email,created_at,marketing_opt_in,'
+                 'loyalty_tier,lifetime_value_bucket\n')
+        fh.write('x,"Ash, Jr.",c1,"Ann ""Annie""",a@x.test,2024-01-01,yes,gold,low\n')
+        fh.write('y,"Two\nLines",c2,Bo,,2024-01-02T03:04:05,,silver,high\n')
+    typed = conform.conform(csv_scan(spark, os.path.join(folder, "customers.csv")),
+                            SPECS["shop_customers"])
+    got = {r.customer_id: r for r in typed.collect()}
+    assert got["c1"].last_name == "Ash, Jr." and got["c1"].first_name == 'Ann "Annie"'
+    assert got["c1"].marketing_opt_in is True and got["c1"].phone is None
+    assert got["c2"].last_name == "Two\nLines" and got["c2"].marketing_opt_in is False
+    assert got["c2"].email is None
+    assert "extra" not in typed.columns
+
+
+def test_csv_load_round_trip(spark):
+    """Export a generated store as CSV, preflight it, and load it into an empty store."""
+    from shopfloor.operators import generate
+    from shopfloor.plans import generation
+    tables = generate.generate_store(spark, 50, 10, 200, seed=3)
+    out = _scratch()
+    generation.export_tables(tables, out)
+    files = {n: n for n in tables}
+    pre = {r.table_name: r.row_count for r in loading.csv_preflight(spark, out, files).collect()}
+    assert pre == {n: df.count() for n, df in tables.items()}
+    store = Store(spark, _scratch())
+    res = loading.load_raw(spark, loading.raw_csv_batch(spark, out, files), store)
+    assert res.committed, res.violations.limit(5).collect()
+    for n, df in tables.items():
+        assert rows_of(store.table(n)) == rows_of(df)
