@@ -1,8 +1,8 @@
 """Business rules: pricing, order totals, running sentiment, spend and segments.
 
-These rules were embedded in the original data generator's loops; here they
-are operators over any tables of the store's shape, so they can re-derive or
-audit stored values.
+The rules that produce pricing, totals, sentiment and loyalty segments, as
+operators over any tables of the store's shape, so they can re-derive or
+audit stored values as well as generate them.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ retries, and the same seed and ``as_of`` always give the same tables.  Ids
 are hashes of the row id laid out as UUIDs, so a child row computes its
 parent's id (an order's customer, a line's product) without a join.
 
-The shapes follow the original generator: starting loyalty tiers weighted
+The shapes: starting loyalty tiers weighted
 .55/.25/.15/.05; order statuses .10/.25/.45/.15/.05 (pending, shipped,
 delivered, cancelled, returned); channels .20/.10/.25/.25/.10/.10 (email,
 sms, social, paid search, affiliate, organic); a coupon on 60% of orders;
