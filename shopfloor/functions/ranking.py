@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _LOCAL_BITS = 1 << 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -76,6 +77,30 @@ def rank_below(df: DataFrame, value: str, name: str, descending: bool = False) -
     return pos.drop("_pos").join(first, value)
 
 
+def _null_safe_keys(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each key column by a non-null value plus an is-null flag.
+
+    Plain equality on the pair matches null with null, so a join on them keeps
+    its keys as columns and can reuse the hash partitioning of an earlier
+    window on the same columns (a null-safe ``<=>`` join cannot).
+    """
+    out, names = df, []
+    for c in cols:
+        dtype = df.schema[c].dataType
+        if isinstance(dtype, T.StringType):
+            zero = F.lit("")
+        elif isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+            zero = F.lit(0).cast("timestamp").cast(dtype)
+        elif isinstance(dtype, T.BooleanType):
+            zero = F.lit(False)
+        else:
+            zero = F.lit(0).cast(dtype)
+        out = (out.withColumn(f"_kn_{c}", F.col(c).isNull())
+               .withColumn(f"_kv_{c}", F.coalesce(F.col(c), zero)))
+        names += [f"_kv_{c}", f"_kn_{c}"]
+    return out, names
+
+
 def running_sum(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                 sums: dict[str, Column]) -> DataFrame:
     """Add inclusive running sums per ``keys`` in the order ``order``.
@@ -83,22 +108,26 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], bucket: Column
     ``bucket`` must not decrease along ``order`` within a key (the day of the
     ordering timestamp, say).  Each output column ``name`` in ``sums`` is the
     sum of its expression over the key's rows up to and including this one.
+    Rows are shuffled once, by key and bucket; the offsets table (keys x
+    buckets rows) joins them on that same partitioning.
     """
     b = df.withColumn("_bucket", bucket)
     for name, expr in sums.items():
         b = b.withColumn(f"_v_{name}", expr)
-    within = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    b, key_cols = _null_safe_keys(b, keys)
+    b, bucket_cols = _null_safe_keys(b, ["_bucket"])
+    part = key_cols + bucket_cols
+    within = (Window.partitionBy(*part).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inner = b.select("*", *[F.sum(f"_v_{n}").over(within).alias(f"_in_{n}") for n in sums])
-    per_bucket = b.groupBy(*keys, "_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_bt_{n}")
-                                                    for n in sums])
-    earlier = (Window.partitionBy(*keys).orderBy("_bucket")
+    inner = b.select(*df.columns, *part,
+                     *[F.sum(f"_v_{n}").over(within).alias(f"_in_{n}") for n in sums])
+    per_bucket = b.groupBy(*part).agg(*[F.sum(f"_v_{n}").alias(f"_bt_{n}") for n in sums])
+    # Null buckets sort first, as they do in the window's ordering.
+    earlier = (Window.partitionBy(*key_cols)
+               .orderBy(F.col("_kn__bucket").desc(), F.col("_kv__bucket").asc())
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_bucket.select(*keys, "_bucket",
-                                *[F.coalesce(F.sum(f"_bt_{n}").over(earlier), F.lit(0))
-                                  .alias(f"_off_{n}") for n in sums])
-    a, o = inner.alias("_a"), offsets.alias("_o")
-    on = [F.col(f"_a.{k}").eqNullSafe(F.col(f"_o.{k}")) for k in [*keys, "_bucket"]]
-    out = a.join(o, on)
-    return out.select(*[F.col(f"_a.{c}") for c in df.columns],
-                      *[(F.col(f"_a._in_{n}") + F.col(f"_o._off_{n}")).alias(n) for n in sums])
+    offsets = per_bucket.select(*part, *[F.coalesce(F.sum(f"_bt_{n}").over(earlier), F.lit(0))
+                                         .alias(f"_off_{n}") for n in sums])
+    out = inner.join(offsets, part)
+    return out.select(*df.columns, *[(F.col(f"_in_{n}") + F.col(f"_off_{n}")).alias(n)
+                                     for n in sums])
