@@ -25,7 +25,7 @@ from shopfloor.operators import conform, integrity, kpis, reports
 from shopfloor.schema import CUSTOMER_KPIS, CUSTOMERS, INBOUND_OF, INBOUND_TABLES, STORE_TABLES
 from shopfloor.session import work_dir
 from shopfloor.sources.csv import csv_export, csv_scan
-from shopfloor.sources.store import Snapshot, Store, read_table, table_exists
+from shopfloor.sources.store import Snapshot, Store, read_table, reader, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -160,12 +160,12 @@ def load_raw(spark: SparkSession, raw: dict[str, DataFrame], store: Store,
         conform.typed_only(batch[n], n).write.parquet(f"{run}/{n}.parquet")
         old = snap.paths.get(n, []) if mode == "append" else []
         paths[n] = old + [f"{run}/{n}.parquet"]
-    new_tables = {n: spark.read.parquet(*paths[n]) for n in STORED_NAMES}
+    new_tables = {n: reader(spark, n).parquet(*paths[n]) for n in STORED_NAMES}
     kpi = kpis.customer_kpis(new_tables["shop_customers"], new_tables["shop_orders"],
                              new_tables["shop_order_items"])
     kpi.write.parquet(f"{run}/{CUSTOMER_KPIS.name}.parquet")
     paths[CUSTOMER_KPIS.name] = [f"{run}/{CUSTOMER_KPIS.name}.parquet"]
-    counts = _count_all({n: spark.read.parquet(*p) for n, p in paths.items()})
+    counts = _count_all({n: reader(spark, n).parquet(*p) for n, p in paths.items()})
     version = store.commit(paths, counts, snap.version)
     return LoadResult(_summary(spark, batch_rows, counts), violations, True, version)
 

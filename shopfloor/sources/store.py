@@ -32,9 +32,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def reader(spark: SparkSession, name: str):
+    """A Parquet reader for table ``name``.
+
+    Stored tables are read with their declared schema, which skips footer
+    inference (a file-system round trip per table per job on a large store)
+    and pins the column types the jobs rely on.  Raw inbound tables, whose
+    columns vary by export, are read with the schema found in the files.
+    """
+    spec = SPECS.get(name)
+    return spark.read.schema(spec.schema) if spec is not None else spark.read
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of a plain store folder, ``<root>/<name>.parquet``."""
-    return spark.read.parquet(table_path(root, name))
+    return reader(spark, name).parquet(table_path(root, name))
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -43,7 +55,7 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     try:
-        spark.read.parquet(table_path(root, name)).schema
+        read_table(spark, root, name)
         return True
     except AnalysisException:
         return False
@@ -95,7 +107,7 @@ class Store:
         snap = snapshot or self.snapshot()
         if name not in snap.paths:
             raise KeyError(f"table {name!r} is not in the store")
-        return self.spark.read.parquet(*snap.paths[name])
+        return reader(self.spark, name).parquet(*snap.paths[name])
 
     def has(self, name: str, snapshot: Snapshot | None = None) -> bool:
         snap = snapshot or self.snapshot()
