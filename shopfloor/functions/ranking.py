@@ -55,12 +55,11 @@ def nearest_rank(df: DataFrame, value: str, ps: list[float]) -> DataFrame:
     the wanted positions leave the sorted data.
     """
     spark = df.sparkSession
-    pos = with_position(df.select(value), F.col(value).asc(), total_name="_n")
+    pos = with_position(df.select(value), F.col(value).asc())
     wanted = spark.createDataFrame([(float(p),) for p in ps], "percentile double")
     k = F.greatest(F.ceil(F.col("percentile") * F.col("_n")), F.lit(1)) - 1
-    n_rows = pos.select("_n").limit(1).withColumn("_k", F.lit(1))
-    targets = (wanted.withColumn("_k", F.lit(1)).join(F.broadcast(n_rows), "_k")
-               .select("percentile", k.alias("pos"), "_n"))
+    n = df.agg(F.count(F.lit(1))).scalar()
+    targets = wanted.withColumn("_n", n).select("percentile", k.alias("pos"), "_n")
     return (pos.select(value, "pos").join(F.broadcast(targets), "pos")
             .select("percentile", F.col(value).alias("value"), F.col("_n").alias("n")))
 
@@ -101,6 +100,22 @@ def _null_safe_keys(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str
     return out, names
 
 
+def count_below_in_small_domain(df: DataFrame, value: str, name: str,
+                                descending: bool = False) -> DataFrame:
+    """Add ``name``: rows with a strictly smaller ``value`` (larger if descending).
+
+    For columns with few distinct values (days in a calendar span, order
+    counts): rows are counted per value, the counts are accumulated over the
+    sorted distinct values in one small window, and the result joins back.
+    The window holds one row per distinct value, not per row.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    below = counts.select(value, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias(name))
+    return df.join(below, value)
+
+
 def running_sum(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                 sums: dict[str, Column]) -> DataFrame:
     """Add inclusive running sums per ``keys`` in the order ``order``.

@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.ranking import nearest_rank, rank_below, running_sum
+from shopfloor.functions.ranking import (count_below_in_small_domain, nearest_rank, rank_below,
+                                        running_sum)
 from shopfloor.operators.derive import customer_spend, is_negative_status
 from shopfloor.operators.kpis import total
 from shopfloor.schema import CHANNELS
@@ -150,11 +151,10 @@ def chronology_violations(customers: DataFrame, products: DataFrame, orders: Dat
 
 def order_value_outliers(orders: DataFrame, p: float = 0.99) -> DataFrame:
     """Orders with a subtotal strictly above the exact nearest-rank ``p`` percentile."""
-    cut = nearest_rank(orders.select("subtotal"), "subtotal", [p]).select(
-        F.col("value").alias("p99"))
-    return (orders.select("order_id", "customer_id", "subtotal")
-            .join(F.broadcast(cut), F.col("subtotal") > F.col("p99"))
-            .select("order_id", "customer_id", "subtotal", F.col("p99").cast("decimal(18,2)")))
+    cut = nearest_rank(orders.select("subtotal"), "subtotal", [p]).select("value").scalar()
+    return (orders.select("order_id", "customer_id", "subtotal",
+                          cut.cast("decimal(18,2)").alias("p99"))
+            .filter(F.col("subtotal") > F.col("p99")))
 
 
 def spend_distribution(customers: DataFrame, orders: DataFrame,
@@ -201,12 +201,12 @@ def rfm_segments(orders: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
         total(F.sum("total_amount")).alias("monetary"))
     n = F.col("_n")
     # Worse recency = more days; worse frequency and monetary = smaller values.
-    ranked = rank_below(per, "recency_days", "w_r", descending=True)
-    ranked = rank_below(ranked, "frequency", "w_f")
+    # Recency (days in the calendar span) and frequency (distinct order counts)
+    # have few distinct values; monetary needs the distributed rank.
+    ranked = count_below_in_small_domain(per, "recency_days", "w_r", descending=True)
+    ranked = count_below_in_small_domain(ranked, "frequency", "w_f")
     ranked = rank_below(ranked, "monetary", "w_m")
-    # The customer count is one aggregate row, joined as a bounded broadcast.
-    size = per.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
-    counted = ranked.withColumn("_k", F.lit(1)).join(F.broadcast(size), "_k")
+    counted = ranked.withColumn("_n", per.agg(F.count(F.lit(1))).scalar())
 
     def score(w: str) -> Column:
         return (F.lit(1) + F.floor(F.lit(5) * F.col(w) / n)).cast("int")

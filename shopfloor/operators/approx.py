@@ -34,11 +34,11 @@ def approx_heavy_products(items: DataFrame, share: float = 0.01) -> DataFrame:
     Counting lines per product is an algebraic aggregate: every task sends at
     most one partial count per product, so the exact count costs no more
     shuffle than a sketch would and its error is zero.  The total line count
-    is a one-row aggregate joined as a broadcast.
+    is a scalar subquery.
     """
     per = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
-    total = items.agg(F.count(F.lit(1)).alias("lines")).withColumn("_k", F.lit(1))
-    return (per.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+    lines = items.agg(F.count(F.lit(1))).scalar()
+    return (per.withColumn("lines", lines)
             .filter(F.col("est_lines") >= F.lit(share) * F.col("lines"))
             .select("product_id", "est_lines",
                     (F.col("est_lines") / F.col("lines")).alias("share")))
