@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopfloor.functions.clock import epoch_seconds
 from shopfloor.functions.ranking import (count_below_in_small_domain, nearest_rank, rank_below,
                                         running_sum)
 from shopfloor.operators.derive import customer_spend, is_negative_status
@@ -234,7 +235,7 @@ def customer_order_gaps(orders: DataFrame) -> DataFrame:
     orders split by month so that one busy customer is spread over many tasks,
     plus one boundary row per month taken from the month before.
     """
-    secs = F.unix_micros(F.col("order_date").cast("timestamp")) / 1e6
+    secs = epoch_seconds("order_date")
     base = orders.select("customer_id", "order_id", "order_date", secs.alias("t"),
                          F.trunc(F.col("order_date"), "month").alias("m"))
     w = Window.partitionBy("customer_id", "m").orderBy("order_date", "order_id")

@@ -106,7 +106,12 @@ def random_time(seed: int, tag: str, as_of: dt.datetime, *ids: Column | str) ->
     back = F.make_dt_interval(integer(seed, tag + ":d", 0, SPAN_DAYS, *ids),
                               integer(seed, tag + ":h", 0, 23, *ids),
                               integer(seed, tag + ":m", 0, 59, *ids), F.lit(0))
-    return F.lit(as_of).cast("timestamp_ntz") - back
+    return wall_clock(as_of) - back
+
+
+def wall_clock(t: dt.datetime) -> Column:
+    """A zone-less timestamp literal (a Python datetime literal would pass through a zone)."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _ids(spark: SparkSession, n: int) -> DataFrame:
@@ -269,7 +274,7 @@ def generate_stock_events(products: DataFrame, items: DataFrame, seed: int = SEE
     sales = p.select("gid", "product_id", "created_at",
                      F.explode(F.sequence(F.lit(1), n_sales)).alias("k"))
     sale_time = F.least(F.col("created_at") + F.make_dt_interval(
-        integer(seed, "sale_day", 1, SPAN_DAYS, "gid", "k")), F.lit(as_of).cast("timestamp_ntz"))
+        integer(seed, "sale_day", 1, SPAN_DAYS, "gid", "k")), wall_clock(as_of))
     sales = sales.select(
         uuid_of(seed, "ev_sale", "gid", "k").alias("event_id"), "product_id",
         F.lit("sale").alias("event_type"),

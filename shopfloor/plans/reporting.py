@@ -42,8 +42,8 @@ def leaderboard_for_period(spark: SparkSession, path: str,
     c, o, i, e = read_tables(spark, path, "shop_customers", "shop_orders", "shop_order_items",
                              "stock_events")
     d = F.col("order_date")
-    in_range = o.filter((d >= F.lit(start).cast("timestamp_ntz"))
-                        & (d < F.lit(end).cast("timestamp_ntz")))
+    in_range = o.filter((d >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
+                        & (d < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")))
     return reports.ltv_leaderboard(c, in_range, i, e, limit=50, grain="line")
 
 

@@ -14,6 +14,7 @@ the watermark delay; the sink keeps the newest value per key.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 from dataclasses import dataclass
 
@@ -66,16 +67,27 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType,
 def event_time(col: str) -> Column:
     """A zone-less time as Spark's event-time type.
 
-    Watermarks and windows need ``TIMESTAMP``; with the session zone pinned to
-    UTC the cast keeps the wall-clock value, so hour and day windows line up
-    with the stored times.
+    Watermarks and windows need ``TIMESTAMP``; under a UTC session (see
+    :func:`utc_session`) the cast keeps the wall-clock value, so hour and day
+    windows line up with the stored times.
     """
     return F.col(col).cast("timestamp")
 
 
-def _require_utc(spark: SparkSession) -> None:
-    if spark.conf.get("spark.sql.session.timeZone") not in ("UTC", "Etc/UTC", "Z", "+00:00"):
-        raise ValueError("event-time windows need spark.sql.session.timeZone=UTC")
+@contextlib.contextmanager
+def utc_session(spark: SparkSession):
+    """Run a streaming query with the session zone set to UTC, then restore it.
+
+    A streaming query copies the session's settings when it starts, so the
+    zone only needs to hold while the query is defined and started.
+    """
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "UTC")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def run(df: DataFrame, handler, paths: StreamPaths, mode: str = "update",
@@ -130,20 +142,20 @@ def hourly_category_sales(spark: SparkSession, source: str, products: DataFrame,
     watermark admits rows up to ``lateness`` behind the newest event time and
     lets Spark drop a window's state once that bound has passed.
     """
-    _require_utc(spark)
-    events = read_stream(spark, source, STOCK_EVENTS.schema, max_files_per_trigger)
-    sales = (events.filter(F.col("event_type") == "sale")
-             .join(products.select("product_id", "category"), "product_id")
-             .withColumn("t", event_time("event_timestamp")))
-    agg = (sales.withWatermark("t", lateness)
-           .groupBy(F.window("t", "1 hour"), "category")
-           .agg((-F.sum("quantity_change")).alias("units_sold"),
-                F.count(F.lit(1)).alias("sale_events"))
-           .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                   F.col("window.end").cast("timestamp_ntz").alias("window_end"), "category",
-                   "units_sold", "sale_events"))
     log = BatchLog(spark, paths.sink(), HOURLY_SALES)
-    run(agg, log.write, paths, "update", trigger)
+    with utc_session(spark):
+        events = read_stream(spark, source, STOCK_EVENTS.schema, max_files_per_trigger)
+        sales = (events.filter(F.col("event_type") == "sale")
+                 .join(products.select("product_id", "category"), "product_id")
+                 .withColumn("t", event_time("event_timestamp")))
+        agg = (sales.withWatermark("t", lateness)
+               .groupBy(F.window("t", "1 hour"), "category")
+               .agg((-F.sum("quantity_change")).alias("units_sold"),
+                    F.count(F.lit(1)).alias("sale_events"))
+               .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+                       F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+                       "category", "units_sold", "sale_events"))
+        run(agg, log.write, paths, "update", trigger)
     return log.latest(["window_start", "category"])
 
 
@@ -211,18 +223,17 @@ def daily_order_revenue(spark: SparkSession, source: str, paths: StreamPaths,
     row per (day, customer) then rolls up per day.  The watermark admits
     orders up to ``lateness`` late and frees each day's state after that.
     """
-    _require_utc(spark)
-    orders = read_stream(spark, source, ORDERS.schema, max_files_per_trigger).withColumn(
-        "t", event_time("order_date"))
-    agg = (orders.withWatermark("t", lateness)
-           .groupBy(F.window("t", "1 day"), "customer_id")
-           .agg(F.count(F.lit(1)).alias("orders"),
-                F.sum("total_amount").cast("decimal(38,2)").alias("revenue"))
-           .select(F.to_date(F.col("window.start").cast("timestamp_ntz")).alias("day"),
-                   "customer_id", "orders",
-                   "revenue"))
     log = BatchLog(spark, paths.sink(), DAY_CUSTOMER)
-    run(agg, log.write, paths, "update", trigger)
+    with utc_session(spark):
+        orders = read_stream(spark, source, ORDERS.schema, max_files_per_trigger).withColumn(
+            "t", event_time("order_date"))
+        agg = (orders.withWatermark("t", lateness)
+               .groupBy(F.window("t", "1 day"), "customer_id")
+               .agg(F.count(F.lit(1)).alias("orders"),
+                    F.sum("total_amount").cast("decimal(38,2)").alias("revenue"))
+               .select(F.to_date(F.col("window.start").cast("timestamp_ntz")).alias("day"),
+                       "customer_id", "orders", "revenue"))
+        run(agg, log.write, paths, "update", trigger)
     return (log.latest(["day", "customer_id"]).groupBy("day")
             .agg(F.sum("orders").alias("orders"),
                  F.sum("revenue").cast("decimal(38,2)").alias("revenue"),

@@ -92,3 +92,18 @@ def test_stock_alerts_match_running_stock(spark, sf01):
             if stock <= 0 and (before > 0 or i == 0):
                 want.append((pid, r.event_id, r.event_timestamp.to_pydatetime(), before, stock))
     assert got == sorted(want, key=repr)
+
+
+def test_windows_ignore_the_session_time_zone(spark, sf01):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = tables.stream_daily_order_revenue(spark, sf01)
+        assert rows_of(got) == sql_rows(sf01, tables.STREAM_DAILY_ORDER_REVENUE_SQL)
+        from shopfloor.plans import analysis
+        from shopfloor.operators import analytics
+        gaps = analysis.customer_order_gaps(spark, sf01)
+        assert rows_of(gaps) == sql_rows(sf01, analytics.CUSTOMER_ORDER_GAPS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert spark.conf.get("spark.sql.session.timeZone") == zone
