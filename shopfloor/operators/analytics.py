@@ -572,3 +572,69 @@ SELECT s.product_id, s.event_id AS start_event_id, s.event_timestamp AS started_
             - s.seq AS BIGINT) AS events_in_period
 FROM starts s
 """
+
+
+def category_alias_audit(products: DataFrame, items: DataFrame) -> DataFrame:
+    """Category spellings that collapse to the same name once trimmed and lower-cased.
+
+    One row per normalised category with more than one stored spelling: the
+    spellings (sorted), the number of products and order lines under each
+    normalised name.  It shows which rows a category clean-up would merge
+    before the category reports group by exact text.
+    """
+    norm = F.lower(F.regexp_replace(F.col("category"), r"^\s+|\s+$", ""))
+    cats = products.select("product_id", "category", norm.alias("normalised")) \
+        .filter(F.col("category").isNotNull())
+    lines = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
+    per_spelling = (cats.join(lines, "product_id", "left")
+                    .groupBy("normalised", "category")
+                    .agg(F.count(F.lit(1)).alias("products"),
+                         F.coalesce(F.sum("lines"), F.lit(0)).alias("lines")))
+    return (per_spelling.groupBy("normalised")
+            .agg(F.sort_array(F.collect_list("category")).alias("spellings"),
+                 F.sum("products").cast("bigint").alias("products"),
+                 F.sum("lines").cast("bigint").alias("lines"))
+            .filter(F.size("spellings") > 1))
+
+
+def price_drift(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines sold at a unit price other than the catalogue price, per product and month.
+
+    One row per (product, month of order date) with at least one such line:
+    how many lines, and the mean and largest absolute gap between the line's
+    unit price and the catalogue price.
+    """
+    lines = (items.select("order_id", "product_id", "unit_price")
+             .join(products.select("product_id", "price"), "product_id")
+             .filter(F.col("unit_price") != F.col("price"))
+             .join(orders.select("order_id", F.trunc(F.col("order_date"), "month").alias("month")),
+                   "order_id"))
+    gap = F.abs(F.col("unit_price") - F.col("price"))
+    return lines.groupBy("product_id", "month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        (F.sum(gap).cast("double") / F.count(F.lit(1))).alias("mean_gap"),
+        F.max(gap).cast("decimal(18,2)").alias("max_gap"))
+
+
+CATEGORY_ALIAS_AUDIT_SQL = """
+WITH c AS (SELECT product_id, category,
+                  lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS normalised
+           FROM shop_products WHERE category IS NOT NULL),
+l AS (SELECT product_id, COUNT(*) AS lines FROM shop_order_items GROUP BY product_id),
+s AS (SELECT normalised, category, COUNT(*) AS products, COALESCE(SUM(l.lines), 0) AS lines
+      FROM c LEFT JOIN l USING (product_id) GROUP BY normalised, category)
+SELECT normalised, list_sort(list(category)) AS spellings, CAST(SUM(products) AS BIGINT) AS products,
+       CAST(SUM(lines) AS BIGINT) AS lines
+FROM s GROUP BY normalised HAVING COUNT(*) > 1
+"""
+
+PRICE_DRIFT_SQL = """
+SELECT oi.product_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month,
+       CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(SUM(ABS(oi.unit_price - p.price)) AS DOUBLE) / COUNT(*) AS mean_gap,
+       CAST(MAX(ABS(oi.unit_price - p.price)) AS DECIMAL(18,2)) AS max_gap
+FROM shop_order_items oi JOIN shop_products p ON p.product_id = oi.product_id
+JOIN shop_orders o ON o.order_id = oi.order_id
+WHERE oi.unit_price <> p.price
+GROUP BY 1, 2
+"""

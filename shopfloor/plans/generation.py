@@ -29,12 +29,14 @@ def store_sizes(spark: SparkSession, path: str) -> dict[str, int]:
 
 def generate_customers(spark: SparkSession, path: str, seed: int = generate.SEED,
                        as_of: dt.datetime = generate.AS_OF) -> DataFrame:
+    """Generated customers, as many as the store holds."""
     n = store_sizes(spark, path)["shop_customers"]
     return generate.generate_customers(spark, n, seed, as_of).drop("gid")
 
 
 def generate_products(spark: SparkSession, path: str, seed: int = generate.SEED,
                       as_of: dt.datetime = generate.AS_OF) -> DataFrame:
+    """A generated catalogue, as large as the store's."""
     n = store_sizes(spark, path)["shop_products"]
     return generate.generate_products(spark, n, seed, as_of).drop("gid")
 
@@ -48,16 +50,19 @@ def _orders_and_items(spark: SparkSession, path: str, seed: int, as_of: dt.datet
 
 def generate_orders(spark: SparkSession, path: str, seed: int = generate.SEED,
                     as_of: dt.datetime = generate.AS_OF) -> DataFrame:
+    """Generated orders with totals and running sentiment, as many as the store's."""
     return _orders_and_items(spark, path, seed, as_of)[0]
 
 
 def generate_order_items(spark: SparkSession, path: str, seed: int = generate.SEED,
                          as_of: dt.datetime = generate.AS_OF) -> DataFrame:
+    """Lines of the generated orders, priced from the generated catalogue."""
     return _orders_and_items(spark, path, seed, as_of)[1]
 
 
 def generate_stock_events(spark: SparkSession, path: str, seed: int = generate.SEED,
                           as_of: dt.datetime = generate.AS_OF) -> DataFrame:
+    """Stock movements of the generated products from their units sold."""
     s = store_sizes(spark, path)
     products = generate.generate_products(spark, s["shop_products"], seed, as_of)
     _, items = generate.generate_orders(spark, s["shop_orders"], s["shop_customers"], products,

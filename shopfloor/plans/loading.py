@@ -59,6 +59,7 @@ def row_counts(store: Store, snap: Snapshot | None = None) -> DataFrame:
 
 
 def store_row_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Row count of each stored table."""
     return row_counts(Store(spark, path))
 
 

@@ -48,41 +48,49 @@ def leaderboard_for_period(spark: SparkSession, path: str,
 
 
 def customer_activity(spark: SparkSession, path: str) -> DataFrame:
+    """Per customer with lines: activity figures at line grain and last order."""
     c, o, i = read_tables(spark, path, "shop_customers", "shop_orders", "shop_order_items")
     return reports.customer_activity(c, o, i, grain="line")
 
 
 def customer_activity_by_order(spark: SparkSession, path: str) -> DataFrame:
+    """The activity figures with each order's subtotal counted once."""
     c, o, i = read_tables(spark, path, "shop_customers", "shop_orders", "shop_order_items")
     return reports.customer_activity(c, o, i, grain="order")
 
 
 def order_fact(spark: SparkSession, path: str) -> DataFrame:
+    """One fact row per order that has lines."""
     o, i = read_tables(spark, path, "shop_orders", "shop_order_items")
     return kpis.order_fact(o, i)
 
 
 def last_order(spark: SparkSession, path: str) -> DataFrame:
+    """Each customer's newest order, its status and sentiment."""
     (o,) = read_tables(spark, path, "shop_orders")
     return kpis.last_order(o)
 
 
 def channel_mix(spark: SparkSession, path: str) -> DataFrame:
+    """Orders and share per customer and channel."""
     (o,) = read_tables(spark, path, "shop_orders")
     return kpis.channel_mix(o)
 
 
 def organic_paid_mix(spark: SparkSession, path: str) -> DataFrame:
+    """Each customer's organic and other-channel shares of orders."""
     (o,) = read_tables(spark, path, "shop_orders")
     return kpis.organic_paid_mix(o)
 
 
 def dominant_channel(spark: SparkSession, path: str) -> DataFrame:
+    """Each ordering customer's most frequent channel."""
     (o,) = read_tables(spark, path, "shop_orders")
     return kpis.dominant_channel(o)
 
 
 def customer_sentiment_score(spark: SparkSession, path: str) -> DataFrame:
+    """Mean sentiment score of each customer's orders."""
     (o,) = read_tables(spark, path, "shop_orders")
     return kpis.customer_sentiment_score(o)
 
@@ -94,40 +102,48 @@ def customer_kpis(spark: SparkSession, path: str) -> DataFrame:
 
 
 def inventory_pressure(spark: SparkSession, path: str) -> DataFrame:
+    """Mean sale over mean restock size across each customer's line-event pairs."""
     o, i, e = read_tables(spark, path, "shop_orders", "shop_order_items", "stock_events")
     return reports.inventory_pressure(o, i, e)
 
 
 def event_ratio_pressure(spark: SparkSession, path: str) -> DataFrame:
+    """Sale pairs over restock pairs across each customer's bought products."""
     o, i, e = read_tables(spark, path, "shop_orders", "shop_order_items", "stock_events")
     return reports.event_ratio_pressure(o, i, e)
 
 
 def order_status_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue by status at line grain; orders counts lines."""
     o, i = read_tables(spark, path, "shop_orders", "shop_order_items")
     return reports.order_status_summary(o, i, grain="line")
 
 
 def order_status_summary_by_order(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue by status with each order counted once."""
     o, i = read_tables(spark, path, "shop_orders", "shop_order_items")
     return reports.order_status_summary(o, i, grain="order")
 
 
 def category_contribution(spark: SparkSession, path: str) -> DataFrame:
+    """Orders, revenue and mean discount per category sold."""
     i, p, o = read_tables(spark, path, "shop_order_items", "shop_products", "shop_orders")
     return reports.category_contribution(i, p, o)
 
 
 def category_revenue_share(spark: SparkSession, path: str) -> DataFrame:
+    """Each category's share of line revenue."""
     i, p = read_tables(spark, path, "shop_order_items", "shop_products")
     return reports.category_revenue_share(i, p)
 
 
 def inventory_health_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The 25 products with the lowest net stock change."""
     p, e = read_tables(spark, path, "shop_products", "stock_events")
     return reports.inventory_health_summary(p, e, limit=25)
 
 
 def inventory_deltas(spark: SparkSession, path: str) -> DataFrame:
+    """Restocked and sold totals of the first five products by id."""
     p, e = read_tables(spark, path, "shop_products", "stock_events")
     return reports.inventory_deltas(p, e, limit=5)

@@ -20,39 +20,47 @@ def _paths(spark: SparkSession, label: str) -> jobs.StreamPaths:
 
 
 def stream_stock_levels(spark: SparkSession, path: str) -> DataFrame:
+    """Net stock, event count and latest movement per product, from the event stream."""
     return jobs.stock_levels(spark, table_path(path, "stock_events"), _paths(spark, "levels"))
 
 
 def stream_hourly_category_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Units sold per category in one-hour event-time windows."""
     products = read_table(spark, path, "shop_products")
     return jobs.hourly_category_sales(spark, table_path(path, "stock_events"), products,
                                       _paths(spark, "hourly"))
 
 
 def stream_stock_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Alerts where a product's running stock falls to zero or below."""
     return jobs.stock_alerts(spark, table_path(path, "stock_events"), _paths(spark, "alerts"))
 
 
 def stream_daily_order_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Orders, revenue and distinct customers per day of order date."""
     return jobs.daily_order_revenue(spark, table_path(path, "shop_orders"),
                                     _paths(spark, "daily"))
 
 
 def stream_customer_totals_upsert(spark: SparkSession, path: str) -> DataFrame:
+    """Per-customer order count, spend and latest order, upserted."""
     return jobs.customer_totals(spark, table_path(path, "shop_orders"), _paths(spark, "totals"))
 
 
 def stream_purchase_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Buying sessions: runs of a customer's orders at most 30 days apart."""
     return jobs.purchase_sessions(spark, table_path(path, "shop_orders"),
                                   _paths(spark, "sessions"))
 
 
 def stream_dedup_inbound_events(spark: SparkSession, path: str) -> DataFrame:
+    """Inbound stock events with redeliveries removed, first arrival kept."""
     return jobs.dedup_inbound_events(spark, table_path(path, "inbound_stock_events"),
                                      _paths(spark, "dedup"))
 
 
 def stream_inbound_order_intake(spark: SparkSession, path: str) -> DataFrame:
+    """Clean typed inbound orders; failing rows go to quarantine."""
     return jobs.inbound_order_intake(spark, table_path(path, "inbound_orders"),
                                      _paths(spark, "intake"))
 

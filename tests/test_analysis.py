@@ -39,6 +39,8 @@ CASES = [
     (analysis.channel_status_cube, analytics.CHANNEL_STATUS_CUBE_SQL),
     (analysis.repeat_purchase_rate, analytics.REPEAT_PURCHASE_RATE_SQL),
     (analysis.channel_share_pivot, analytics.CHANNEL_SHARE_PIVOT_SQL),
+    (analysis.category_alias_audit, analytics.CATEGORY_ALIAS_AUDIT_SQL),
+    (analysis.price_drift, analytics.PRICE_DRIFT_SQL),
 ]
 
 
