@@ -27,7 +27,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions.text_rules import is_typed, parse_sql, quote
@@ -38,7 +38,12 @@ VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_key", "value"]
 ORDER_TOTAL_TOLERANCE = 1.00
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame], empty: str | None = None) -> DataFrame:
+    """Union by column name; with no frames, an empty table of schema ``empty``."""
+    if not frames:
+        if empty is None:
+            raise ValueError("nothing to union")
+        return SparkSession.getActiveSession().createDataFrame([], empty)
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -100,8 +105,8 @@ def required_nulls(batch: Batch) -> DataFrame:
             f"'{INBOUND_OF[table]}' AS table_name",
             f"explode(filter(array({nulls}), x -> x IS NOT NULL)) AS column_name",
             f"{quote(spec.key)} AS row_key"))
-    return union_all(frames).groupBy("table_name", "column_name", "row_key").agg(
-        F.count(F.lit(1)).alias("rows"))
+    return (union_all(frames, "table_name string, column_name string, row_key string")
+            .groupBy("table_name", "column_name", "row_key").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def enum_violations(batch: Batch) -> DataFrame:
@@ -120,8 +125,8 @@ def enum_violations(batch: Batch) -> DataFrame:
             f"'{INBOUND_OF[table]}' AS table_name",
             f"explode(filter(array({', '.join(cases)}), x -> x IS NOT NULL)) AS b")
             .selectExpr("table_name", "b.column_name", "b.value"))
-    return union_all(frames).groupBy("table_name", "column_name", "value").agg(
-        F.count(F.lit(1)).alias("rows"))
+    return (union_all(frames, "table_name string, column_name string, value string")
+            .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def key_violations(batch: Batch, stored: Mapping[str, DataFrame] | None) -> DataFrame:
@@ -142,7 +147,8 @@ def key_violations(batch: Batch, stored: Mapping[str, DataFrame] | None) -> Data
                                     F.col(key).alias("key_value"), "batch_rows",
                                     flag.alias("stored"))
                       .filter((F.col("batch_rows") > 1) | F.col("stored")))
-    return union_all(frames)
+    return union_all(frames, "table_name string, key_value string, batch_rows bigint, "
+                             "stored boolean")
 
 
 def _parent_keys(table: str, batch: Batch, stored: Mapping[str, DataFrame] | None) -> DataFrame:
@@ -176,7 +182,8 @@ def orphan_references(batch: Batch, stored: Mapping[str, DataFrame] | None) -> D
             frames.append(refs.join(missing, "_ref", "left_semi").select(
                 F.lit(INBOUND_OF[spec.name]).alias("table_name"), "row_key",
                 F.lit(ref.column).alias("column_name"), "_ref"))
-    return union_all(frames)
+    return union_all(frames, "table_name string, row_key string, column_name string, "
+                             "_ref string")
 
 
 def reference_violations(batch: Batch, stored: Mapping[str, DataFrame] | None) -> DataFrame:
