@@ -343,27 +343,23 @@ def dedup_inbound_events(spark: SparkSession, source: str, paths: StreamPaths,
                          ) -> DataFrame:
     """Drop redelivered stock events, keeping the first arrival of each event id.
 
-    Arrival order is the file's modification time, path and row index.  Each
-    micro-batch keeps its earliest row per id and drops ids already emitted by
-    earlier batches (the sink is the set of seen ids, so it survives
-    restarts).  Null and empty ids are dropped.
+    Arrival order is the file's modification time, path and row index.  A
+    streaming aggregate keeps, per event id, the row with the earliest arrival
+    (``min_by``) in Spark's checkpointed state store, so seen ids survive
+    restarts and each micro-batch only touches the ids it contains.  A later
+    copy leaves the kept row unchanged; the sink's newest row per id is that
+    first arrival.  Null and empty ids are dropped.
     """
     raw = read_stream(spark, source, RAW_EVENTS, max_files_per_trigger)
     arrival = F.struct(F.col("_metadata.file_modification_time"),
                        F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    staged = raw.select(*RAW_EVENTS.fieldNames(), arrival.alias("_arrival"))
+    firsts = (raw.filter(F.col("event_id").isNotNull() & (F.col("event_id") != ""))
+              .groupBy("event_id")
+              .agg(F.min_by(F.struct(*RAW_EVENTS.fieldNames()), arrival).alias("r"))
+              .select("r.*"))
     log = BatchLog(spark, paths.sink(), RAW_EVENTS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = (batch.filter(F.col("event_id").isNotNull() & (F.col("event_id") != ""))
-                  .groupBy("event_id")
-                  .agg(F.min_by(F.struct(*RAW_EVENTS.fieldNames()), "_arrival").alias("r"))
-                  .select("r.*"))
-        seen = log.before(batch_id).select("event_id")
-        log.write(firsts.join(seen, "event_id", "left_anti"), batch_id)
-
-    run(staged, handle, paths, "append", trigger)
-    return log.rows()
+    run(firsts, log.write, paths, "update", trigger)
+    return log.latest(["event_id"])
 
 
 INTAKE_COLUMNS = ORDERS.columns

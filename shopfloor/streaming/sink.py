@@ -34,10 +34,6 @@ class BatchLog:
         except AnalysisException:
             return self.spark.createDataFrame([], logged)
 
-    def before(self, batch_id: int) -> DataFrame:
-        """Rows of earlier batches only, so a replayed batch sees what it saw the first time."""
-        return self.read().filter(F.col("batch_id") < batch_id)
-
     def rows(self) -> DataFrame:
         return self.read().drop("batch_id")
 

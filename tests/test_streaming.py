@@ -107,3 +107,23 @@ def test_windows_ignore_the_session_time_zone(spark, sf01):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert spark.conf.get("spark.sql.session.timeZone") == zone
+
+
+def test_dedup_over_batches_and_restart(spark, sf01):
+    """Redeliveries spread over files and two runs still keep each id's first arrival."""
+    src, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    raw = spark.read.parquet(os.path.join(sf01, "inbound_stock_events.parquet"))
+    n = raw.count()
+    paths = jobs.StreamPaths(work)
+    _split_in_row_order(raw, src + "/in", 0, n // 2, 2)
+    jobs.dedup_inbound_events(spark, src + "/in", paths, max_files_per_trigger=1)
+    _split_in_row_order(raw, src + "/in", n // 2, n, 2)
+    got = {r.event_id: tuple(r) for r in
+           jobs.dedup_inbound_events(spark, src + "/in", paths, max_files_per_trigger=1)
+           .collect()}
+    pdf = pd.read_parquet(os.path.join(sf01, "inbound_stock_events.parquet"))
+    pdf = pdf[pdf.event_id.notna() & (pdf.event_id != "")]
+    first = pdf.drop_duplicates("event_id", keep="first").set_index("event_id", drop=False)
+    assert set(got) == set(first.index)
+    for eid, row in first.iterrows():
+        assert got[eid] == tuple(None if pd.isna(v) else v for v in row[list(pdf.columns)])
