@@ -18,8 +18,9 @@ replace-the-store load does.
 
 Row-level rules are evaluated in one projection per table that explodes an
 array of possible findings, so a table is scanned once for all of them.  Key
-and reference checks aggregate the batch side before joining and only probe
-the store with the batch's own keys.
+and reference checks share one probe of each stored table's key column with
+the keys the batch mentions, so the work on the store side is one scan per
+table and the shuffle is sized by the batch.
 """
 
 from __future__ import annotations
@@ -129,17 +130,49 @@ def enum_violations(batch: Batch) -> DataFrame:
             .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def key_violations(batch: Batch, stored: Mapping[str, DataFrame] | None) -> DataFrame:
+def stored_hits(batch: Batch, stored: Mapping[str, DataFrame] | None) -> dict[str, DataFrame]:
+    """Per stored table, the keys it holds that the batch mentions.
+
+    The probe set of a table is the batch's own keys for it plus every batch
+    reference pointing at it, deduplicated; it grows with the batch, not the
+    store.  Each stored table's key column is scanned once and semi-joined
+    with its probe set (a broadcast when the batch is small), and both the key
+    and the reference checks read the hits.  Returns ``{table: DataFrame(_v)}``.
+    """
+    hits: dict[str, DataFrame] = {}
+    if stored is None:
+        return hits
+    for spec in STORE_TABLES:
+        if spec.name not in stored:
+            continue
+        probes = []
+        if spec.name in batch:
+            probes.append(batch[spec.name].select(F.col(spec.key).alias("_v")))
+        for child in STORE_TABLES:
+            if child.name not in batch:
+                continue
+            probes += [batch[child.name].select(F.col(r.column).alias("_v"))
+                       for r in child.references if r.parent == spec.name]
+        if not probes:
+            continue
+        probe = union_all(probes).filter(F.col("_v").isNotNull()).distinct()
+        hits[spec.name] = (stored[spec.name].select(F.col(spec.key).alias("_v"))
+                           .join(probe, "_v", "left_semi").distinct())
+    return hits
+
+
+def key_violations(batch: Batch, stored: Mapping[str, DataFrame] | None,
+                   hits: dict[str, DataFrame] | None = None) -> DataFrame:
     """Batch keys that repeat within their table or already exist in the store."""
+    hits = stored_hits(batch, stored) if hits is None else hits
     frames = []
     for table, df in batch.items():
         key = SPECS[table].key
         counts = (df.filter(F.col(key).isNotNull()).groupBy(key)
                   .agg(F.count(F.lit(1)).alias("batch_rows")))
-        if stored is not None and table in stored:
-            hits = (stored[table].select(key).join(counts.select(key), key, "left_semi")
-                    .distinct().withColumn("stored", F.lit(True)))
-            counts = counts.join(hits, key, "left")
+        if table in hits:
+            found = hits[table].select(F.col("_v").alias(key), F.lit(True).alias("stored"))
+            counts = counts.join(found, key, "left")
             flag = F.coalesce(F.col("stored"), F.lit(False))
         else:
             flag = F.lit(False)
@@ -151,24 +184,16 @@ def key_violations(batch: Batch, stored: Mapping[str, DataFrame] | None) -> Data
                              "stored boolean")
 
 
-def _parent_keys(table: str, batch: Batch, stored: Mapping[str, DataFrame] | None) -> DataFrame:
-    key = SPECS[table].key
-    sides = []
-    if table in batch:
-        sides.append(batch[table].select(F.col(key).alias("_ref")))
-    if stored is not None and table in stored:
-        sides.append(stored[table].select(F.col(key).alias("_ref")))
-    return union_all(sides).filter(F.col("_ref").isNotNull())
-
-
-def orphan_references(batch: Batch, stored: Mapping[str, DataFrame] | None) -> DataFrame:
+def orphan_references(batch: Batch, stored: Mapping[str, DataFrame] | None,
+                      hits: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per child row and reference: references with no parent in the batch or the store.
 
-    Returns ``(table, row_key, column_name, ref)``.  The distinct references of
-    the children are probed against the parents with anti joins, so a parent
-    table is shuffled once per reference, and the missing values (few) are
-    joined back to the child rows.
+    Returns ``(table, row_key, column_name, ref)``.  A reference resolves if
+    the parent's batch table holds it or the store's hits for that parent do
+    (see :func:`stored_hits`), so the stored parent table is never shuffled
+    whole; the few missing values are joined back to the child rows.
     """
+    hits = stored_hits(batch, stored) if hits is None else hits
     frames = []
     for spec in STORE_TABLES:
         if spec.name not in batch:
@@ -177,8 +202,16 @@ def orphan_references(batch: Batch, stored: Mapping[str, DataFrame] | None) -> D
         for ref in spec.references:
             refs = child.select(F.col(spec.key).alias("row_key"), F.col(ref.column).alias("_ref"))
             refs = refs.filter(F.col("_ref").isNotNull())
-            missing = (refs.select("_ref").distinct()
-                       .join(_parent_keys(ref.parent, batch, stored), "_ref", "left_anti"))
+            parents = []
+            if ref.parent in batch:
+                parents.append(batch[ref.parent].select(
+                    F.col(SPECS[ref.parent].key).alias("_ref")))
+            if ref.parent in hits:
+                parents.append(hits[ref.parent].select(F.col("_v").alias("_ref")))
+            missing = refs.select("_ref").distinct()
+            if parents:
+                known = union_all(parents).filter(F.col("_ref").isNotNull())
+                missing = missing.join(known, "_ref", "left_anti")
             frames.append(refs.join(missing, "_ref", "left_semi").select(
                 F.lit(INBOUND_OF[spec.name]).alias("table_name"), "row_key",
                 F.lit(ref.column).alias("column_name"), "_ref"))
@@ -197,7 +230,8 @@ def reference_violations(batch: Batch, stored: Mapping[str, DataFrame] | None) -
 def batch_violations(batch: Batch, stored: Mapping[str, DataFrame] | None) -> DataFrame:
     """Every violation of the batch, as distinct (table, rule, column, row key, value) rows."""
     frames = [_findings(df, table) for table, df in batch.items()]
-    keys = key_violations(batch, stored).select(
+    hits = stored_hits(batch, stored)
+    keys = key_violations(batch, stored, hits).select(
         "table_name", F.lit("primary_key").alias("rule"),
         F.lit(None).cast("string").alias("column_name"), F.col("key_value").alias("row_key"),
         F.col("key_value").alias("value"))
@@ -205,7 +239,7 @@ def batch_violations(batch: Batch, stored: Mapping[str, DataFrame] | None) -> Da
     key_names = F.create_map(*[x for t in batch for x in (F.lit(INBOUND_OF[t]),
                                                           F.lit(SPECS[t].key))])
     keys = keys.withColumn("column_name", key_names[F.col("table_name")])
-    refs = orphan_references(batch, stored).select(
+    refs = orphan_references(batch, stored, hits).select(
         "table_name", F.lit("foreign_key").alias("rule"), "column_name", "row_key",
         F.col("_ref").alias("value"))
     return union_all(frames + [keys.select(*VIOLATION_COLUMNS), refs]).distinct()
