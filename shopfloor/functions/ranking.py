@@ -25,16 +25,29 @@ from pyspark.sql import types as T
 _LOCAL_BITS = 1 << 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
+def sort_spread(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort globally by ``order``, breaking ties by a per-row id.
+
+    Range partitioning by the sort key alone puts every row of a repeated
+    value into one partition; with the id in the key, such a run is split
+    over as many partitions as its size calls for.
+    """
+    return (df.withColumn("_tie", F.monotonically_increasing_id())
+            .orderBy(*order, F.col("_tie")).drop("_tie"))
+
+
 def with_position(df: DataFrame, *order: Column | str, name: str = "pos",
                   total_name: str | None = None) -> DataFrame:
     """Add the 0-based position of each row in the global order ``order``.
 
-    Ties get distinct, arbitrary positions.  With ``total_name`` the total row
-    count is added as well, without a separate action.
+    Ties get distinct, arbitrary positions.  A per-row id is appended to the
+    sort order, so a value shared by a large share of the rows is split over
+    several range partitions instead of filling one.  With ``total_name`` the
+    total row count is added as well, without a separate action.
     """
     cols = list(df.columns)
-    tagged = (df.orderBy(*order)
-              .select("*", F.spark_partition_id().alias("_pid"),
+    tagged = (sort_spread(df, *order)
+              .select(*cols, F.spark_partition_id().alias("_pid"),
                       F.monotonically_increasing_id().alias("_mid"))
               .checkpoint(eager=True))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

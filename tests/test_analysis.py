@@ -99,3 +99,30 @@ def test_running_sum_matches_plain_window_under_skew(spark):
     w = Window.partitionBy("k").orderBy("t", "tie").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("run", F.sum("v").over(w))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_position_spreads_a_dominant_value(spark):
+    """A value held by most rows: positions and percentiles stay exact."""
+    from pyspark.sql import functions as F
+
+    from shopfloor.functions.ranking import nearest_rank, with_position
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(F.lit(0)).alias("v"))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    pos = with_position(df, F.col("v"))
+    got = {r.percentile: r.value for r in nearest_rank(df, "v", [0.5, 0.9]).collect()}
+    values = sorted(r.v for r in df.collect())
+    assert got == {0.5: values[9999], 0.9: values[17999]}
+    assert sorted(r.pos for r in pos.collect()) == list(range(20000))
+
+
+def test_sort_spreads_a_dominant_value(spark):
+    from pyspark.sql import functions as F
+
+    from shopfloor.functions.ranking import sort_spread
+    df = spark.range(200000).select(
+        F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(F.lit(0)).alias("v"))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    sizes = [r["count"] for r in sort_spread(df, "v").groupBy(F.spark_partition_id())
+             .count().collect()]
+    assert sum(sizes) == 200000 and max(sizes) < 0.25 * 200000
