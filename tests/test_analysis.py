@@ -123,6 +123,13 @@ def test_sort_spreads_a_dominant_value(spark):
     df = spark.range(200000).select(
         F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(F.lit(0)).alias("v"))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
-    sizes = [r["count"] for r in sort_spread(df, "v").groupBy(F.spark_partition_id())
-             .count().collect()]
+    # Small test data would otherwise be coalesced into one partition.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        sizes = [r["count"] for r in sort_spread(df, "v").groupBy(F.spark_partition_id())
+                 .count().collect()]
+    finally:
+        spark.conf.set(key, before)
     assert sum(sizes) == 200000 and max(sizes) < 0.25 * 200000
