@@ -108,7 +108,6 @@ def test_position_spreads_a_dominant_value(spark):
     from shopfloor.functions.ranking import nearest_rank, with_position
     df = spark.range(20000).select(
         F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(F.lit(0)).alias("v"))
-    spark.conf.set("spark.sql.shuffle.partitions", "8")
     pos = with_position(df, F.col("v"))
     got = {r.percentile: r.value for r in nearest_rank(df, "v", [0.5, 0.9]).collect()}
     values = sorted(r.v for r in df.collect())
@@ -122,14 +121,16 @@ def test_sort_spreads_a_dominant_value(spark):
     from shopfloor.functions.ranking import sort_spread
     df = spark.range(200000).select(
         F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(F.lit(0)).alias("v"))
-    spark.conf.set("spark.sql.shuffle.partitions", "8")
     # Small test data would otherwise be coalesced into one partition.
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         sizes = [r["count"] for r in sort_spread(df, "v").groupBy(F.spark_partition_id())
                  .count().collect()]
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
     assert sum(sizes) == 200000 and max(sizes) < 0.25 * 200000
