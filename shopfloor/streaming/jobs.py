@@ -90,6 +90,18 @@ def utc_session(spark: SparkSession):
         spark.conf.set(key, before)
 
 
+COMPACT_EVERY = 100
+
+
+def upserting(log: BatchLog, keys: list[str], every: int = COMPACT_EVERY):
+    """A batch handler that logs each micro-batch and compacts the log every ``every`` batches."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+        if every and batch_id > 0 and batch_id % every == 0:
+            log.compact(keys, batch_id)
+    return handle
+
+
 def run(df: DataFrame, handler, paths: StreamPaths, mode: str = "update",
         trigger: dict | None = None) -> None:
     """Run ``df`` through ``handler(batch_df, batch_id)`` until the trigger ends it."""
@@ -120,7 +132,7 @@ def stock_levels(spark: SparkSession, source: str, paths: StreamPaths,
         F.sum("quantity_change").alias("net_stock"), F.count(F.lit(1)).alias("events"),
         F.max("event_timestamp").alias("last_event_time"))
     log = BatchLog(spark, paths.sink(), STOCK_LEVELS)
-    run(agg, log.write, paths, "update", trigger)
+    run(agg, upserting(log, ["product_id"]), paths, "update", trigger)
     return log.latest(["product_id"])
 
 
@@ -155,7 +167,7 @@ def hourly_category_sales(spark: SparkSession, source: str, products: DataFrame,
                .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
                        F.col("window.end").cast("timestamp_ntz").alias("window_end"),
                        "category", "units_sold", "sale_events"))
-        run(agg, log.write, paths, "update", trigger)
+        run(agg, upserting(log, ["window_start", "category"]), paths, "update", trigger)
     return log.latest(["window_start", "category"])
 
 
@@ -233,7 +245,7 @@ def daily_order_revenue(spark: SparkSession, source: str, paths: StreamPaths,
                     F.sum("total_amount").cast("decimal(38,2)").alias("revenue"))
                .select(F.to_date(F.col("window.start").cast("timestamp_ntz")).alias("day"),
                        "customer_id", "orders", "revenue"))
-        run(agg, log.write, paths, "update", trigger)
+        run(agg, upserting(log, ["day", "customer_id"]), paths, "update", trigger)
     return (log.latest(["day", "customer_id"]).groupBy("day")
             .agg(F.sum("orders").alias("orders"),
                  F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
@@ -256,7 +268,7 @@ def customer_totals(spark: SparkSession, source: str, paths: StreamPaths,
         F.sum("total_amount").cast("decimal(38,2)").alias("spend"),
         F.max("order_date").alias("last_order_date"))
     log = BatchLog(spark, paths.sink(), CUSTOMER_TOTALS)
-    run(agg, log.write, paths, "update", trigger)
+    run(agg, upserting(log, ["customer_id"]), paths, "update", trigger)
     return log.latest(["customer_id"])
 
 
@@ -326,7 +338,7 @@ def purchase_sessions(spark: SparkSession, source: str, paths: StreamPaths,
     sessions = orders.groupBy("customer_id").applyInPandasWithState(
         _merge_sessions, SESSIONS, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
     log = BatchLog(spark, paths.sink(), SESSIONS)
-    run(sessions, log.write, paths, "update", trigger)
+    run(sessions, upserting(log, ["customer_id", "session_start"]), paths, "update", trigger)
     return (log.latest(["customer_id", "session_start"], deleted="deleted")
             .select("customer_id", "session_start", "session_end", "orders",
                     (F.col("revenue_cents").cast("decimal(38,0)") / 100)
@@ -358,7 +370,7 @@ def dedup_inbound_events(spark: SparkSession, source: str, paths: StreamPaths,
               .agg(F.min_by(F.struct(*RAW_EVENTS.fieldNames()), arrival).alias("r"))
               .select("r.*"))
     log = BatchLog(spark, paths.sink(), RAW_EVENTS)
-    run(firsts, log.write, paths, "update", trigger)
+    run(firsts, upserting(log, ["event_id"]), paths, "update", trigger)
     return log.latest(["event_id"])
 
 

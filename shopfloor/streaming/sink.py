@@ -6,6 +6,11 @@ commits, the restarted query replays that batch under the same id and
 overwrites the same folder, so no row is lost or counted twice.  Readers
 derive the current table from the log: the newest row per key for upserts, or
 all rows for append-only outputs.
+
+Keyed logs can be compacted: :meth:`BatchLog.compact` writes the newest row
+per key as a snapshot under ``<root>__snapshots/upto=<id>``, and readers then
+combine the newest snapshot with the batches after it, pruning older batch
+folders by their ``batch_id`` partition.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -26,13 +31,49 @@ class BatchLog:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             f"{self.root}/batch_id={batch_id}")
 
-    def read(self) -> DataFrame:
-        """Every logged row with its ``batch_id``."""
-        logged = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+    def _logged(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+
+    def _batches(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self._logged()).parquet(self.root)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self._logged())
+
+    def _snapshot(self) -> tuple[int, DataFrame] | None:
+        """The newest snapshot and the batch id it covers, if one exists."""
+        snaps = T.StructType(self._logged().fields + [T.StructField("upto", T.LongType())])
         try:
-            return self.spark.read.schema(logged).parquet(self.root)
+            found = self.spark.read.schema(snaps).parquet(f"{self.root}__snapshots")
         except AnalysisException:
-            return self.spark.createDataFrame([], logged)
+            return None
+        # One row: the newest covered batch id.
+        upto = found.agg(F.max("upto")).first()[0]
+        if upto is None:
+            return None
+        return int(upto), found.filter(F.col("upto") == upto).drop("upto")
+
+    def read(self) -> DataFrame:
+        """Every logged row with its ``batch_id`` (after compaction: the snapshot's rows
+        stand for all batches it covers)."""
+        snap = self._snapshot()
+        if snap is None:
+            return self._batches()
+        upto, rows = snap
+        return rows.unionByName(self._batches().filter(F.col("batch_id") > upto))
+
+    def compact(self, keys: list[str], upto: int) -> None:
+        """Snapshot the newest row per key over batches up to ``upto``.
+
+        Rerunning it for the same ``upto`` overwrites the same snapshot, so a
+        replayed micro-batch that compacts again is harmless.
+        """
+        values = [c for c in self.schema.fieldNames() if c not in keys]
+        current = (self.read().filter(F.col("batch_id") <= upto).groupBy(*keys)
+                   .agg(F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_r"))
+                   .select(*keys, "_r.*"))
+        current.select(*self._logged().fieldNames()).write.mode("overwrite").parquet(
+            f"{self.root}__snapshots/upto={upto}")
 
     def rows(self) -> DataFrame:
         return self.read().drop("batch_id")

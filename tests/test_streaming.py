@@ -127,3 +127,19 @@ def test_dedup_over_batches_and_restart(spark, sf01):
     assert set(got) == set(first.index)
     for eid, row in first.iterrows():
         assert got[eid] == tuple(None if pd.isna(v) else v for v in row[list(pdf.columns)])
+
+
+def test_compacted_log_reads_the_same(spark, sf01):
+    """Compacting every two batches leaves the upserted table unchanged."""
+    src, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    events = read_table(spark, sf01, "stock_events").select(*STOCK_EVENTS.columns)
+    _split_in_row_order(events, src + "/in", 0, events.count(), 5)
+    paths = jobs.StreamPaths(work)
+    log = jobs.BatchLog(spark, paths.sink(), jobs.STOCK_LEVELS)
+    ev = jobs.read_stream(spark, src + "/in", STOCK_EVENTS.schema, 1)
+    agg = ev.groupBy("product_id").agg(
+        F.sum("quantity_change").alias("net_stock"), F.count(F.lit(1)).alias("events"),
+        F.max("event_timestamp").alias("last_event_time"))
+    jobs.run(agg, jobs.upserting(log, ["product_id"], every=2), paths)
+    assert os.path.isdir(paths.sink() + "__snapshots")
+    assert rows_of(log.latest(["product_id"])) == sql_rows(sf01, tables.STREAM_STOCK_LEVELS_SQL)
