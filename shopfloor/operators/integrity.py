@@ -155,7 +155,8 @@ def stored_hits(batch: Batch, stored: Mapping[str, DataFrame] | None) -> dict[st
                        for r in child.references if r.parent == spec.name]
         if not probes:
             continue
-        probe = union_all(probes).filter(F.col("_v").isNotNull()).distinct()
+        # A semi join ignores repeats on its probe side, so no distinct is needed there.
+        probe = union_all(probes).filter(F.col("_v").isNotNull())
         hits[spec.name] = (stored[spec.name].select(F.col(spec.key).alias("_v"))
                            .join(probe, "_v", "left_semi").distinct())
     return hits
@@ -191,7 +192,7 @@ def orphan_references(batch: Batch, stored: Mapping[str, DataFrame] | None,
     Returns ``(table, row_key, column_name, ref)``.  A reference resolves if
     the parent's batch table holds it or the store's hits for that parent do
     (see :func:`stored_hits`), so the stored parent table is never shuffled
-    whole; the few missing values are joined back to the child rows.
+    whole.  Child rows are anti-joined with those known parents in one join.
     """
     hits = stored_hits(batch, stored) if hits is None else hits
     frames = []
@@ -208,11 +209,11 @@ def orphan_references(batch: Batch, stored: Mapping[str, DataFrame] | None,
                     F.col(SPECS[ref.parent].key).alias("_ref")))
             if ref.parent in hits:
                 parents.append(hits[ref.parent].select(F.col("_v").alias("_ref")))
-            missing = refs.select("_ref").distinct()
+            orphans = refs
             if parents:
                 known = union_all(parents).filter(F.col("_ref").isNotNull())
-                missing = missing.join(known, "_ref", "left_anti")
-            frames.append(refs.join(missing, "_ref", "left_semi").select(
+                orphans = refs.join(known, "_ref", "left_anti")
+            frames.append(orphans.select(
                 F.lit(INBOUND_OF[spec.name]).alias("table_name"), "row_key",
                 F.lit(ref.column).alias("column_name"), "_ref"))
     return union_all(frames, "table_name string, row_key string, column_name string, "
