@@ -371,7 +371,11 @@ def delete_cancelled_orders_cascade(spark: SparkSession, path: str,
 
 
 def export_store(store: Store, out_dir: str) -> DataFrame:
-    """Export the five stored tables as CSV folders and count the records read back."""
+    """Export the five stored tables as CSV folders and count the records read back.
+
+    ``out_dir`` must be a new folder; each export goes to its own folder and
+    supersedes earlier ones without deleting them.
+    """
     snap = store.snapshot()
     frames = []
     for n in STORED_NAMES:
@@ -393,7 +397,10 @@ REPORT_NAMES = ("ltv_leaderboard", "order_status_summary", "category_contributio
 
 
 def run_reports(store: Store, out_dir: str) -> DataFrame:
-    """Write the four reports from one snapshot of the store and count what was written."""
+    """Write the four reports from one snapshot of the store and count what was written.
+
+    ``out_dir`` must be a new folder; nothing already there is replaced.
+    """
     snap = store.snapshot()
     t = {n: store.table(n, snap) for n in STORED_NAMES}
     results = {
@@ -409,7 +416,7 @@ def run_reports(store: Store, out_dir: str) -> DataFrame:
     frames = []
     for name in REPORT_NAMES:
         target = f"{out_dir.rstrip('/')}/{name}.parquet"
-        results[name].write.mode("overwrite").parquet(target)
+        results[name].write.mode("errorifexists").parquet(target)
         frames.append(store.spark.read.parquet(target).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("report_name"), "row_count"))
     return integrity.union_all(frames)

@@ -39,10 +39,14 @@ def _as_text(col: str, dtype: T.DataType) -> Column:
 
 
 def csv_export(df: DataFrame, path: str, table: str) -> None:
-    """Overwrite ``path`` with ``df`` as a headered CSV folder in ``table``'s column order."""
+    """Write ``df`` to the new folder ``path`` as headered CSV in ``table``'s column order.
+
+    The folder must not exist yet: an export never replaces files it did not
+    create.  A fresh folder per export supersedes the earlier ones.
+    """
     spec = SPECS[table]
     out = df.select(*[_as_text(f.name, f.dataType).alias(f.name) for f in spec.schema.fields])
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

@@ -143,3 +143,20 @@ def test_compacted_log_reads_the_same(spark, sf01):
     jobs.run(agg, jobs.upserting(log, ["product_id"], every=2), paths)
     assert os.path.isdir(paths.sink() + "__snapshots")
     assert rows_of(log.latest(["product_id"])) == sql_rows(sf01, tables.STREAM_STOCK_LEVELS_SQL)
+
+
+def test_replayed_batch_counts_once(spark):
+    """A batch written twice (a replay after a stop) is read once; nothing is deleted."""
+    from pyspark.sql import types as T
+    root = tempfile.mkdtemp() + "/log"
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = jobs.BatchLog(spark, root, schema)
+    first = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    log.write(first, 0)
+    log.write(first, 0)
+    log.write(spark.createDataFrame([("a", 5)], schema), 1)
+    # An attempt that never committed (cut short) is ignored.
+    spark.createDataFrame([("z", 9)], schema).write.parquet(f"{root}/batch_id=2/attempt=zz")
+    assert sorted(tuple(r) for r in log.rows().collect()) == [("a", 1), ("a", 5), ("b", 2)]
+    assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == [("a", 5), ("b", 2)]
+    assert len(os.listdir(f"{root}/batch_id=0")) == 2
