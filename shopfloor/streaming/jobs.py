@@ -19,7 +19,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -276,73 +276,72 @@ SESSIONS = T.StructType([T.StructField("customer_id", T.StringType()),
                          T.StructField("session_start", T.TimestampNTZType()),
                          T.StructField("session_end", T.TimestampNTZType()),
                          T.StructField("orders", T.LongType()),
-                         T.StructField("revenue_cents", T.LongType()),
+                         T.StructField("revenue", T.DecimalType(38, 2)),
                          T.StructField("deleted", T.BooleanType())])
-SESSION_STATE = T.StructType([T.StructField("starts", T.ArrayType(T.TimestampNTZType())),
-                              T.StructField("ends", T.ArrayType(T.TimestampNTZType())),
-                              T.StructField("counts", T.ArrayType(T.LongType())),
-                              T.StructField("cents", T.ArrayType(T.LongType()))])
 
 
-def _merge_sessions(key, batches, state):
-    """Fold new orders into a customer's sessions, merging runs at most 30 days apart.
+def merge_sessions(prior: DataFrame, orders: DataFrame,
+                   gap: dt.timedelta = SESSION_GAP) -> DataFrame:
+    """Fold new orders into customers' sessions (runs of orders at most ``gap`` apart).
 
-    The state is the customer's current session list.  Every session that
-    exists after the batch is emitted, and sessions absorbed into others are
-    emitted as deletions, so the sink's newest row per (customer, start) is
-    the current session set even when a late order bridges two sessions.
+    ``prior`` holds current sessions ``(customer_id, session_start, session_end,
+    orders, revenue)`` and ``orders`` new ``(customer_id, order_date,
+    total_amount)``.  Both become intervals, sorted per customer; an interval
+    starts a new session when it begins more than ``gap`` after the furthest
+    end so far.  Returns the merged sessions plus a deletion row for every
+    prior session absorbed into another (its start no longer starts a session).
     """
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        starts, ends, counts, cents = state.get
-        old = pd.DataFrame({"s": pd.to_datetime(list(starts)), "e": pd.to_datetime(list(ends)),
-                            "n": list(counts), "c": list(cents)})
-    else:
-        old = pd.DataFrame({"s": pd.Series(dtype="datetime64[ns]"),
-                            "e": pd.Series(dtype="datetime64[ns]"),
-                            "n": pd.Series(dtype="int64"), "c": pd.Series(dtype="int64")})
-    new = pd.DataFrame({"s": pd.to_datetime(pdf["order_date"]),
-                        "e": pd.to_datetime(pdf["order_date"]), "n": 1,
-                        "c": pdf["cents"].astype("int64")})
-    parts = pd.concat([old, new], ignore_index=True).sort_values(["s", "e"], kind="mergesort")
-    reach = parts["e"].cummax().shift(1)
-    starts_new = (parts["s"] - reach > pd.Timedelta(SESSION_GAP)) | reach.isna()
-    sid = starts_new.cumsum()
-    merged = parts.groupby(sid).agg(s=("s", "min"), e=("e", "max"), n=("n", "sum"),
-                                    c=("c", "sum"))
-    state.update((list(merged["s"].dt.to_pydatetime()), list(merged["e"].dt.to_pydatetime()),
-                  [int(x) for x in merged["n"]], [int(x) for x in merged["c"]]))
-    gone = old[~old["s"].isin(merged["s"])]
-    live = pd.DataFrame({"customer_id": key[0], "session_start": merged["s"],
-                         "session_end": merged["e"], "orders": merged["n"].astype("int64"),
-                         "revenue_cents": merged["c"].astype("int64"), "deleted": False})
-    dead = pd.DataFrame({"customer_id": key[0], "session_start": gone["s"],
-                         "session_end": gone["e"], "orders": gone["n"].astype("int64"),
-                         "revenue_cents": gone["c"].astype("int64"), "deleted": True})
-    yield pd.concat([live, dead], ignore_index=True)
+    intervals = prior.select("customer_id", F.col("session_start").alias("s"),
+                             F.col("session_end").alias("e"), F.col("orders").alias("n"),
+                             F.col("revenue").alias("r")).unionByName(
+        orders.select("customer_id", F.col("order_date").alias("s"), F.col("order_date").alias("e"),
+                      F.lit(1).cast("bigint").alias("n"),
+                      F.coalesce(F.col("total_amount"), F.lit(0)).cast("decimal(38,2)")
+                      .alias("r")))
+    w = Window.partitionBy("customer_id").orderBy("s", "e")
+    reach = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reach.isNull() | (F.col("s") > reach + F.make_dt_interval(
+        F.lit(gap.days), F.lit(0), F.lit(0), F.lit(gap.seconds))), 1).otherwise(0)
+    numbered = intervals.withColumn("_open", opens).withColumn(
+        "_sid", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = numbered.groupBy("customer_id", "_sid").agg(
+        F.min("s").alias("session_start"), F.max("e").alias("session_end"),
+        F.sum("n").alias("orders"), F.sum("r").cast("decimal(38,2)").alias("revenue"))
+    live = merged.select("customer_id", "session_start", "session_end", "orders", "revenue",
+                         F.lit(False).alias("deleted"))
+    gone = (prior.join(live.select("customer_id", "session_start"),
+                       ["customer_id", "session_start"], "left_anti")
+            .select("customer_id", "session_start", "session_end", "orders", "revenue",
+                    F.lit(True).alias("deleted")))
+    return live.unionByName(gone)
 
 
 def purchase_sessions(spark: SparkSession, source: str, paths: StreamPaths,
                       max_files_per_trigger: int | None = None, trigger: dict | None = None
                       ) -> DataFrame:
-    """Buying sessions per customer: runs of orders at most 30 days apart.
+    """Buying sessions per customer: runs of orders at most 30 days apart (inclusive).
 
-    A custom stateful operator (``applyInPandasWithState``) keeps each
-    customer's session boundaries, not their orders, so state stays small and
-    late orders fall into place by merging sessions.  Money travels as integer
-    cents through Python and returns as ``decimal(38,2)``.
+    The sink is the session table.  Each micro-batch reads the current
+    sessions of the customers it touches (as of the previous batches), merges
+    its orders into them with window functions and writes the changed
+    sessions plus deletions for sessions a late order bridged into another.
+    Work per batch grows with the customers it touches, not with history.
     """
     orders = read_stream(spark, source, ORDERS.schema, max_files_per_trigger).select(
-        "customer_id", "order_date",
-        F.coalesce((F.col("total_amount") * 100).cast("bigint"), F.lit(0)).alias("cents"))
-    sessions = orders.groupBy("customer_id").applyInPandasWithState(
-        _merge_sessions, SESSIONS, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
+        "customer_id", "order_date", "total_amount")
     log = BatchLog(spark, paths.sink(), SESSIONS)
-    run(sessions, upserting(log, ["customer_id", "session_start"]), paths, "update", trigger)
-    return (log.latest(["customer_id", "session_start"], deleted="deleted")
-            .select("customer_id", "session_start", "session_end", "orders",
-                    (F.col("revenue_cents").cast("decimal(38,0)") / 100)
-                    .cast("decimal(38,2)").alias("revenue")))
+    keys = ["customer_id", "session_start"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select("customer_id").distinct()
+        prior = (log.latest(keys, deleted="deleted", before=batch_id)
+                 .join(touched, "customer_id", "left_semi"))
+        log.write(merge_sessions(prior, batch), batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            log.compact(keys, batch_id)
+
+    run(orders, handle, paths, "append", trigger)
+    return log.latest(keys, deleted="deleted")
 
 
 # -- the inbound batch as a stream -----------------------------------------------

@@ -67,13 +67,14 @@ class BatchLog:
         return (rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
                 .select(*self._logged().fieldNames()))
 
-    def _snapshot(self) -> tuple[int, DataFrame] | None:
-        """The newest committed snapshot and the batch id it covers, if one exists."""
+    def _snapshot(self, before: int | None = None) -> tuple[int, DataFrame] | None:
+        """The newest committed snapshot (covering batches below ``before``, if given)."""
         chosen = self._chosen("snapshot")
         if chosen is None:
             return None
         # One row per snapshot comes back here, a handful at most.
-        picks = {r.batch_id: r.attempt for r in chosen.collect()}
+        picks = {r.batch_id: r.attempt for r in chosen.collect()
+                 if before is None or r.batch_id < before}
         if not picks:
             return None
         upto = max(picks)
@@ -81,22 +82,29 @@ class BatchLog:
             f"{self.root}__snapshots/upto={upto}/attempt={picks[upto]}")
         return int(upto), rows
 
-    def read(self) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         """Every logged row with its ``batch_id``; after compaction the snapshot's rows
-        stand for all batches it covers."""
-        snap = self._snapshot()
+        stand for all batches it covers.  With ``before``, only earlier batches."""
+        snap = self._snapshot(before)
         if snap is None:
-            return self._batches()
+            out = self._batches()
+            return out if before is None else out.filter(F.col("batch_id") < before)
         upto, rows = snap
-        return rows.unionByName(self._batches().filter(F.col("batch_id") > upto))
+        out = rows.unionByName(self._batches().filter(F.col("batch_id") > upto))
+        return out if before is None else out.filter(F.col("batch_id") < before)
 
     def rows(self) -> DataFrame:
         return self.read().drop("batch_id")
 
-    def latest(self, keys: list[str], deleted: str | None = None) -> DataFrame:
-        """The newest row per key; rows flagged in column ``deleted`` remove their key."""
+    def latest(self, keys: list[str], deleted: str | None = None,
+               before: int | None = None) -> DataFrame:
+        """The newest row per key; rows flagged in column ``deleted`` remove their key.
+
+        With ``before``, only batches with a smaller id count: a replayed batch
+        then sees exactly the table its first attempt saw.
+        """
         values = [c for c in self.schema.fieldNames() if c not in keys]
-        newest = (self.read().groupBy(*keys)
+        newest = (self.read(before).groupBy(*keys)
                   .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_r"))
                   .select(*keys, "_r.*"))
         if deleted:
