@@ -130,94 +130,94 @@ def enum_violations(batch: Batch) -> DataFrame:
             .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def stored_hits(batch: Batch, stored: Mapping[str, DataFrame] | None) -> dict[str, DataFrame]:
-    """Per stored table, the keys it holds that the batch mentions.
-
-    The probe set of a table is the batch's own keys for it plus every batch
-    reference pointing at it, deduplicated; it grows with the batch, not the
-    store.  Each stored table's key column is scanned once and semi-joined
-    with its probe set (a broadcast when the batch is small), and both the key
-    and the reference checks read the hits.  Returns ``{table: DataFrame(_v)}``.
+def stored_hits(batch: Batch, stored: Mapping[str, DataFrame] | None) -> DataFrame | None:
+    """The stored keys the batch mentions, as ``(tbl, _v)`` rows.
+
+    The probe set of a stored table is the batch's own keys for it plus every
+    batch reference pointing at it; it grows with the batch, not the store.
+    All stored key columns, tagged with their table, are semi-joined with all
+    probes in one join, so the store is scanned once per table and shuffled
+    (or probed against a broadcast of the batch) in a single exchange.  Both
+    the key and the reference checks read the result.
     """
-    hits: dict[str, DataFrame] = {}
-    if stored is None:
-        return hits
+    if not stored:
+        return None
+    probes, keys = [], []
     for spec in STORE_TABLES:
         if spec.name not in stored:
             continue
-        probes = []
         if spec.name in batch:
-            probes.append(batch[spec.name].select(F.col(spec.key).alias("_v")))
+            probes.append(batch[spec.name].select(F.lit(spec.name).alias("tbl"),
+                                                  F.col(spec.key).alias("_v")))
         for child in STORE_TABLES:
-            if child.name not in batch:
-                continue
-            probes += [batch[child.name].select(F.col(r.column).alias("_v"))
-                       for r in child.references if r.parent == spec.name]
-        if not probes:
-            continue
-        # A semi join ignores repeats on its probe side, so no distinct is needed there.
-        probe = union_all(probes).filter(F.col("_v").isNotNull())
-        hits[spec.name] = (stored[spec.name].select(F.col(spec.key).alias("_v"))
-                           .join(probe, "_v", "left_semi").distinct())
-    return hits
+            if child.name in batch:
+                probes += [batch[child.name].select(F.lit(spec.name).alias("tbl"),
+                                                    F.col(r.column).alias("_v"))
+                           for r in child.references if r.parent == spec.name]
+        keys.append(stored[spec.name].select(F.lit(spec.name).alias("tbl"),
+                                             F.col(spec.key).alias("_v")))
+    if not probes:
+        return None
+    # A semi join ignores repeats on its probe side, so no distinct is needed there.
+    probe = union_all(probes).filter(F.col("_v").isNotNull())
+    return union_all(keys).join(probe, ["tbl", "_v"], "left_semi").distinct()
 
 
 def key_violations(batch: Batch, stored: Mapping[str, DataFrame] | None,
-                   hits: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Batch keys that repeat within their table or already exist in the store."""
+                   hits: DataFrame | None = None) -> DataFrame:
+    """Batch keys that repeat within their table or already exist in the store.
+
+    All batch tables' keys are counted in one aggregate keyed by table.
+    """
     hits = stored_hits(batch, stored) if hits is None else hits
-    frames = []
-    for table, df in batch.items():
-        key = SPECS[table].key
-        counts = (df.filter(F.col(key).isNotNull()).groupBy(key)
-                  .agg(F.count(F.lit(1)).alias("batch_rows")))
-        if table in hits:
-            found = hits[table].select(F.col("_v").alias(key), F.lit(True).alias("stored"))
-            counts = counts.join(found, key, "left")
-            flag = F.coalesce(F.col("stored"), F.lit(False))
-        else:
-            flag = F.lit(False)
-        frames.append(counts.select(F.lit(INBOUND_OF[table]).alias("table_name"),
-                                    F.col(key).alias("key_value"), "batch_rows",
-                                    flag.alias("stored"))
-                      .filter((F.col("batch_rows") > 1) | F.col("stored")))
-    return union_all(frames, "table_name string, key_value string, batch_rows bigint, "
-                             "stored boolean")
+    keys = union_all([df.select(F.lit(t).alias("tbl"),
+                                F.col(SPECS[t].key).alias("key_value"))
+                      for t, df in batch.items()], "tbl string, key_value string")
+    counts = (keys.filter(F.col("key_value").isNotNull()).groupBy("tbl", "key_value")
+              .agg(F.count(F.lit(1)).alias("batch_rows")))
+    if hits is not None:
+        found = hits.select("tbl", F.col("_v").alias("key_value"), F.lit(True).alias("stored"))
+        counts = counts.join(found, ["tbl", "key_value"], "left")
+        flag = F.coalesce(F.col("stored"), F.lit(False))
+    else:
+        flag = F.lit(False)
+    names = F.create_map(*[x for t in batch for x in (F.lit(t), F.lit(INBOUND_OF[t]))])
+    return (counts.select(names[F.col("tbl")].alias("table_name"), "key_value", "batch_rows",
+                          flag.alias("stored"))
+            .filter((F.col("batch_rows") > 1) | F.col("stored")))
 
 
 def orphan_references(batch: Batch, stored: Mapping[str, DataFrame] | None,
-                      hits: dict[str, DataFrame] | None = None) -> DataFrame:
+                      hits: DataFrame | None = None) -> DataFrame:
     """Per child row and reference: references with no parent in the batch or the store.
 
-    Returns ``(table, row_key, column_name, ref)``.  A reference resolves if
-    the parent's batch table holds it or the store's hits for that parent do
-    (see :func:`stored_hits`), so the stored parent table is never shuffled
-    whole.  Child rows are anti-joined with those known parents in one join.
+    Returns ``(table_name, row_key, column_name, _ref)``.  A reference resolves
+    if the parent's batch table holds it or the store's hits for that parent
+    do (see :func:`stored_hits`), so the stored parent table is never shuffled
+    whole.  All references are anti-joined with all known parents in one join
+    keyed by (parent table, value).
     """
     hits = stored_hits(batch, stored) if hits is None else hits
-    frames = []
+    refs = []
     for spec in STORE_TABLES:
         if spec.name not in batch:
             continue
-        child = batch[spec.name]
-        for ref in spec.references:
-            refs = child.select(F.col(spec.key).alias("row_key"), F.col(ref.column).alias("_ref"))
-            refs = refs.filter(F.col("_ref").isNotNull())
-            parents = []
-            if ref.parent in batch:
-                parents.append(batch[ref.parent].select(
-                    F.col(SPECS[ref.parent].key).alias("_ref")))
-            if ref.parent in hits:
-                parents.append(hits[ref.parent].select(F.col("_v").alias("_ref")))
-            orphans = refs
-            if parents:
-                known = union_all(parents).filter(F.col("_ref").isNotNull())
-                orphans = refs.join(known, "_ref", "left_anti")
-            frames.append(orphans.select(
-                F.lit(INBOUND_OF[spec.name]).alias("table_name"), "row_key",
-                F.lit(ref.column).alias("column_name"), "_ref"))
-    return union_all(frames, "table_name string, row_key string, column_name string, "
-                             "_ref string")
+        refs += [batch[spec.name].select(
+            F.lit(INBOUND_OF[spec.name]).alias("table_name"),
+            F.col(spec.key).alias("row_key"), F.lit(r.column).alias("column_name"),
+            F.col(r.column).alias("_ref"), F.lit(r.parent).alias("tbl"))
+            for r in spec.references]
+    out_schema = "table_name string, row_key string, column_name string, _ref string"
+    if not refs:
+        return union_all([], out_schema)
+    all_refs = union_all(refs).filter(F.col("_ref").isNotNull())
+    known = [batch[t].select(F.lit(t).alias("tbl"), F.col(SPECS[t].key).alias("_ref"))
+             for t in batch]
+    if hits is not None:
+        known.append(hits.select("tbl", F.col("_v").alias("_ref")))
+    known_all = union_all(known).filter(F.col("_ref").isNotNull())
+    return (all_refs.join(known_all, ["tbl", "_ref"], "left_anti")
+            .select("table_name", "row_key", "column_name", "_ref"))
 
 
 def reference_violations(batch: Batch, stored: Mapping[str, DataFrame] | None) -> DataFrame:
