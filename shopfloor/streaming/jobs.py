@@ -1,8 +1,9 @@
 """Structured Streaming jobs over the store's event-like tables.
 
 Each job reads a folder (or file) of Parquet as a stream, keeps its state in
-Spark's checkpointed state store, and writes through a :class:`BatchLog` so
-that a restart neither loses nor double-counts a row.  ``run`` starts the
+Spark's checkpointed state store (the session job keeps it in its own sink),
+and writes through a :class:`BatchLog` so that a restart neither loses nor
+double-counts a row.  ``run`` starts the
 query with ``availableNow`` by default, which processes everything present
 and stops; pass ``trigger={"processingTime": "1 minute"}`` to keep it running.
 Each job returns the table its sink currently holds.
