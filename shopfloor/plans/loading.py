@@ -18,6 +18,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,7 +139,18 @@ def load_raw(spark: SparkSession, raw: dict[str, DataFrame], store: Store,
         raise ValueError("mode must be 'append' or 'replace'")
     snap = store.snapshot()
     stored = {n: store.table(n, snap) for n in STORED_NAMES if store.has(n, snap)}
-    batch = _typed_batch(raw)
+    # The typed batch feeds the checks, the counts and the writes: type it once.
+    # It is a few percent of the store; a lost partition is retyped from its source.
+    batch = {n: df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in _typed_batch(raw).items()}
+    try:
+        return _load_typed(spark, batch, store, snap, stored, mode)
+    finally:
+        for df in batch.values():
+            df.unpersist()
+
+
+def _load_typed(spark: SparkSession, batch: dict[str, DataFrame], store: Store,
+                snap: Snapshot, stored: dict[str, DataFrame], mode: str) -> LoadResult:
     violations = integrity.batch_violations(batch, stored if mode == "append" else None)
     run = store.new_run_dir()
     # Materialise the violations once: they are both the decision and the report.
