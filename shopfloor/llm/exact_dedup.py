@@ -7,8 +7,8 @@ looks every row up: only rows whose two cells are both shared can have a copy.
 They are grouped by their full SHA-256; all others go straight through.
 
 The filter decides only how many rows move, never the result.  It has 16 bits
-per row up to ``MAX_FILTER_BITS``, which bounds what is broadcast; a corpus too
-large for that bound moves more rows and gives the same answer.
+per row up to a bound on what is broadcast; a corpus too large for that bound
+moves more rows and gives the same answer.
 """
 
 from __future__ import annotations
@@ -16,12 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.llm import bit_filter
 from shopfloor.session import shared_dir
 
-MAX_FILTER_BITS = 1 << 31  # 256 MB
-BITS_PER_ROW = 16
-
-
 def normalised(text: Column) -> Column:
     """A text with each run of ASCII white space as one space; null is empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
@@ -31,40 +28,17 @@ def fingerprint(text: Column) -> Column:
     return F.unhex(F.sha2(normalised(text), 256))
 
 
-def _cell(print_: Column, function: int, bits: int) -> Column:
-    """The cell of a fingerprint under one of two hash functions, each with half the filter."""
-    half = bits // 2
-    return F.pmod(F.xxhash64(F.lit(function), print_), F.lit(half)) + function * half + 1
-
-
-def shared_cells(prints: DataFrame, bits: int) -> DataFrame:
-    """The filter after the first pass: bitmaps of the cells that several rows of
-    ``prints`` (column ``print``) fell into."""
-    cells = prints.select(F.explode(F.array(*(_cell(F.col("print"), f, bits) for f in (0, 1))))
-                          .alias("cell"))
-    shared = cells.groupBy("cell").count().where("count > 1")
-    return (shared.groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")))
-
-
-def mark_possible_copies(rows: DataFrame, filter_: DataFrame, bits: int) -> DataFrame:
-    """``rows`` (with a column ``print``) and ``possible``: whether a copy may exist."""
-    small = F.broadcast(filter_)  # at most ``bits`` bits
+def mark_possible_copies(rows: DataFrame, prints: DataFrame, count: int) -> DataFrame:
+    """``rows`` with ``possible``: false if no other of ``prints`` (as many as ``count``)
+    equals the row's own ``print``."""
+    half = bit_filter.bits_for(count) // 2
     for function in (0, 1):
-        cell = _cell(F.col("print"), function, bits)
-        at = F.bitmap_bit_position(cell)
-        byte = F.conv(F.hex(F.substring(F.col("bits"), (at / 8).cast("int") + 1, F.lit(1))), 16, 10)
-        rows = (rows.withColumn("bucket", F.bitmap_bucket_number(cell))
-                .join(small, "bucket", "left")
-                .withColumn(f"in_{function}", F.coalesce(
-                    F.getbit(byte.cast("int"), at % 8) == 1, F.lit(False)))
-                .drop("bucket", "bits"))
-    return rows.withColumn("possible", F.col("in_0") & F.col("in_1")).drop("in_0", "in_1")
-
-
-def filter_bits(rows: int) -> int:
-    """A power of two of at least 16 bits per row, within the bound."""
-    return min(MAX_FILTER_BITS, max(1 << 17, 1 << (rows * BITS_PER_ROW - 1).bit_length()))
+        cells = prints.select(bit_filter.cell(F.col("print"), half, function).alias("cell"))
+        shared = cells.groupBy("cell").count().where("count > 1")
+        rows = bit_filter.look_up(rows, bit_filter.build(shared), bit_filter.cell(
+            F.col("print"), half, function), f"shared_{function}")
+    return (rows.withColumn("possible", F.col("shared_0") & F.col("shared_1"))
+            .drop("shared_0", "shared_1"))
 
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -78,8 +52,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col)).alias("print"),
                        F.monotonically_increasing_id().alias("row")).checkpoint()
-    bits = filter_bits(rows.count())
-    marked = mark_possible_copies(rows, shared_cells(rows, bits), bits)
+    marked = mark_possible_copies(rows, rows, rows.count())
     alone = marked.where(~F.col("possible")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "print")
@@ -101,9 +74,8 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id",
 
     All columns stay as they are.  Rows without a possible copy are not moved.
     """
-    bits = filter_bits(docs.count())
     rows = docs.select(F.struct("*").alias("doc"), fingerprint(F.col(text_col)).alias("print"))
-    marked = mark_possible_copies(rows, shared_cells(rows.select("print"), bits), bits)
+    marked = mark_possible_copies(rows, rows.select("print"), docs.count())
     order = F.struct(F.col("doc")[id_col].isNull(), F.col("doc")[id_col])
     kept = marked.where("possible").groupBy("print").agg(F.min_by("doc", order).alias("doc"))
     return marked.where(~F.col("possible")).select("doc.*").unionByName(kept.select("doc.*"))
