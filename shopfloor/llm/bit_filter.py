@@ -26,13 +26,24 @@ def cell(value: Column, bits: int, function: int = 0) -> Column:
 
 def build(cells: DataFrame) -> DataFrame:
     """The filter of a table with a column ``cell``."""
-    return (cells.groupBy(F.shiftright("cell", 6).alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, int(cell % 64))")).alias("bits")))
+    return (cells.groupBy(F.shiftright("cell", 6).alias("filter_word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, int(cell % 64))")).alias("filter_bits")))
 
 
 def look_up(rows: DataFrame, filter_: DataFrame, cell_: Column, name: str) -> DataFrame:
     """``rows`` with a boolean ``name``: whether the filter has the cell."""
-    found = F.coalesce(F.getbit("bits", F.col("cell") % 64) == 1, F.lit(False))
-    return (rows.withColumn("cell", cell_).withColumn("word", F.shiftright("cell", 6))
-            .join(F.broadcast(filter_), "word", "left").withColumn(name, found)
-            .drop("word", "cell", "bits"))
+    found = F.coalesce(F.getbit("filter_bits", F.col("filter_cell") % 64) == 1, F.lit(False))
+    return (rows.withColumn("filter_cell", cell_)
+            .withColumn("filter_word", F.shiftright("filter_cell", 6))
+            .join(F.broadcast(filter_), "filter_word", "left").withColumn(name, found)
+            .drop("filter_word", "filter_cell", "filter_bits"))
+
+
+def with_shared_value(rows: DataFrame, value: str) -> DataFrame:
+    """The rows whose ``value`` occurs in several rows.  Values move once to be counted;
+    after that only rows move that have a chance to stay."""
+    shared = rows.groupBy(value).count().where("count > 1").select(value).checkpoint()
+    bits = bits_for(shared.count())
+    filter_ = build(shared.select(cell(F.col(value), bits).alias("cell")))
+    likely = look_up(rows, filter_, cell(F.col(value), bits), "likely")
+    return likely.where("likely").drop("likely").join(shared, value)

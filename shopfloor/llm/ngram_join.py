@@ -117,17 +117,6 @@ def _elements(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
              pa.array([s.view("int64") for s in sets], pa.list_(pa.int64()))], ["set", "elements"])
 
 
-def _shared_signatures(classes: DataFrame) -> DataFrame:
-    """``signature`` and ``node`` of the signatures that several classes have."""
-    signed = classes.select("node", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").count().where("count > 1").select("signature").checkpoint()
-    bits = bit_filter.bits_for(shared.count())
-    cell = bit_filter.cell(F.col("signature"), bits)
-    likely = bit_filter.look_up(signed, bit_filter.build(shared.select(cell.alias("cell"))), cell,
-                                "likely").where("likely").drop("likely")
-    return likely.join(shared, "signature").distinct().checkpoint()
-
-
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All links needed to find the groups that similar classes form.
 
@@ -187,7 +176,8 @@ def similar_classes(docs: DataFrame, size: int = NGRAM_WORDS, percent: int = SIM
     classes = rows.where("n > 0").groupBy("set").agg(
         F.min("row").alias("node"), F.min("id").alias("id"), F.count("*").alias("copies"),
         F.first("signatures").alias("signatures"))
-    members = _shared_signatures(classes)
+    signed = classes.select("node", F.explode("signatures").alias("signature"))
+    members = bit_filter.with_shared_value(signed, "signature").distinct().checkpoint()
     classes = classes.drop("signatures").checkpoint()
 
     # The elements of the classes that meet others, from the first document of each.
