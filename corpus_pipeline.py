@@ -11,7 +11,7 @@ from shopfloor.llm.decontamination import drop_contaminated
 from shopfloor.llm.exact_dedup import drop_exact_copies
 from shopfloor.llm.ngram_join import drop_near_copies
 from shopfloor.llm.packing import TOKENIZER, pack_documents
-from shopfloor.llm.quality import QualityModel, trusted_ids
+from shopfloor.llm.perplexity import QualityModel, trusted_ids
 from shopfloor.llm.tokens import tokenizer_file
 from shopfloor.session import work_dir
 
