@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,10 @@ SIMILAR_PERCENT = 80
 
 #: Rounds in which each set meets one other set of its signature, before all that
 #: are still in different groups meet.
-MEETINGS = 5
+MEETINGS = 2
+#: Sets in a block, on average; two blocks are compared at once.
+BLOCK_SETS = 256
+ELEMENTS_AT_ONCE = 4096
 
 #: Upper ends of the size bands; each is about 1.3 times the one before.
 BANDS = [1]
@@ -117,47 +121,87 @@ def _elements(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
              pa.array([s.view("int64") for s in sets], pa.list_(pa.int64()))], ["set", "elements"])
 
 
+def _judge(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The linked ones of ``pairs`` (columns ``node`` and ``other``)."""
+    theirs = sets.select(F.col("node").alias("other"), F.col("elements").alias("theirs"))
+    common = F.size(F.array_intersect("elements", "theirs"))
+    union = F.size("elements") + F.size("theirs") - common
+    return (pairs.join(sets, "node").join(theirs, "other")
+            .where(common * 100 >= union * percent).select("node", "other"))
+
+
+def _open(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the ``label`` of their group so far, for signatures that several
+    groups share."""
+    labelled = members.join(component_stars(links), "node", "left").withColumn(
+        "label", F.coalesce("label", "node"))
+    divided = labelled.groupBy("signature").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"),
+        F.count("*").alias("met")).where("low < high and met > 2").select("signature")
+    return labelled.join(divided, "signature").checkpoint()
+
+
+def _links_in_block(percent: int, rows: pd.DataFrame) -> pd.DataFrame:
+    """Links that join different groups among the sets of one block or two."""
+    nodes, sets = rows["node"].to_numpy(), list(rows["elements"])
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, element, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[element] > 1
+    owner, element = owner[shared], element[shared]
+    order = np.argsort(element, kind="stable")
+    owner, element = owner[order], np.unique(element[order], return_inverse=True)[1]
+    common = np.zeros((len(sets), len(sets)), "float32")
+    for start in range(0, int(element[-1]) + 1 if len(element) else 0, ELEMENTS_AT_ONCE):
+        low, high = np.searchsorted(element, (start, start + ELEMENTS_AT_ONCE))
+        has = np.zeros((len(sets), ELEMENTS_AT_ONCE), "float32")
+        has[owner[low:high], element[low:high] - start] = 1
+        common += has @ has.T
+    common = common.astype("int64")
+    linked = np.triu(common * 100 >= (sizes[:, None] + sizes - common) * percent, 1)
+    label, found = rows["label"].to_numpy().copy(), []
+    for a, b in zip(*np.nonzero(linked & (label[:, None] != label))):
+        if label[a] != label[b]:
+            label[label == label[b]] = label[a]
+            found.append((nodes[a], nodes[b]))
+    return pd.DataFrame(found, columns=["node", "other"], dtype="int64")
+
+
+def _links_in_blocks(open_: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between groups that are still open, found block against block.
+
+    Sets that signatures connect are split into blocks of bounded size, and every two
+    blocks are compared in one task, which returns no more links than it has sets."""
+    hosts = open_.groupBy("signature").agg(F.min("node").alias("other"))
+    near = component_stars(open_.join(hosts, "signature").select("node", "other"))
+    nodes = open_.select("node", "label").distinct().join(near.withColumnRenamed("label", "near"),
+                                                          "node", "left")
+    nodes = nodes.withColumn("near", F.coalesce("near", "node")).checkpoint()
+    blocks = nodes.groupBy("near").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = (nodes.join(blocks, "near").withColumn("own", own)
+             .withColumn("against", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("low", F.least("own", "against"))
+             .withColumn("high", F.greatest("own", "against")))
+    return dealt.join(sets, "node").select("near", "low", "high", "node", "label", "elements").groupBy(
+        "near", "low", "high").applyInPandas(lambda rows: _links_in_block(percent, rows),
+                                             "node long, other long")
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All links needed to find the groups that similar classes form.
+    """Links that form the same groups as all links between similar classes.
 
     ``members`` has ``signature`` and ``node``, ``sets`` the ``elements`` of each node."""
-    links, tested, number = None, None, 0
-    open_ = members.withColumn("label", F.col("node"))
-    while not open_.isEmpty():
-        if number < MEETINGS:
-            order = F.xxhash64(F.lit(number), "node")
-            hosts = open_.groupBy("signature").agg(
-                F.min_by(F.struct("node", "label"), order).alias("host"))
-            pairs = open_.join(hosts, "signature").where("label <> host.label").select(
-                "node", F.col("host.node").alias("other"))
-        else:
-            others = open_.select("signature", F.col("node").alias("other"),
-                                  F.col("label").alias("other_label"))
-            pairs = open_.join(others, "signature").where(
-                "label <> other_label and node < other").select("node", "other")
-        pairs = pairs.select(F.least("node", "other").alias("node"),
-                             F.greatest("node", "other").alias("other")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["node", "other"], "left_anti")
-        other = sets.select(F.col("node").alias("other"), F.col("elements").alias("theirs"))
-        common = F.size(F.array_intersect("elements", "theirs"))
-        union = F.size("elements") + F.size("theirs") - common
-        judged = pairs.join(sets, "node").join(other, "other").select(
-            "node", "other", (common * 100 >= union * percent).alias("linked")).checkpoint()
-        tested = judged.select("node", "other") if tested is None else tested.unionByName(
-            judged.select("node", "other"))
-        new = judged.where("linked").select("node", "other")
+    links, open_ = None, members.withColumn("label", F.col("node"))
+    for meeting in range(MEETINGS):
+        hosts = open_.groupBy("signature").agg(F.min_by(
+            F.struct("node", "label"), F.xxhash64(F.lit(meeting), "node")).alias("host"))
+        pairs = open_.join(hosts, "signature").where("label <> host.label").select(
+            "node", F.col("host.node").alias("other")).distinct()
+        new = _judge(pairs, sets, percent).checkpoint()
         links = new if links is None else links.unionByName(new)
-        if number == MEETINGS:
-            break
-        labels = component_stars(links)
-        labelled = members.join(labels, "node", "left").withColumn(
-            "label", F.coalesce("label", "node"))
-        divided = labelled.groupBy("signature").agg(
-            F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        open_ = labelled.join(divided.select("signature"), "signature").checkpoint()
-        number += 1
-    return links
+        open_ = _open(members, links)
+    return links.unionByName(_links_in_blocks(open_, sets, percent).checkpoint())
 
 
 def similar_classes(docs: DataFrame, size: int = NGRAM_WORDS, percent: int = SIMILAR_PERCENT,
@@ -191,10 +235,8 @@ def similar_classes(docs: DataFrame, size: int = NGRAM_WORDS, percent: int = SIM
             .select("node", "elements").checkpoint())
 
     links = _links(members, sets, percent)
-    grouped = classes if links is None else classes.join(component_stars(links), "node", "left")
-    if links is None:
-        grouped = grouped.withColumn("label", F.col("node"))
-    grouped = grouped.withColumn("group", F.coalesce("label", "node"))
+    grouped = classes.join(component_stars(links), "node", "left").withColumn(
+        "group", F.coalesce("label", "node"))
     totals = grouped.groupBy("group").agg(F.min("id").alias("component_id"),
                                           F.sum("copies").alias("group_size"))
     return rows.select("id", "n", "set"), grouped.select("set", "group").join(totals, "group")
