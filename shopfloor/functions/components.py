@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 
 def _towards_smallest(edges: DataFrame) -> DataFrame:
-    """Distinct edges with ``a`` larger than ``b``."""
-    return (edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
-                                         F.least("a", "b").alias("b")).distinct())
+    """Edges with ``a`` larger than ``b``."""
+    return edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
 def component_stars(edges: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def component_stars(edges: DataFrame) -> DataFrame:
     ``edges`` has ``node`` and ``other``, read both ways.  Self-loops, repeated edges
     and nulls have no effect.  Two sums come back to Spark's driver each round."""
     now = _towards_smallest(edges.select(F.col("node").alias("a"), F.col("other").alias("b"))
-                            .where("a is not null and b is not null")).checkpoint()
+                            .where("a is not null and b is not null")).distinct().checkpoint()
     seen = None
     while True:
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -40,7 +39,8 @@ def component_stars(edges: DataFrame) -> DataFrame:
         # Small star: a node and its smaller neighbours move to the smallest of them.
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         now = _towards_smallest(large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                                .unionByName(least.select("a", F.col("m").alias("b")))).checkpoint()
+                                .unionByName(least.select("a", F.col("m").alias("b")))
+                                ).distinct().checkpoint()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -456,8 +456,6 @@ STORE_ROW_COUNTS_SQL = " UNION ALL ".join(
 
 EXPORT_STORE_CSV_SQL = STORE_ROW_COUNTS_SQL
 
-BUILD_CUSTOMER_KPIS_SQL = kpis.CUSTOMER_KPIS_SQL
-
 DELETE_CANCELLED_ORDERS_CASCADE_SQL = """
 SELECT * FROM shop_order_items
 WHERE order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_status = 'cancelled')
@@ -485,10 +483,3 @@ def _load_sql(with_store: bool) -> str:
 
 LOAD_INBOUND_BATCH_SQL = _load_sql(with_store=True)
 REPLACE_STORE_FROM_BATCH_SQL = _load_sql(with_store=False)
-
-LTV_REPORT_RUN_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS report_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql})"
-    for name, sql in (("ltv_leaderboard", reports.LTV_LEADERBOARD_SQL),
-                      ("order_status_summary", reports.ORDER_STATUS_SUMMARY_SQL),
-                      ("category_contribution", reports.CATEGORY_CONTRIBUTION_SQL),
-                      ("inventory_health_summary", reports.INVENTORY_HEALTH_SUMMARY_SQL)))

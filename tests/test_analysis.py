@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
-from conftest import assert_same
+from store_checks import assert_same
 
 from shopfloor.operators import analytics, derive
 from shopfloor.plans import analysis

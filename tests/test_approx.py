@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import duck
+from store_checks import duck
 
 from shopfloor.plans import analysis
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from conftest import rows_of
+from store_checks import rows_of
 from pyspark.sql import functions as F
 
 from shopfloor.operators import conform, generate, integrity
@@ -68,6 +68,6 @@ def test_generated_csv_round_trip(spark, store):
 
 
 def test_sized_from_store(spark, sf01):
-    from conftest import duck
+    from store_checks import duck
     n = duck(sf01).sql("SELECT COUNT(*) FROM shop_orders").fetchall()[0][0]
     assert generation.generate_orders(spark, sf01).count() == n

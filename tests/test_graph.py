@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import assert_same, duck
+from store_checks import assert_same, duck
 
+from shopfloor.functions.components import connected_components
 from shopfloor.operators import graph
 from shopfloor.plans import analysis
 
@@ -16,14 +17,14 @@ def test_households_match_sql(spark, request, scale):
     assert_same(analysis.household_links(spark, path), path, graph.HOUSEHOLD_LINKS_SQL)
 
 
-def test_components_on_a_long_chain(spark):
-    """A path graph needs many rounds of plain propagation; pointer jumping settles it."""
-    n = 300
-    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(n)], "node string")
-    edges = spark.createDataFrame([(f"n{i:04d}", f"n{i + 1:04d}") for i in range(n - 1)],
-                                  "node string, other string")
-    labels = {r.node: r.label for r in graph.connected_components(nodes, edges).collect()}
-    assert set(labels.values()) == {"n0000"}
+def test_components_on_a_long_shuffled_chain(spark):
+    """Plain propagation needs as many rounds as a chain with shuffled ids is long."""
+    n = 3000
+    ids = np.random.default_rng(7).permutation(n).tolist()
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "node long, other long")
+    labels = connected_components(spark.range(n + 1).toDF("node"), edges).collect()
+    assert {r.label for r in labels if r.node < n} == {0}
+    assert [r.label for r in labels if r.node == n] == [n]
 
 
 def test_pair_affinity_matches_sql(spark, sf01):

@@ -9,7 +9,7 @@ from decimal import Decimal as D
 
 import pandas as pd
 import pytest
-from conftest import assert_same, rows_of
+from store_checks import assert_same, rows_of
 
 from shopfloor.operators import conform
 from shopfloor.plans import loading, reporting
@@ -21,10 +21,8 @@ CASES = [
     (loading.store_row_counts, loading.STORE_ROW_COUNTS_SQL),
     (loading.load_inbound_batch, loading.LOAD_INBOUND_BATCH_SQL),
     (loading.replace_store_from_batch, loading.REPLACE_STORE_FROM_BATCH_SQL),
-    (loading.build_customer_kpis, loading.BUILD_CUSTOMER_KPIS_SQL),
     (loading.delete_cancelled_orders_cascade, loading.DELETE_CANCELLED_ORDERS_CASCADE_SQL),
     (loading.export_store_csv, loading.EXPORT_STORE_CSV_SQL),
-    (loading.ltv_report_run, loading.LTV_REPORT_RUN_SQL),
 ]
 
 

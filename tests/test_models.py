@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 import numpy as np
 import pandas as pd
-from conftest import duck
+from store_checks import duck
 
 from shopfloor.operators import models
 from shopfloor.plans import analysis
@@ -34,8 +34,8 @@ def test_risk_model_finds_planted_signal(spark):
                                       "loyalty_tier string")
     products = spark.createDataFrame([("p1", D("50.00"))], "product_id string, price decimal(18,2)")
     feats = models.order_features(orders, items, customers, products)
-    _, auc = models.fit_return_risk(feats)
-    assert auc > 0.8
+    closed = models.closed_orders(feats)
+    assert models.held_out_auc(closed) > 0.8
     scored = models.return_risk_scores(orders, items, customers, products).collect()
     assert len(scored) == 200 and all(0.0 <= r.risk_score <= 1.0 for r in scored)
 
@@ -55,13 +55,15 @@ def test_forecast_matches_numpy_least_squares(spark, sf01):
         FROM shop_order_items oi JOIN shop_orders o USING (order_id)
         JOIN shop_products p USING (product_id) GROUP BY 1, 2""").df()
     last = w.week.max()
-    weeks = [last - dt.timedelta(weeks=k) for k in range(51, -1, -1)]
+    n = (last - w.week.min()).days // 7
+    weeks = [last - dt.timedelta(weeks=k) for k in range(n, 0, -1)]
+    assert n > 52 and set(fc.category) == set(w.category)
     for cat, g in w.groupby("category"):
         series = g.set_index("week").units.reindex(weeks, fill_value=0).astype(float).values
         if series.sum() == 0:
             continue
-        slope, intercept = np.polyfit(np.arange(52), series, 1)
-        want = [max(0.0, intercept + slope * (51 + s)) for s in range(1, 9)]
+        slope, intercept = np.polyfit(np.arange(n), series, 1)
+        want = [max(0.0, intercept + slope * (n + s)) for s in range(1, 9)]
         got = fc[fc.category == cat].sort_values("week_start").forecast_units.tolist()
         assert np.allclose(got, want, atol=1e-6), cat
         assert pd.to_datetime(fc[fc.category == cat].week_start).min() == \

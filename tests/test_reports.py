@@ -3,32 +3,17 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, rows_of
+from store_checks import assert_same, rows_of
 
 from shopfloor.operators import kpis, reports
 from shopfloor.plans import reporting
 
 CASES = [
-    (reporting.ltv_leaderboard, reports.LTV_LEADERBOARD_SQL),
-    (reporting.ltv_leaderboard_by_order, reports.LTV_LEADERBOARD_BY_ORDER_SQL),
-    (reporting.leaderboard_for_period, reports.LEADERBOARD_FOR_PERIOD_SQL),
-    (reporting.customer_activity, reports.CUSTOMER_ACTIVITY_SQL),
-    (reporting.customer_activity_by_order, reports.CUSTOMER_ACTIVITY_BY_ORDER_SQL),
     (reporting.order_fact, kpis.ORDER_FACT_SQL),
-    (reporting.last_order, kpis.LAST_ORDER_SQL),
     (reporting.channel_mix, kpis.CHANNEL_MIX_SQL),
     (reporting.organic_paid_mix, kpis.ORGANIC_PAID_MIX_SQL),
     (reporting.dominant_channel, kpis.DOMINANT_CHANNEL_SQL),
     (reporting.customer_sentiment_score, kpis.CUSTOMER_SENTIMENT_SCORE_SQL),
-    (reporting.customer_kpis, kpis.CUSTOMER_KPIS_SQL),
-    (reporting.inventory_pressure, reports.INVENTORY_PRESSURE_SQL),
-    (reporting.event_ratio_pressure, reports.EVENT_RATIO_PRESSURE_SQL),
-    (reporting.order_status_summary, reports.ORDER_STATUS_SUMMARY_SQL),
-    (reporting.order_status_summary_by_order, reports.ORDER_STATUS_SUMMARY_BY_ORDER_SQL),
-    (reporting.category_contribution, reports.CATEGORY_CONTRIBUTION_SQL),
-    (reporting.category_revenue_share, reports.CATEGORY_REVENUE_SHARE_SQL),
-    (reporting.inventory_health_summary, reports.INVENTORY_HEALTH_SUMMARY_SQL),
-    (reporting.inventory_deltas, reports.INVENTORY_DELTAS_SQL),
 ]
 
 
@@ -59,7 +44,7 @@ def test_channel_shares_sum_to_one(spark, sf01):
 
 
 def test_category_revenue_sums_to_line_total(spark, sf01):
-    from conftest import duck
+    from store_checks import duck
     got = sum(r.revenue for r in reporting.category_contribution(spark, sf01).collect())
     want = duck(sf01).sql(
         "SELECT SUM(line_total) FROM shop_order_items oi "

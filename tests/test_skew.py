@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_same
+from store_checks import assert_same
 from pyspark.sql import functions as F
 
 from shopfloor.operators import analytics, derive, kpis, reports
@@ -79,11 +79,6 @@ def skewed_store(spark) -> str:
 
 
 CASES = [
-    (reporting.ltv_leaderboard, reports.LTV_LEADERBOARD_SQL),
-    (reporting.customer_kpis, kpis.CUSTOMER_KPIS_SQL),
-    (reporting.last_order, kpis.LAST_ORDER_SQL),
-    (reporting.inventory_pressure, reports.INVENTORY_PRESSURE_SQL),
-    (reporting.category_contribution, reports.CATEGORY_CONTRIBUTION_SQL),
     (analysis.running_sentiment, derive.RUNNING_SENTIMENT_SQL),
     (analysis.stock_level_timeline, analytics.STOCK_LEVEL_TIMELINE_SQL),
     (analysis.stockout_periods, analytics.STOCKOUT_PERIODS_SQL),

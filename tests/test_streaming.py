@@ -8,7 +8,7 @@ import time
 
 import pandas as pd
 import pytest
-from conftest import assert_same, rows_of, sql_rows
+from store_checks import assert_same, rows_of, sql_rows
 from pyspark.sql import functions as F
 
 from shopfloor.schema import STOCK_EVENTS
