@@ -42,10 +42,10 @@ def line_words(line: bytes) -> np.ndarray:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(CELLS, "int64")
     for batch in text_slices(batches, "text"):
-        for text in batch.column("text").to_pylist():
-            words = (text or "").encode().translate(LOWER).split()
-            cells = np.fromiter(map(_WORDS.__getitem__, words), "uint64", len(words)) % CELLS
-            np.add.at(counts, cells.astype("int64"), 1)
+        words = "\n".join(t or "" for t in batch.column("text").to_pylist()).encode()
+        words = words.translate(LOWER).split()
+        cells = np.fromiter(map(_WORDS.__getitem__, words), "uint64", len(words)) % CELLS
+        counts += np.bincount(cells.astype("int64"), minlength=CELLS)
     blocks = counts.reshape(-1, BLOCK)
     used = np.flatnonzero(blocks.any(axis=1))
     yield pa.RecordBatch.from_arrays(

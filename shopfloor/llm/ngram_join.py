@@ -35,9 +35,6 @@ from shopfloor.session import shared_dir
 NGRAM_WORDS = 5
 SIMILAR_PERCENT = 80
 
-#: Rounds in which each set meets one other set of its signature, before all that
-#: are still in different groups meet.
-MEETINGS = 2
 #: Sets in a block, on average; two blocks are compared at once.
 BLOCK_SETS = 256
 ELEMENTS_AT_ONCE = 4096
@@ -192,15 +189,10 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that form the same groups as all links between similar classes.
 
     ``members`` has ``signature`` and ``node``, ``sets`` the ``elements`` of each node."""
-    links, open_ = None, members.withColumn("label", F.col("node"))
-    for meeting in range(MEETINGS):
-        hosts = open_.groupBy("signature").agg(F.min_by(
-            F.struct("node", "label"), F.xxhash64(F.lit(meeting), "node")).alias("host"))
-        pairs = open_.join(hosts, "signature").where("label <> host.label").select(
-            "node", F.col("host.node").alias("other")).distinct()
-        new = _judge(pairs, sets, percent).checkpoint()
-        links = new if links is None else links.unionByName(new)
-        open_ = _open(members, links)
+    hosts = members.groupBy("signature").agg(F.min("node").alias("other"))
+    pairs = members.join(hosts, "signature").where("node <> other").select("node", "other").distinct()
+    links = _judge(pairs, sets, percent).checkpoint()
+    open_ = _open(members, links)
     return links.unionByName(_links_in_blocks(open_, sets, percent).checkpoint())
 
 
