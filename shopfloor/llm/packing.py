@@ -17,6 +17,7 @@ packed again together, so the total waste doesn't grow with the blocks.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from shopfloor.llm.tokens import (CHUNK, Memo, for_worker, share_tokenizer, text_slices,
+from shopfloor.llm.tokens import (CHUNK, SPACES, Memo, for_worker, share_tokenizer, text_slices,
                                   tokenizer_file)
 from shopfloor.session import shared_dir
 
@@ -235,8 +236,30 @@ class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers."""
 
     def __init__(self, tokenizer):
-        self.memo = Memo(lambda word: np.array(
-            tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.memo = Memo(self._word)
+        # Where the tokenizer drops white space and case, plain words need no rules
+        # but the model's own.
+        self.plain = self._ids(" Ab") == self._ids("ab") != self._ids("a b")
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = {n: "".join(m for m, _ in split(chr(n))) for n in range(0x61, 0x250)}
+
+    def _ids(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, text: str) -> bytes:
+        if not self.plain:
+            return self._ids(text)
+        word = text.strip(SPACES).lower()
+        if word != text:
+            return self._ids(text) if "\u0130" in text or "\u03a3" in text else self.memo[word]
+        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():  # a piece of its own
+            return self.memo[word[:-1]] + self.memo[word[-1]]
+        if word.isalpha() and max(word) < "\u0250":
+            ids = [t.id for t in self.model.tokenize(word.translate(self.letters))]
+            return struct.pack(f"<{len(ids)}I", *ids)
+        return self._ids(word)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.memo.__getitem__, CHUNK.findall(text)))
