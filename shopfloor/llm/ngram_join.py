@@ -100,14 +100,17 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _sign(size: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digest(size: int, percent: int | None,
+            batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The size and digest of each text's set, and its signatures for a ``percent``."""
     for batch in text_slices(batches, "text"):
         sets = [ngram_set(t, size) for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-             pa.array([signatures(s, percent).view("int64") for s in sets], pa.list_(pa.int64()))],
-            ["id", "n", "set", "signatures"])
+        columns = {"id": batch.column("id"), "n": pa.array([len(s) for s in sets], pa.int64()),
+                   "set": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())}
+        if percent:
+            columns["signatures"] = pa.array([signatures(s, percent).view("int64") for s in sets],
+                                             pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def _elements(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,15 +209,19 @@ def similar_classes(docs: DataFrame, size: int = NGRAM_WORDS, percent: int = SIM
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    rows = texts.mapInArrow(lambda b: _sign(size, percent, b),
-                            f"id {kind}, n long, set binary, signatures array<long>")
-    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    classes = rows.where("n > 0").groupBy("set").agg(
-        F.min("row").alias("node"), F.min("id").alias("id"), F.count("*").alias("copies"),
-        F.first("signatures").alias("signatures"))
-    signed = classes.select("node", F.explode("signatures").alias("signature"))
-    members = bit_filter.with_shared_value(signed, "signature").distinct().checkpoint()
-    classes = classes.drop("signatures").checkpoint()
+    rows = texts.mapInArrow(lambda b: _digest(size, None, b),
+                            f"id {kind}, n long, set binary").checkpoint()
+    # Signatures are many, so they are made once more rather than kept for every copy.
+    signed = texts.mapInArrow(lambda b: _digest(size, percent, b),
+                              f"id {kind}, n long, set binary, signatures array<long>")
+    classes = signed.where("n > 0").groupBy("set").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies"),
+        F.first("signatures").alias("signatures")).withColumn(
+        "node", F.monotonically_increasing_id()).checkpoint()
+    members = bit_filter.with_shared_value(
+        classes.select("node", F.explode("signatures").alias("signature")),
+        "signature").distinct().checkpoint()
+    classes = classes.drop("signatures")
 
     # The elements of the classes that meet others, from the first document of each.
     wanted = classes.join(members.select("node").distinct(), "node").checkpoint()
