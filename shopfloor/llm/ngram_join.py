@@ -11,9 +11,8 @@ Signatures are made for each band of sizes, and a set also signs for the bands
 of smaller sets that it could match.  A signature says nothing where both sets
 are empty; a set with too many such places, which is rare, signs them too.
 
-Sets that share a signature are compared exactly.  To find the groups that links
-form, not every pair has to be compared: first each set meets one other of its
-signature, and only those that are then still in different groups meet the rest.
+Sets that signatures connect are compared exactly, in blocks of bounded size, and
+only as many links leave a block as it takes to join up its similar sets.
 """
 
 from __future__ import annotations
@@ -121,28 +120,9 @@ def _elements(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
              pa.array([s.view("int64") for s in sets], pa.list_(pa.int64()))], ["set", "elements"])
 
 
-def _judge(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The linked ones of ``pairs`` (columns ``node`` and ``other``)."""
-    theirs = sets.select(F.col("node").alias("other"), F.col("elements").alias("theirs"))
-    common = F.size(F.array_intersect("elements", "theirs"))
-    union = F.size("elements") + F.size("theirs") - common
-    return (pairs.join(sets, "node").join(theirs, "other")
-            .where(common * 100 >= union * percent).select("node", "other"))
-
-
-def _open(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with the ``label`` of their group so far, for signatures that several
-    groups share."""
-    labelled = members.join(component_stars(links), "node", "left").withColumn(
-        "label", F.coalesce("label", "node"))
-    divided = labelled.groupBy("signature").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"),
-        F.count("*").alias("met")).where("low < high and met > 2").select("signature")
-    return labelled.join(divided, "signature").checkpoint()
-
-
 def _links_in_block(percent: int, rows: pd.DataFrame) -> pd.DataFrame:
-    """Links that join different groups among the sets of one block or two."""
+    """Links that join up the similar sets of one block or two, without those that
+    others make needless."""
     nodes, sets = rows["node"].to_numpy(), list(rows["elements"])
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -159,44 +139,33 @@ def _links_in_block(percent: int, rows: pd.DataFrame) -> pd.DataFrame:
         common += has @ has.T
     common = common.astype("int64")
     linked = np.triu(common * 100 >= (sizes[:, None] + sizes - common) * percent, 1)
-    label, found = rows["label"].to_numpy().copy(), []
-    for a, b in zip(*np.nonzero(linked & (label[:, None] != label))):
+    label, found = np.arange(len(sets)), []
+    for a, b in zip(*np.nonzero(linked)):
         if label[a] != label[b]:
             label[label == label[b]] = label[a]
             found.append((nodes[a], nodes[b]))
     return pd.DataFrame(found, columns=["node", "other"], dtype="int64")
 
 
-def _links_in_blocks(open_: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between groups that are still open, found block against block.
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that form the same groups as all links between similar classes.
 
+    ``members`` has ``signature`` and ``node``, ``sets`` the ``elements`` of each node.
     Sets that signatures connect are split into blocks of bounded size, and every two
     blocks are compared in one task, which returns no more links than it has sets."""
-    hosts = open_.groupBy("signature").agg(F.min("node").alias("other"))
-    near = component_stars(open_.join(hosts, "signature").select("node", "other"))
-    nodes = open_.select("node", "label").distinct().join(near.withColumnRenamed("label", "near"),
-                                                          "node", "left")
-    nodes = nodes.withColumn("near", F.coalesce("near", "node")).checkpoint()
-    blocks = nodes.groupBy("near").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    hosts = members.groupBy("signature").agg(F.min("node").alias("other"))
+    near = component_stars(members.join(hosts, "signature").select("node", "other"))
+    nodes = near.unionByName(near.select(F.col("label").alias("node"), "label").distinct())
+    blocks = nodes.groupBy("label").agg(
+        F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (nodes.join(blocks, "near").withColumn("own", own)
+    dealt = (nodes.join(blocks, "label").withColumn("own", own)
              .withColumn("against", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("low", F.least("own", "against"))
-             .withColumn("high", F.greatest("own", "against")))
-    return dealt.join(sets, "node").select("near", "low", "high", "node", "label", "elements").groupBy(
-        "near", "low", "high").applyInPandas(lambda rows: _links_in_block(percent, rows),
-                                             "node long, other long")
-
-
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that form the same groups as all links between similar classes.
-
-    ``members`` has ``signature`` and ``node``, ``sets`` the ``elements`` of each node."""
-    hosts = members.groupBy("signature").agg(F.min("node").alias("other"))
-    pairs = members.join(hosts, "signature").where("node <> other").select("node", "other").distinct()
-    links = _judge(pairs, sets, percent).checkpoint()
-    open_ = _open(members, links)
-    return links.unionByName(_links_in_blocks(open_, sets, percent).checkpoint())
+             .select("label", F.least("own", "against").alias("low"),
+                     F.greatest("own", "against").alias("high"), "node"))
+    return (dealt.join(sets, "node").groupBy("label", "low", "high")
+            .applyInPandas(lambda rows: _links_in_block(percent, rows), "node long, other long")
+            .checkpoint())
 
 
 def similar_classes(docs: DataFrame, size: int = NGRAM_WORDS, percent: int = SIMILAR_PERCENT,
