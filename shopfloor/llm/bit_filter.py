@@ -40,9 +40,9 @@ def look_up(rows: DataFrame, filter_: DataFrame, cell_: Column, name: str) -> Da
 
 
 def with_shared_value(rows: DataFrame, value: str) -> DataFrame:
-    """The rows whose ``value`` occurs in several rows.  Values move once to be counted;
-    after that only rows move that have a chance to stay."""
-    shared = rows.groupBy(value).count().where("count > 1").select(value).checkpoint()
+    """The rows whose ``value`` occurs in several rows, with the ``count`` of these.  Values
+    move once to be counted; after that only rows move that have a chance to stay."""
+    shared = rows.groupBy(value).count().where("count > 1").checkpoint()
     bits = bits_for(shared.count())
     filter_ = build(shared.select(cell(F.col(value), bits).alias("cell")))
     likely = look_up(rows, filter_, cell(F.col(value), bits), "likely")

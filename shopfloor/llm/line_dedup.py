@@ -154,7 +154,7 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT, id_col: str
     classes = lines.groupBy("set").agg(F.min("place").alias("place"), F.first("n").alias("n"),
                                        F.first("prefix").alias("prefix"))
     indexed = classes.select("set", "place", "n", F.posexplode("prefix").alias("at", "word"))
-    members = bit_filter.with_shared_value(indexed, "word").checkpoint()
+    members = bit_filter.with_shared_value(indexed, "word").drop("count").checkpoint()
 
     wanted = members.select("set", "place.id").distinct().checkpoint()
     bits = bit_filter.bits_for(wanted.count())

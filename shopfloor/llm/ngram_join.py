@@ -5,11 +5,12 @@ turns similarity into equality.  Sets of similar size that reach the threshold
 differ in at most ``k`` elements.  The domain of elements is divided into parts
 by hash, and each part into two halves; with more than ``k / 2`` parts, one part
 holds at most one difference, so one of its halves agrees.  Every set therefore
-signs each half, and similar sets share a signature.
+signs each half, and similar sets share a signature.  Signatures are made for each
+band of sizes, and a set also signs for the bands of smaller sets that it could match.
 
-Signatures are made for each band of sizes, and a set also signs for the bands
-of smaller sets that it could match.  A signature says nothing where both sets
-are empty; a set with too many such places, which is rare, signs them too.
+Passages that many texts hold make signatures that say little.  There are therefore
+some more parts than needed, so that similar sets share several signatures, and each
+set leaves out as many of its most frequent ones as it can without losing the last.
 
 Sets that signatures connect are compared exactly, in blocks of bounded size, and
 only as many links leave a block as it takes to join up its similar sets.
@@ -23,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.components import component_stars
@@ -34,8 +35,11 @@ from shopfloor.session import shared_dir
 NGRAM_WORDS = 5
 SIMILAR_PERCENT = 80
 
-#: Sets in a block, on average; two blocks are compared at once.
-BLOCK_SETS = 256
+#: Signatures in percent of the differences that similar sets can have.
+SIGNED_PERCENT = 130
+
+#: Sets and elements in a block, on average; two blocks are compared at once.
+BLOCK_SETS, BLOCK_ELEMENTS = 1 << 10, 1 << 20
 ELEMENTS_AT_ONCE = 4096
 
 #: Upper ends of the size bands; each is about 1.3 times the one before.
@@ -72,44 +76,47 @@ def ngram_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(mix(rolled))
 
 
-def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """What a set shares with every set of at least ``percent`` Jaccard similarity."""
-    n, out = len(elements), []
-    if not n:
-        return np.zeros(0, "uint64")
+def signatures(elements: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each size band that a set can meet others in: the band, ``spare`` and signatures.
+
+    Every set of at least ``percent`` Jaccard similarity has more than ``spare`` of them
+    too in one of the bands."""
+    n = len(elements)
     first = np.searchsorted(BAND_ENDS, -(-n * percent // 100))
-    for band in range(first, np.searchsorted(BAND_ENDS, n) + 1):
+    for band in range(first, np.searchsorted(BAND_ENDS, n) + 1) if n else ():
         differences = int(BAND_ENDS[band]) * (100 - percent) // percent
         seed = np.uint64((band + 1) * 0x9E3779B97F4A7C15 % 2**64)
         if differences == 0:
-            out.append(mix(elements.sum(keepdims=True) + seed))
+            yield band, 0, mix(elements.sum(keepdims=True) + seed)
             continue
-        needed = differences // 2 + 1
-        parts = needed + needed // 20 + 1
-        half = (mix(elements + seed) % np.uint64(parts * 2)).astype("int64")
+        halves = 2 * (differences * SIGNED_PERCENT // 200 + 1)
+        half = (mix(elements + seed) % np.uint64(halves)).astype("int64")
         order = np.argsort(half)
         used, starts = np.unique(half[order], return_index=True)
-        sums = np.zeros(parts * 2, "uint64")
+        sums = np.zeros(halves, "uint64")
         sums[used] = np.add.reduceat(elements[order], starts)
-        signed = mix(mix(sums + seed) + np.arange(parts * 2, dtype="uint64"))
-        # Differences must spoil every part of which both halves hold something.
-        if (np.bincount(used // 2, minlength=parts) == 2).sum() >= needed:
-            signed = signed[used]
-        out.append(signed)
-    return np.concatenate(out)
+        yield band, halves - differences - 1, mix(mix(sums + seed) + np.arange(halves, dtype="uint64"))
 
 
-def _digest(size: int, percent: int | None,
-            batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The size and digest of each text's set, and its signatures for a ``percent``."""
+def _digest(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The size and digest of each text's set."""
     for batch in text_slices(batches, "text"):
         sets = [ngram_set(t, size) for t in batch.column("text").to_pylist()]
-        columns = {"id": batch.column("id"), "n": pa.array([len(s) for s in sets], pa.int64()),
-                   "set": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())}
-        if percent:
-            columns["signatures"] = pa.array([signatures(s, percent).view("int64") for s in sets],
-                                             pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_pydict(columns)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
+             pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())],
+            ["id", "n", "set"])
+
+
+def _sign(size: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, "text"):
+        signed = [(xxhash.xxh3_128_digest(s.tobytes()), band, spare, found.view("int64"))
+                  for t in batch.column("text").to_pylist() for s in [ngram_set(t, size)]
+                  for band, spare, found in signatures(s, percent)]
+        columns = list(zip(*signed)) or [()] * 4
+        kinds = pa.binary(), pa.int32(), pa.int64(), pa.list_(pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                         ["set", "band", "spare", "signatures"])
 
 
 def _elements(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,29 +145,33 @@ def _links_in_block(percent: int, rows: pd.DataFrame) -> pd.DataFrame:
         has[owner[low:high], element[low:high] - start] = 1
         common += has @ has.T
     common = common.astype("int64")
-    linked = np.triu(common * 100 >= (sizes[:, None] + sizes - common) * percent, 1)
-    label, found = np.arange(len(sets)), []
-    for a, b in zip(*np.nonzero(linked)):
-        if label[a] != label[b]:
-            label[label == label[b]] = label[a]
-            found.append((nodes[a], nodes[b]))
+    linked = common * 100 >= (sizes[:, None] + sizes - common) * percent
+    apart, found = np.ones(len(sets), bool), []
+    for start in range(len(sets)):
+        reached = [start] if apart[start] else []
+        apart[start] = False
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(linked[at] & apart)
+            apart[new] = False
+            found += [(nodes[at], nodes[other]) for other in new]
+            reached += new.tolist()
     return pd.DataFrame(found, columns=["node", "other"], dtype="int64")
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that form the same groups as all links between similar classes.
+def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that form the same groups as all links between similar sets.
 
-    ``members`` has ``signature`` and ``node``, ``sets`` the ``elements`` of each node.
-    Sets that signatures connect are split into blocks of bounded size, and every two
-    blocks are compared in one task, which returns no more links than it has sets."""
-    hosts = members.groupBy("signature").agg(F.min("node").alias("other"))
-    near = component_stars(members.join(hosts, "signature").select("node", "other"))
-    nodes = near.unionByName(near.select(F.col("label").alias("node"), "label").distinct())
-    blocks = nodes.groupBy("label").agg(
-        F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    ``near`` has each ``node``, its ``n`` and the ``label`` of those it may be similar to;
+    ``sets`` has the ``elements`` of each node.  A label's nodes are split into blocks of
+    bounded size, and every two blocks are compared in one task, which returns no more
+    links than it has sets."""
+    blocks = near.groupBy("label").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_ELEMENTS)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (nodes.join(blocks, "label").withColumn("own", own)
+    dealt = (near.join(blocks, "label").withColumn("own", own)
              .withColumn("against", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .where("own <> against or blocks = 1")
              .select("label", F.least("own", "against").alias("low"),
                      F.greatest("own", "against").alias("high"), "node"))
     return (dealt.join(sets, "node").groupBy("label", "low", "high")
@@ -168,6 +179,27 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .checkpoint())
 
 
+def _texts_of(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``text`` of all ids of ``chosen``, and perhaps of a few more."""
+    bits = bit_filter.bits_for(chosen.count())
+    cell = bit_filter.cell(F.col("id"), bits)
+    return bit_filter.look_up(texts, bit_filter.build(chosen.select(cell.alias("cell"))), cell,
+                              "chosen").where("chosen").select("text")
+
+
+def _possibly_similar(signed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each ``node`` of ``classes`` that shares a telling signature, and the ``label`` of all
+    that signatures connect it to."""
+    shared = bit_filter.with_shared_value(
+        signed.select("set", "band", "spare", F.explode("signatures").alias("signature")), "signature")
+    frequent = Window.partitionBy("set", "band").orderBy(F.desc("count"), "signature")
+    members = (shared.withColumn("place", F.row_number().over(frequent)).where("place > spare")
+               .join(classes.select("set", "node"), "set").select("signature", "node").checkpoint())
+    hosts = members.groupBy("signature").agg(F.min("node").alias("other"))
+    stars = component_stars(members.join(hosts, "signature").select("node", "other"))
+    return stars.unionByName(stars.select(F.col("label").alias("node"), "label").distinct())
+
+
 def similar_classes(docs: DataFrame, size: int = NGRAM_WORDS, percent: int = SIMILAR_PERCENT,
                     id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """The documents' sets, and the classes of equal sets with the groups they form.
@@ -178,31 +210,21 @@ def similar_classes(docs: DataFrame, size: int = NGRAM_WORDS, percent: int = SIM
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    rows = texts.mapInArrow(lambda b: _digest(size, None, b),
-                            f"id {kind}, n long, set binary").checkpoint()
-    # Signatures are many, so they are made once more rather than kept for every copy.
-    signed = texts.mapInArrow(lambda b: _digest(size, percent, b),
-                              f"id {kind}, n long, set binary, signatures array<long>")
-    classes = signed.where("n > 0").groupBy("set").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"),
-        F.first("signatures").alias("signatures")).withColumn(
+    rows = texts.mapInArrow(lambda b: _digest(size, b), f"id {kind}, n long, set binary").checkpoint()
+    classes = rows.where("n > 0").groupBy("set").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n").alias("n")).withColumn(
         "node", F.monotonically_increasing_id()).checkpoint()
-    members = bit_filter.with_shared_value(
-        classes.select("node", F.explode("signatures").alias("signature")),
-        "signature").distinct().checkpoint()
-    classes = classes.drop("signatures")
-
-    # The elements of the classes that meet others, from the first document of each.
-    wanted = classes.join(members.select("node").distinct(), "node").checkpoint()
-    bits = bit_filter.bits_for(wanted.count())
-    cell = bit_filter.cell(F.col("id"), bits)
-    chosen = bit_filter.look_up(texts, bit_filter.build(wanted.select(cell.alias("cell"))), cell,
-                                "wanted").where("wanted").select("text")
-    sets = (chosen.mapInArrow(lambda b: _elements(size, b), "set binary, elements array<long>")
-            .join(wanted.select("set", "node"), "set").dropDuplicates(["node"])
-            .select("node", "elements").checkpoint())
 
-    links = _links(members, sets, percent)
+    # One document of each class signs; only those that then meet others show their elements.
+    signed = _texts_of(texts, classes).mapInArrow(
+        lambda b: _sign(size, percent, b),
+        "set binary, band int, spare long, signatures array<long>").checkpoint()
+    near = classes.join(_possibly_similar(signed, classes), "node").checkpoint()
+    sets = (_texts_of(texts, near).mapInArrow(lambda b: _elements(size, b),
+                                              "set binary, elements array<long>")
+            .join(near.select("set", "node"), "set").dropDuplicates(["node"])
+            .select("node", "elements"))
+    links = _links(near.select("node", "n", "label"), sets, percent)
     grouped = classes.join(component_stars(links), "node", "left").withColumn(
         "group", F.coalesce("label", "node"))
     totals = grouped.groupBy("group").agg(F.min("id").alias("component_id"),
