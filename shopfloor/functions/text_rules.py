@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 
 TRUE_WORDS = ("1", "true", "t", "yes")
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
-SPACE_PATTERN = r"^\s+|\s+$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
+SPACE_PATTERN = r"(?U)^[\s\x1C-\x1F]+|[\s\x1C-\x1F]+\z"
 
 
 def quote(name: str) -> str:

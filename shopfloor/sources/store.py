@@ -122,13 +122,27 @@ class Store:
                expected_version: int) -> int:
         """Write manifest ``expected_version + 1`` listing ``paths``; return the new version.
 
-        The manifest is the last thing a load writes.  A second writer that
-        raced us to the same version number makes this raise instead of
-        silently mixing two loads.
+        The manifest is the last thing a load writes.  It is written to a folder of
+        its own and then takes the version's name in one step, so a stop at any
+        moment leaves either the old version or the new one.  A second writer that
+        raced us to the same version number makes this raise instead of silently
+        mixing two loads.
         """
         version = expected_version + 1
         rows = [(version, name, list(p), int(row_counts.get(name, -1)))
                 for name, p in sorted(paths.items())]
         df = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-        df.write.mode("errorifexists").json(f"{self.root}/_manifests/v{version:010d}")
+        attempt = f"{self.root}/_manifests/attempts/{uuid.uuid4().hex}"
+        df.write.json(attempt)
+        self._publish(attempt, f"{self.root}/_manifests/v{version:010d}")
         return version
+
+    def _publish(self, attempt: str, path: str) -> None:
+        """Rename a folder; fails if ``path`` exists."""
+        context = self.spark.sparkContext
+        hadoop = context._jvm.org.apache.hadoop.fs
+        source, target = hadoop.Path(attempt), hadoop.Path(path)
+        files = hadoop.FileContext.getFileContext(source.toUri(),
+                                                  context._jsc.hadoopConfiguration())
+        no_options = context._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        files.rename(files.makeQualified(source), files.makeQualified(target), no_options)

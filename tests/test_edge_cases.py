@@ -8,7 +8,9 @@ import tempfile
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import types as T
 
+from shopfloor.functions import text_rules
 from shopfloor.operators import conform, integrity, reports
 from shopfloor.plans import loading
 from shopfloor.schema import SPECS, STORE_TABLES
@@ -124,3 +126,11 @@ def test_money_rounds_half_up(spark):
 def test_every_store_table_has_a_spec():
     assert [s.name for s in STORE_TABLES] == ["shop_customers", "shop_products", "shop_orders",
                                               "shop_order_items", "stock_events"]
+
+
+def test_white_space_around_cells(spark):
+    rows = spark.createDataFrame([("2024-01-01\n", "\u00a07\u2003", "\u3000Yes\x1f")],
+                                 "at string, n string, b string")
+    at, n, b = (text_rules.parse(*c) for c in (
+        ("at", T.TimestampNTZType()), ("n", T.LongType()), ("b", T.BooleanType())))
+    assert tuple(rows.select(*at, *n, *b).first()) == (None, True, 7, False, True, False)

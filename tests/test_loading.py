@@ -230,3 +230,21 @@ def test_csv_load_round_trip(spark):
     assert res.committed, res.violations.limit(5).collect()
     for n, df in tables.items():
         assert rows_of(store.table(n)) == rows_of(df)
+
+
+def test_commit_survives_a_stop_and_refuses_a_second_writer(spark, monkeypatch):
+    store = Store(spark, tempfile.mkdtemp())
+    paths = {"shop_orders": ["/somewhere"]}
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.commit(paths, {}, 0)
+    assert store.snapshot().version == 0
+    assert store.commit(paths, {}, 0) == 1
+    with pytest.raises(Exception, match="(?i)exist"):
+        store.commit({"shop_orders": ["/elsewhere"]}, {}, 0)
+    assert store.snapshot().paths == paths
