@@ -39,6 +39,9 @@ END_OF_DOCUMENT = 1
 
 #: Pieces dealt to a block, on average; a block is one row of a task.
 BLOCK_PIECES = 4096
+#: Sequences that a block's tokens fill at least, on average.  As one of them is packed
+#: again, each level has at most this fraction of the blocks of the level before.
+BLOCK_SEQUENCES = 16
 ISLANDS = 4
 EPOCHS = 4
 GENERATIONS = 30
@@ -208,10 +211,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS,
     place in its sequence; sequences have no gaps."""
     results, level = [], 0
     while True:
-        blocks = max(1, -(-pieces.count() // block_pieces))
+        count, tokens = pieces.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+        blocks = max(1, min(-(-count // block_pieces), tokens // (capacity * BLOCK_SEQUENCES)))
         packed = _pack_blocks(pieces, blocks, capacity).withColumns({
             "group": F.expr(f"slot div {capacity}"), "offset": F.expr(f"slot % {capacity}")})
-        key = F.col("block") * block_pieces * 16 + F.col("group")
+        key = F.col("block") * (1 << 28) + F.col("group")
         numbered = packed.withColumn("sequence_id", F.lit(level << 56) + key)
         if blocks == 1:
             results.append(numbered)

@@ -98,3 +98,11 @@ def test_blocks_are_joined_up(spark, block):
         assert r.offset == sum(used.setdefault(r.sequence_id, []))
         used[r.sequence_id].append(r.length)
     assert max(map(sum, used.values())) <= 100
+
+
+def test_short_pieces_share_a_sequence(spark):
+    """Many pieces that fit in few sequences must not be dealt to blocks that none fills."""
+    pieces = spark.range(300).selectExpr("id AS piece_key", "1L AS length")
+    rows = packing.pack_pieces(pieces, 1000, 50).collect()
+    assert sorted(r.offset for r in rows) == list(range(300))
+    assert len({r.sequence_id for r in rows}) == 1
