@@ -11,15 +11,15 @@ from shopfloor.llm.decontamination import drop_contaminated
 from shopfloor.llm.exact_dedup import drop_exact_copies
 from shopfloor.llm.ngram_join import drop_near_copies
 from shopfloor.llm.packing import TOKENIZER, pack_documents
-from shopfloor.llm.perplexity import QualityModel, trusted_ids
+from shopfloor.llm.perplexity import judge_documents, trusted_ids
 from shopfloor.llm.tokens import tokenizer_file
 from shopfloor.session import work_dir
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like trusted text of their language."""
-    model = QualityModel(docs, trusted_ids(spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return model.judge(docs).where("kept").select("doc.*")
+    trusted = trusted_ids(spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return judge_documents(docs, trusted).where("kept").select("doc.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

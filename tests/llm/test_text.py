@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm import chat
 from shopfloor.llm.decontamination import drop_contaminated, find_matches, words
-from shopfloor.llm.perplexity import QualityModel
+from shopfloor.llm.perplexity import judge_documents
 from shopfloor.llm.pii import feistel, pseudonymise
 from shopfloor.llm.url_filter import Rule, UrlClassifier, judge_urls
 
@@ -106,8 +106,20 @@ def test_quality(spark):
             for _ in range(80)]
     bad = [" ".join(rng.choice(["XQ#", "$$zk", "vvv%"]) for _ in range(60)) for _ in range(20)]
     docs = table(spark, good + bad + [None, ""])
-    model = QualityModel(docs, docs.where("doc_id < 60").select("doc_id"))
-    kept = {r.doc.doc_id for r in model.judge(docs).where("kept").collect()}
+    judged = judge_documents(docs, docs.where("doc_id < 60").select("doc_id"))
+    kept = {r.doc.doc_id for r in judged.where("kept").collect()}
     assert len(kept & set(range(60, 80))) >= 17 and not kept & set(range(80, 102))
-    nobody = QualityModel(docs, docs.where("false").select("doc_id"))
-    assert nobody.judge(docs).where("kept").count() == 100
+    nobody = judge_documents(docs, docs.where("false").select("doc_id"))
+    assert nobody.where("kept").count() == 100
+
+
+def test_quality_above_letter_level(spark):
+    """Made-up sentences, then their own words in the wrong order and one word repeated."""
+    rng = random.Random(7)
+    parts = [["кот", "пёс", "конь"], ["видит", "любит", "ищет"], ["дом", "лес", "сад"], ["."]]
+    good = [" ".join(rng.choice(p) for _ in range(20) for p in parts) for _ in range(80)]
+    bad = [" ".join(rng.sample(t.split(), 80)) for t in good[:10]] + ["кот " * 80, "дом " * 80]
+    docs = table(spark, good + bad)
+    judged = judge_documents(docs, docs.where("doc_id < 60").select("doc_id"))
+    kept = {r.doc.doc_id for r in judged.where("kept").collect()}
+    assert len(kept & set(range(60, 80))) >= 17 and not kept & set(range(80, 92))
