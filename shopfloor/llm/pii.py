@@ -24,9 +24,15 @@ PATTERNS = {
     "token": r"(?<![0-9A-Za-z])(?=[0-9a-f]{32})(?=[0-9]*[a-f])[0-9a-f]{32,64}(?![0-9A-Za-z])",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\d/-])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
-    "phone": r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
-    "card": r"(?<![\d.,+-])\d(?:[ -]?\d){12,18}(?![\d]|[.,-]\d)",
+    # Where the country code or the brackets tell how long a number is, it ends there.
+    "phone": (r"(?<![\d+])\+(?:(?:1|7|44|91)(?:[ .()-]{0,2}\d){10}"
+              r"|(?:31|33|34|41|48|61)(?:[ .()-]{0,2}\d){9}|\d{1,3} ?\(\d{3}\) ?\d{3}[ .-]\d{4}"
+              r"|\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4})(?!\d)"),
 }
+# All numbers in a row, as other short ones may stand beside a card's.
+PATTERNS["card"] = (r"(?<![\d.,+-])(?=\d(?:[ -]?\d){12})\d++(?![.,]\d)(?:[ -](?!"
+                    + "|".join(PATTERNS[kind] for kind in ("email", "token", "date", "ip"))
+                    + r")\d++(?![.,]\d))*+")
 ANY = "|".join(PATTERNS.values())
 
 ROUNDS = 8
@@ -34,6 +40,10 @@ ROUNDS = 8
 FIRST_DAY, DAY_SIDES = "1900-01-01", (17, 4297)
 #: Digits at the end of a phone number that are permuted; the country code stays.
 PHONE_DIGITS = 10
+#: Digits of a card number, the likeliest first.
+CARD_DIGITS = (16, 15, 14, 13, 19, 18, 17)
+#: How often cards are permuted again until they are read back at the same places.
+CARD_TRIES = 20
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -104,13 +114,64 @@ def refill(shape: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(shape)), one), "")
 
 
+def _valid_card(text: Column) -> Column:
+    return let(_digits(text), lambda d: check_digit(
+        F.substring(d, F.lit(1), F.length(d) - 1)) == F.right(d, F.lit(1)))
+
+
+def _cards(row: Column) -> Column:
+    """Where cards stand in a row of numbers, as structs of ``start`` and ``size``.
+
+    A card begins and ends where numbers do.  Beside others, only its last number may
+    have fewer than four digits."""
+    def at(start: Column) -> Column:
+        rest = F.substring(row, start, F.lit(2 * max(CARD_DIGITS)))
+        return F.array(*(F.struct(
+            F.lit(rank).alias("rank"), start.alias("start"),
+            F.regexp_extract(rest, rf"^\d(?:[ -]?\d){{{n - 1}}}(?!\d)", 0).alias("text"))
+            for rank, n in enumerate(CARD_DIGITS)))
+
+    def free(taken: Column, card: Column) -> Column:
+        return ~F.exists(taken, lambda t: (t["start"] < card["start"] + F.length(card["text"]))
+                         & (card["start"] < t["start"] + F.length(t["text"])))
+
+    starts = F.filter(F.sequence(F.lit(1), F.length(row)), lambda i: F.substring(
+        F.concat(F.lit(" "), row), i, F.lit(2)).rlike(r"^[ -]\d"))
+    found = F.filter(F.flatten(F.transform(starts, at)), lambda c: (c["text"] != "") & (
+        (c["text"] == row) | ~c["text"].rlike(r"(?<!\d)\d{1,3}[ -]")) & _valid_card(c["text"]))
+    chosen = let(found, lambda all_: F.aggregate(
+        F.array_sort(all_), F.filter(all_, lambda c: c["rank"] < 0),
+        lambda taken, c: F.when(free(taken, c), F.concat(taken, F.array(c))).otherwise(taken)))
+    return F.array_sort(F.transform(chosen, lambda c: F.struct(
+        c["start"].alias("start"), F.length(c["text"]).alias("size"))))
+
+
 def _card(found: Column, key: str, undo: bool) -> Column:
-    def valid(digits: Column) -> Column:
-        body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-        new = let(permute_digits(body, key, undo), lambda n: F.concat(n, check_digit(n)))
-        return F.when(check_digit(body) == F.right(digits, F.lit(1)),
-                      let(new, lambda n: refill(found, n)))
-    return let(_digits(found), valid)
+    """A row of numbers with its cards permuted, and how many there are.
+
+    New digits may look like a card at another place, which could not be undone; then
+    all cards of the row are permuted once more."""
+    def permuted(text: Column) -> Column:
+        return let(_digits(text), lambda d: let(
+            permute_digits(F.substring(d, F.lit(1), F.length(d) - 1), key, undo),
+            lambda n: refill(text, F.concat(n, check_digit(n)))))
+
+    def replaced(row: Column, cards: Column) -> Column:
+        return F.aggregate(cards, row, lambda text, c: F.concat(
+            F.substring(text, F.lit(1), c["start"] - 1),
+            permuted(F.substring(text, c["start"], c["size"])),
+            F.substring(text, c["start"] + c["size"], F.length(text))))
+
+    def stable(cards: Column) -> Column:
+        def again(state: Column, _: Column) -> Column:
+            return F.when(state["done"], state).otherwise(let(
+                replaced(state["text"], cards),
+                lambda t: F.struct(t.alias("text"), (_cards(t) == cards).alias("done"))))
+        return F.when(F.size(cards) > 0, F.struct(F.aggregate(
+            F.sequence(F.lit(1), F.lit(CARD_TRIES)),
+            F.struct(found.alias("text"), F.lit(False).alias("done")), again,
+            lambda state: state["text"]).alias("text"), F.size(cards).alias("n")))
+    return let(_cards(found), stable)
 
 
 def _phone(found: Column, key: str, undo: bool) -> Column:
@@ -147,15 +208,18 @@ def _keyed(found: Column, key: str) -> Column:
 
 
 def pseudonym(found: Column, key: str, undo: bool = False) -> Column:
-    """The pseudonym of one value that a pattern matched; null if it isn't valid."""
+    """What a pattern matched as ``text`` with pseudonyms, and their number ``n``; null if
+    it isn't valid."""
     whole = {kind: found.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items()}
     email = F.concat(F.lit("user-"), F.substring(_keyed(F.lower(found), key), 1, 16),
                      F.lit("@example.invalid"))
     token = F.substring(F.concat(_keyed(found, key)), F.lit(1), F.length(found))
-    return (F.when(whole["email"], found if undo else email)
-            .when(whole["token"], found if undo else token)
-            .when(whole["date"], _date(found, key, undo)).when(whole["ip"], _ip(found, key, undo))
-            .when(whole["phone"], _phone(found, key, undo)).when(whole["card"], _card(found, key, undo)))
+    single = (F.when(whole["email"], found if undo else email)
+              .when(whole["token"], found if undo else token)
+              .when(whole["date"], _date(found, key, undo)).when(whole["ip"], _ip(found, key, undo))
+              .when(whole["phone"], _phone(found, key, undo)))
+    return F.when(whole["card"], _card(found, key, undo)).otherwise(let(single, lambda new: F.when(
+        new.isNotNull(), F.struct(new.alias("text"), F.lit(1).alias("n")))))
 
 
 def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text",
@@ -173,13 +237,14 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     found = rows.withColumn("found", F.regexp_extract_all(searched, F.lit(ANY), F.lit(0)))
     new = found.withColumn("new", F.transform("found", lambda f: pseudonym(f, key, undo)))
     between = F.split(searched, ANY, -1)
-    pieces = F.zip_with(between, F.zip_with("new", "found", lambda n, f: F.coalesce(n, f)),
+    pieces = F.zip_with(between, F.zip_with("new", "found", lambda n, f: F.coalesce(n["text"], f)),
                         lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    replaced = F.coalesce(F.size(F.filter("new", lambda n: n.isNotNull())), F.lit(0))
+    replaced = F.coalesce(F.aggregate("new", F.lit(0), lambda total, n: total + F.coalesce(
+        n["n"], F.lit(0))), F.lit(0))
     return new.select(
         F.col("id").alias(id_col),
         F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(text).alias("text"),
-        F.greatest(replaced, F.lit(0)).cast("long").alias("n_replaced"))
+        replaced.cast("long").alias("n_replaced"))
 
 
 def pseudonymous_documents(spark: SparkSession, store: str, key: str = "change me") -> DataFrame:

@@ -100,6 +100,22 @@ def test_pseudonyms(spark):
     assert sorted(r.v for r in permuted) == list(range(221))
 
 
+def test_pseudonyms_beside_other_numbers(spark):
+    """Made-up cards and phones, each with a short number or another value next to it."""
+    card, spaced, phone = "4111111111111111", "4111 1111 1111 1111", "+1 (743) 555-3824"
+    texts = [card, spaced, phone, f"{spaced} 123", f"{card} 12/27", f"room 12 {card}", f"{phone} 12",
+             f"{card} 2024-02-29", f"{spaced} {spaced} 5", f"1227 {spaced} 99", "1 2 3 " * 3000]
+    hidden = pseudonymise(table(spark, texts), "key")
+    new = {r.doc_id: r for r in hidden.collect()}
+    assert [new[i].n_replaced for i in range(11)] == [1, 1, 1, 1, 1, 1, 1, 2, 2, 1, 0]
+    a, b, c = (new[i].text for i in range(3))
+    assert [new[i].text for i in (3, 4, 5, 6, 8)] == [
+        f"{b} 123", f"{a} 12/27", f"room 12 {a}", f"{c} 12", f"{b} {b} 5"]
+    assert all("4111" not in new[i].text for i in (7, 9)) and "2024-02-29" not in new[7].text
+    back = {r.doc_id: r.text for r in pseudonymise(hidden, "key", undo=True).collect()}
+    assert [back[i] for i in range(len(texts))] == texts
+
+
 def test_quality(spark):
     rng = random.Random(6)
     good = [" ".join(rng.choice(["the", "cat", "sat", "on", "a", "mat"]) for _ in range(60))
