@@ -175,8 +175,10 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT, id_col: str
 
 
 def drop_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id",
-               text_col: str = "text") -> DataFrame:
-    """``docs`` with the lines that ``repeated_lines`` found taken out of their texts."""
+               text_col: str = "text", count_col: str | None = None) -> DataFrame:
+    """``docs`` with the lines that ``repeated_lines`` found taken out of their texts.
+
+    With ``count_col``, a column of that name has the number of lines taken out."""
     digest = F.arrow_udf(lambda texts: pa.array(
         [xxhash.xxh3_64_intdigest((t or "").encode()) >> 1 for t in texts.to_pylist()],
         pa.int64()), "long")
@@ -188,9 +190,13 @@ def drop_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id",
     lines = F.filter(F.split(F.col("doc")[text_col], "\n", -1),
                      lambda _, i: ~F.array_contains("gone", i))
     left = F.when(F.col("gone").isNull(), F.col("doc")[text_col]).otherwise(F.array_join(lines, "\n"))
-    return rows.select(F.col("doc").withField(text_col, left).alias("doc")).select("doc.*")
+    removed = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone"))
+    cleaned = rows.select(F.col("doc").withField(text_col, left).alias("doc"), removed.alias("removed"))
+    return cleaned.select("doc.*", *([F.col("removed").alias(count_col)] if count_col else []))
 
 
-def document_repeated_lines(spark: SparkSession, store: str) -> DataFrame:
-    """Every line that repeats an earlier one, in full or nearly, with where it was first."""
-    return repeated_lines(spark.read.parquet(f"{store}/documents.parquet"))
+def documents_without_repeats(spark: SparkSession, store: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones, in full or nearly, and
+    ``n_removed``, the number of these."""
+    docs = spark.read.parquet(f"{store}/documents.parquet")
+    return drop_lines(docs, repeated_lines(docs), count_col="n_removed")

@@ -10,7 +10,7 @@ import pytest
 from corpus_rows import odd_texts, random_text, table
 
 from shopfloor.llm.exact_dedup import copy_groups, drop_exact_copies
-from shopfloor.llm.line_dedup import drop_lines, repeated_lines
+from shopfloor.llm.line_dedup import documents_without_repeats, drop_lines, repeated_lines
 from shopfloor.llm.ngram_join import drop_near_copies, near_copies
 
 
@@ -97,3 +97,10 @@ def test_empty_tables(spark):
     for result in (copy_groups(none), drop_exact_copies(none), near_copies(none),
                    drop_near_copies(none), repeated_lines(none)):
         assert result.count() == 0
+
+
+def test_documents_lose_their_repeated_lines(spark, tmp_path):
+    texts = ["a b c d e\nfirst", "a b c d e\nsecond\na b c d e", None]
+    table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.text, r.n_removed) for r in documents_without_repeats(spark, tmp_path).collect()}
+    assert got == {0: (texts[0], 0), 1: ("second", 2), 2: (None, 0)}
