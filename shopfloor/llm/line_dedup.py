@@ -72,6 +72,12 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-n * percent // 100) + 1
 
 
+def matches_other_sets(n: int, percent: int) -> bool:
+    """Whether a set of ``n`` words can be this similar to one that isn't equal; the most
+    similar has one word more."""
+    return n * 100 >= (n + 1) * percent
+
+
 def _lines(counts, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per line with words: where it is, its set and the words that it is joined by."""
     for batch in text_slices(batches, "text", 4_000_000):
@@ -89,8 +95,8 @@ def _lines(counts, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 size.append(len(words))
                 sets.append(xxhash.xxh3_128_digest(words.tobytes()))
                 order = np.lexsort((words, counts.value[(words % CELLS).astype("int64")]))
-                # Sets of up to three words can only match equal ones.
-                first = order[:prefix_length(len(words), percent)] if len(words) > 3 else order[:0]
+                compared = matches_other_sets(len(words), percent)
+                first = order[:prefix_length(len(words), percent) if compared else 0]
                 prefix.append(words[first].view("int64"))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(digest, pa.int64()),
@@ -98,10 +104,11 @@ def _lines(counts, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
              pa.array(prefix, pa.list_(pa.int64()))], ["id", "text_key", "line", "n", "set", "prefix"])
 
 
-def _words_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _words_of_lines(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text", 4_000_000):
         words = [w for text in batch.column("text").to_pylist()
-                 for part in (text or "").encode().split(b"\n") if len(w := line_words(part)) > 3]
+                 for part in (text or "").encode().split(b"\n")
+                 if len(w := line_words(part)) and matches_other_sets(len(w), percent)]
         yield pa.RecordBatch.from_arrays(
             [pa.array([xxhash.xxh3_128_digest(w.tobytes()) for w in words], pa.binary()),
              pa.array([w.view("int64") for w in words], pa.list_(pa.int64()))], ["set", "words"])
@@ -161,7 +168,7 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILAR_PERCENT, id_col: str
     cell = bit_filter.cell(F.col("id"), bits)
     chosen = bit_filter.look_up(texts, bit_filter.build(wanted.select(cell.alias("cell"))), cell,
                                 "wanted").where("wanted").select("text")
-    sets = (chosen.mapInArrow(_words_of_lines, "set binary, words array<long>")
+    sets = (chosen.mapInArrow(lambda b: _words_of_lines(percent, b), "set binary, words array<long>")
             .join(wanted.select("set"), "set", "left_semi").dropDuplicates(["set"]).checkpoint())
     similar = _earlier_matches(members, sets, percent)
 

@@ -104,3 +104,10 @@ def test_documents_lose_their_repeated_lines(spark, tmp_path):
     table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: (r.text, r.n_removed) for r in documents_without_repeats(spark, tmp_path).collect()}
     assert got == {0: (texts[0], 0), 1: ("second", 2), 2: (None, 0)}
+
+
+def test_short_lines_match_longer_ones(spark):
+    docs = table(spark, ["red green blue", "red green blue grey", "one", "one two"])
+    assert {r.doc_id for r in repeated_lines(docs, 75).collect()} == {1}
+    assert {r.doc_id for r in repeated_lines(docs, 50).collect()} == {1, 3}
+    assert repeated_lines(docs).count() == 0
