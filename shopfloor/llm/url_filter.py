@@ -66,13 +66,13 @@ class UrlClassifier:
     """Scores urls from labelled ones.
 
     ``labelled`` has ``url`` and ``blocked`` (boolean); rows with a null label are
-    left out, and at most ``TRAINING_ROWS`` are used, chosen by hash.  Where all
+    left out, repeated ones count once, and at most ``TRAINING_ROWS`` are used, chosen by hash.  Where all
     labels agree, so does every verdict; without labels every url is allowed.
     """
 
     def __init__(self, labelled: DataFrame):
-        chosen = (labelled.where("blocked is not null")
-                  .orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS))
+        chosen = (labelled.where("blocked is not null").select("url", "blocked").distinct()
+                  .orderBy(F.xxhash64("url"), "url", "blocked").limit(TRAINING_ROWS))
         host, path = host_and_path(F.col("url"))
         rows = self._features(chosen.select(
             host.alias("host"), path.alias("path"), F.col("blocked").cast("double").alias("label")))

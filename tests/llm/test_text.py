@@ -82,6 +82,12 @@ def test_urls(spark):
     assert UrlClassifier(labelled.where("false")).constant == 0.0
 
 
+def test_repeated_urls_leave_room_for_others(spark):
+    labelled = spark.range(60_000).selectExpr(
+        "concat('https://site', id % 2, '.example.org/') AS url", "id % 2 = 1 AS blocked")
+    assert UrlClassifier(labelled).constant is None
+
+
 def test_pseudonyms(spark):
     """Made-up numbers in the formats of cards, phones, addresses and dates."""
     texts = ["card 4111111111111111, 4111 1111 1111 1111, not 4111111111111112",
