@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.ranking import running_sum
@@ -114,6 +114,12 @@ def customer_spend(customers: DataFrame, orders: DataFrame) -> DataFrame:
                     .alias("negative_orders")))
 
 
+def loyalty_tier(spend: Column) -> Column:
+    """The tier for a spend; up to 1000 it is the stored ``loyalty_tier``."""
+    return (F.when(spend > TIER_PLATINUM_OVER, "platinum").when(spend > TIER_GOLD_OVER, "gold")
+            .when(spend > TIER_SILVER_OVER, "silver").otherwise(F.col("loyalty_tier")))
+
+
 def segment_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Lifetime-value bucket and loyalty tier from spend.
 
@@ -125,11 +131,32 @@ def segment_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     s = F.col("spend")
     bucket = (F.when(s < BUCKET_LOW_BELOW, "low").when(s < BUCKET_MEDIUM_BELOW, "medium")
               .otherwise("high"))
-    tier = (F.when(s > TIER_PLATINUM_OVER, "platinum").when(s > TIER_GOLD_OVER, "gold")
-            .when(s > TIER_SILVER_OVER, "silver").otherwise(F.col("loyalty_tier")))
     return (customers.select("customer_id", "loyalty_tier").join(spend, "customer_id")
             .select("customer_id", "spend", bucket.alias("lifetime_value_bucket"),
-                    tier.alias("loyalty_tier")))
+                    loyalty_tier(s).alias("loyalty_tier")))
+
+
+def loyalty_tier_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """The periods in which each customer held each tier, as their running spend grew.
+
+    Orders at the same instant take effect together.  A change of tier shows in the spend
+    before and after an instant alone, so only changes, a few for each customer, are put in
+    line; the orders of a customer with very many are summed in day-sized stretches.
+    """
+    instants = orders.groupBy("customer_id", "order_date").agg(F.sum("total_amount").alias("amount"))
+    spend = running_sum(instants, ["customer_id"], ["order_date"], F.to_date("order_date"),
+                        {"spend": F.col("amount")})
+    stored = customers.select("customer_id", "loyalty_tier")
+    changes = spend.join(stored, "customer_id").where(
+        loyalty_tier(F.col("spend")) != loyalty_tier(F.col("spend") - F.col("amount")))
+    starts = changes.select("customer_id", loyalty_tier(F.col("spend")).alias("loyalty_tier"),
+                            F.col("order_date").alias("valid_from"), total("spend").alias("spend_at_start"))
+    first = stored.select("*", F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+                          total(F.lit(0)).alias("spend_at_start"))
+    line = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("valid_from"))
+    return first.unionByName(starts).select(
+        "customer_id", F.row_number().over(line).alias("period"), "loyalty_tier", "valid_from",
+        F.lead("valid_from").over(line).alias("valid_to"), "spend_at_start")
 
 
 def product_units_sold(products: DataFrame, items: DataFrame) -> DataFrame:

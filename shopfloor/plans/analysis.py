@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import analytics, approx, derive, graph, models
+from shopfloor.operators import analytics, approx, derive, graph, models, stock
 from shopfloor.sources.store import read_tables
 
 
@@ -244,3 +244,33 @@ def price_drift(spark: SparkSession, path: str) -> DataFrame:
     """Lines sold off the catalogue price, per product and month."""
     i, p, o = read_tables(spark, path, "shop_order_items", "shop_products", "shop_orders")
     return analytics.price_drift(i, p, o)
+
+
+def loyalty_tier_history(spark: SparkSession, path: str) -> DataFrame:
+    """The periods during which each customer held each loyalty tier."""
+    c, o = read_tables(spark, path, "shop_customers", "shop_orders")
+    return derive.loyalty_tier_history(c, o)
+
+
+def orders_beyond_stock(spark: SparkSession, path: str) -> DataFrame:
+    """Ordered products that the stock on hand at the moment of the order couldn't cover."""
+    o, i, e = read_tables(spark, path, "shop_orders", "shop_order_items", "stock_events")
+    return stock.orders_beyond_stock(o, i, e)
+
+
+def sales_after_restock(spark: SparkSession, path: str) -> DataFrame:
+    """Units ordered in the 14 days before and after each restock."""
+    o, i, e = read_tables(spark, path, "shop_orders", "shop_order_items", "stock_events")
+    return stock.sales_after_restock(o, i, e)
+
+
+def inventory_aging(spark: SparkSession, path: str) -> DataFrame:
+    """Age and value of the units on hand by receipt, first in, first out."""
+    e, p = read_tables(spark, path, "stock_events", "shop_products")
+    return stock.inventory_aging(e, p, analytics.AS_OF)
+
+
+def stock_value_by_category(spark: SparkSession, path: str) -> DataFrame:
+    """Units on hand per category, valued at catalogue price."""
+    p, e = read_tables(spark, path, "shop_products", "stock_events")
+    return stock.stock_value_by_category(p, e)

@@ -35,16 +35,26 @@ def ltv_leaderboard_by_order(spark: SparkSession, path: str) -> DataFrame:
     return reports.ltv_leaderboard(c, o, i, e, limit=50, grain="order")
 
 
+def placed_between(orders: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Orders from ``start`` on and before ``end``."""
+    return orders.where((F.col("order_date") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
+                        & (F.col("order_date") < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")))
+
+
+def customer_kpis_for_period(spark: SparkSession, path: str, start: dt.datetime = PERIOD_START,
+                             end: dt.datetime = PERIOD_END) -> DataFrame:
+    """The customer KPI table as if only orders placed in ``[start, end)`` existed."""
+    c, o, i = read_tables(spark, path, "shop_customers", "shop_orders", "shop_order_items")
+    return kpis.customer_kpis(c, placed_between(o, start, end), i)
+
+
 def leaderboard_for_period(spark: SparkSession, path: str,
                            start: dt.datetime = PERIOD_START,
                            end: dt.datetime = PERIOD_END) -> DataFrame:
     """The line-grain leaderboard over orders placed in ``[start, end)`` only."""
     c, o, i, e = read_tables(spark, path, "shop_customers", "shop_orders", "shop_order_items",
                              "stock_events")
-    d = F.col("order_date")
-    in_range = o.filter((d >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
-                        & (d < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")))
-    return reports.ltv_leaderboard(c, in_range, i, e, limit=50, grain="line")
+    return reports.ltv_leaderboard(c, placed_between(o, start, end), i, e, limit=50, grain="line")
 
 
 def customer_activity(spark: SparkSession, path: str) -> DataFrame:

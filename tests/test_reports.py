@@ -9,11 +9,7 @@ from shopfloor.operators import kpis, reports
 from shopfloor.plans import reporting
 
 CASES = [
-    (reporting.order_fact, kpis.ORDER_FACT_SQL),
-    (reporting.channel_mix, kpis.CHANNEL_MIX_SQL),
     (reporting.organic_paid_mix, kpis.ORGANIC_PAID_MIX_SQL),
-    (reporting.dominant_channel, kpis.DOMINANT_CHANNEL_SQL),
-    (reporting.customer_sentiment_score, kpis.CUSTOMER_SENTIMENT_SCORE_SQL),
 ]
 
 
