@@ -40,8 +40,10 @@ ADDED = 0.1
 #: How much a pair's share counts after a common word, and how many occurrences after
 #: another one the following word's own share is worth.
 PAIR_WEIGHT, PRIOR = 0.4, 20.0
+#: Text whose words a task handles at once.
+SLICE_BYTES = 4_000_000
 #: Distinct n-grams that a task collects before it passes them on.
-HELD = 4_000_000
+HELD = 2_000_000
 
 #: A document's end, which is also what stands before its first word.
 END = np.uint64(xxhash.xxh3_64_intdigest(b" "))
@@ -117,7 +119,7 @@ def _collected(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.nda
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found = (tokens(batch.column("text"))[0] for batch in text_slices(batches, "text"))
+    found = (tokens(batch.column("text"))[0] for batch in text_slices(batches, "text", SLICE_BYTES))
     for words, counts in _collected(found):
         yield pa.RecordBatch.from_arrays([pa.array(words.view("int64")), pa.array(counts)], ["word", "n"])
 
@@ -125,7 +127,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_pairs(common, shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The n-grams of the filter, by share: all pairs, and words that aren't common."""
     def found() -> Iterator[np.ndarray]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             words = tokens(batch.column("text"))[0]
             known = common.value.count(words) > 0
             yield np.concatenate([pair_keys(_before(words), words, known), words[~known]])
@@ -187,7 +189,7 @@ def _score(common, part, n_all: int, distinct: int, batches: Iterator[pa.RecordB
     """What a part of the filter adds to each text's score.  The first part also gives what the
     common words add to the base score, and the words that are left to look up."""
     held, whole = part.value, n_all + ADDED * (distinct + 1)
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         words, sizes = tokens(batch.column("text"))
         texts = np.repeat(np.arange(len(sizes)), sizes)
         exact = common.value.count(words)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import analytics, approx, derive, graph, models, stock
+from shopfloor.operators import (analytics, approx, buyers, derive, graph, models, recommend,
+                                 stock)
+from shopfloor.session import work_dir
 from shopfloor.sources.store import read_tables
 
 
@@ -274,3 +276,17 @@ def stock_value_by_category(spark: SparkSession, path: str) -> DataFrame:
     """Units on hand per category, valued at catalogue price."""
     p, e = read_tables(spark, path, "shop_products", "stock_events")
     return stock.stock_value_by_category(p, e)
+
+
+def recommend_products(spark: SparkSession, path: str) -> DataFrame:
+    """Ten active products for each buying customer that they haven't bought yet."""
+    o, i, p = read_tables(spark, path, "shop_orders", "shop_order_items", "shop_products")
+    return recommend.recommend_products(recommend.purchases(o, i), p)
+
+
+def rolling_active_buyers(spark: SparkSession, path: str, summaries: str | None = None) -> DataFrame:
+    """Different customers in the week, month and year up to each day, from stored summaries."""
+    (o,) = read_tables(spark, path, "shop_orders")
+    folder = summaries or work_dir(spark, "daily-buyers")
+    buyers.add_days(o, folder)
+    return buyers.distinct_buyers(spark.read.parquet(folder))

@@ -23,9 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators import conform, integrity, kpis, reports
-from shopfloor.schema import CUSTOMER_KPIS, CUSTOMERS, INBOUND_OF, INBOUND_TABLES, STORE_TABLES
+from shopfloor.schema import (CUSTOMER_KPIS, CUSTOMERS, INBOUND_OF, INBOUND_TABLES, ORDERS, STORE_TABLES,
+                              TableSpec)
 from shopfloor.session import work_dir
 from shopfloor.sources.csv import csv_export, csv_scan
+from shopfloor.sources.order_lines import TABLES, store_by_order, stored_order_lines
 from shopfloor.sources.store import Snapshot, Store, read_table, reader, table_exists
 
 log = logging.getLogger(__name__)
@@ -202,6 +204,72 @@ def replace_store_from_batch(spark: SparkSession, path: str,
     return load_batch(spark, path, store, mode="replace").summary
 
 
+# -- loading what is valid ----------------------------------------------------
+
+def judge_rows(raw: DataFrame, spec: TableSpec, stored: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of ``raw``, typed and with their raw text, and ``reasons`` to reject each.
+
+    Besides faults of its own, a row is rejected if its key is stored or on another row, and
+    if a reference isn't among the keys in ``parents``, which has one table ``known`` for each
+    parent.  Rows that differ only in ``source_file`` are one.
+    """
+    rows = conform.conform(raw.drop("source_file").distinct(), spec, keep_raw=True)
+    rows = rows.withColumn("reasons", rejection_reasons(spec))
+
+    def note(rows: DataFrame, keys: DataFrame, column: str, reason: str, if_found: bool) -> DataFrame:
+        found = rows.join(keys.toDF(column).withColumn("found", F.lit(True)), column, "left")
+        wrong = F.col("found").isNotNull() if if_found else F.col("found").isNull() & F.col(column).isNotNull()
+        return found.withColumn("reasons", F.when(wrong, F.array_append("reasons", F.lit(reason)))
+                                .otherwise(F.col("reasons"))).drop("found")
+
+    repeated = rows.groupBy(spec.key).count().where("count > 1").select(spec.key)
+    rows = note(rows, repeated, spec.key, f"repeated_key:{spec.key}", True)
+    rows = note(rows, stored.select(spec.key), spec.key, f"stored_key:{spec.key}", True)
+    for reference in spec.references:
+        rows = note(rows, parents[reference.parent], reference.column,
+                    f"foreign_key:{reference.column}", False)
+    return rows
+
+
+def load_valid_rows(spark: SparkSession, raw: dict[str, DataFrame], store: Store) -> DataFrame:
+    """Append the valid rows of all tables together and set the others aside.
+
+    Tables are judged parents first, so a rejected customer takes along their new orders and
+    those orders' lines.  Rejected rows go to ``_quarantine`` beside the run's data, as raw
+    text with their reasons.  The new rows and the rebuilt KPI table appear in one commit at
+    the end.  A second run finds every loaded key stored and loads nothing.
+    """
+    snap, run = store.snapshot(), store.new_run_dir()
+    known, judged, paths = {}, {}, {}
+    for spec in STORE_TABLES:
+        stored = store.table(spec.name, snap)
+        rows = judge_rows(raw[spec.name], spec, stored, known).checkpoint()
+        valid, rejected = rows.where("size(reasons) = 0"), rows.where("size(reasons) > 0")
+        valid.select(*spec.columns).write.parquet(f"{run}/{spec.name}.parquet")
+        rejected.select(*[F.col(f"_raw_{c}").alias(c) for c in spec.columns], "reasons").write.parquet(
+            f"{run}/_quarantine/{spec.name}.parquet")
+        known[spec.name] = stored.select(spec.key).unionByName(valid.select(spec.key))
+        judged[spec.name] = rows
+        paths[spec.name] = [*snap.paths[spec.name], f"{run}/{spec.name}.parquet"]
+    after = {n: reader(spark, n).parquet(*paths[n]) for n in STORED_NAMES}
+    kpi_path = f"{run}/{CUSTOMER_KPIS.name}.parquet"
+    kpis.customer_kpis(after["shop_customers"], after["shop_orders"], after["shop_order_items"]).write.parquet(kpi_path)
+    counts = _count_all(after)
+    store.commit({**paths, CUSTOMER_KPIS.name: [kpi_path]}, counts, snap.version)
+    loaded = F.count_if(F.size("reasons") == 0)
+    return integrity.union_all([
+        rows.agg(F.count("*").alias("batch_rows"), loaded.alias("loaded_rows"),
+                 (F.count("*") - loaded).alias("rejected_rows"))
+        .select(F.lit(name).alias("table_name"), "*", F.lit(counts[name]).cast("long").alias("rows_after"))
+        for name, rows in judged.items()])
+
+
+def load_valid_inbound_rows(spark: SparkSession, path: str, store_dir: str | None = None) -> DataFrame:
+    """Append the inbound rows that pass validation; quarantine the rest and what depends on them."""
+    store = Store(spark, store_dir or work_dir(spark, "store"), seed=path)
+    return load_valid_rows(spark, raw_parquet_batch(spark, path), store)
+
+
 # -- KPI materialisation -----------------------------------------------------
 
 def materialise_kpis(store: Store) -> DataFrame:
@@ -304,12 +372,15 @@ def valid_customer_rows() -> Column:
     return ok
 
 
-def rejection_reasons() -> Column:
-    """Why a typed customer row is rejected, as ``rule:column`` strings."""
+def rejection_reasons(spec: TableSpec = CUSTOMERS) -> Column:
+    """What is wrong with a typed row by itself, as ``rule:column`` strings; empty if nothing is."""
     reasons = [F.transform("bad_columns", lambda c: F.concat(F.lit("cast:"), c))]
-    checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in CUSTOMERS.required]
+    checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.required]
     checks += [F.when(F.col(c).isNotNull() & ~F.col(c).isin(*dom), F.lit(f"domain:{c}"))
-               for c, dom in CUSTOMERS.domains.items()]
+               for c, dom in spec.domains.items()]
+    if spec is ORDERS:
+        checks.append(F.when(F.abs(integrity.order_gap()) > integrity.ORDER_TOTAL_TOLERANCE,
+                             F.lit("order_total:total_amount")))
     reasons.append(F.filter(F.array(*checks), lambda x: x.isNotNull()))
     return F.concat(*reasons)
 
@@ -404,6 +475,15 @@ def export_store_csv(spark: SparkSession, path: str, out_dir: str | None = None)
     return export_store(Store(spark, path), out_dir or work_dir(spark, "export"))
 
 
+def order_line_store(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Store orders and lines in matching buckets and return each line with its order."""
+    folder = out_dir or work_dir(spark, "order-lines")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store_by_order(read_table(spark, path, "shop_orders"), TABLES["orders"], folder, buckets)
+    store_by_order(read_table(spark, path, "shop_order_items"), TABLES["lines"], folder, buckets)
+    return stored_order_lines(spark)
+
+
 REPORT_NAMES = ("ltv_leaderboard", "order_status_summary", "category_contribution",
                 "inventory_health_summary")
 
