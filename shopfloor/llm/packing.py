@@ -17,6 +17,7 @@ packed again together, so the total waste doesn't grow with the blocks.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from bisect import bisect_left, insort
@@ -247,6 +248,9 @@ class WordEncoder:
         self.plain = self._ids(" Ab") == self._ids("ab") != self._ids("a b")
         split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.letters = {n: "".join(m for m, _ in split(chr(n))) for n in range(0x61, 0x250)}
+        # Words that other letter case would turn into something else.
+        self.as_given = re.compile("|".join(["\u0130", "\u03a3", *(
+            f"(?i:{re.escape(t.content)})" for t in tokenizer.get_added_tokens_decoder().values())]))
 
     def _ids(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -257,7 +261,7 @@ class WordEncoder:
             return self._ids(text)
         word = text.strip(SPACES).lower()
         if word != text:
-            return self._ids(text) if "\u0130" in text or "\u03a3" in text else self.memo[word]
+            return self._ids(text) if self.as_given.search(text) else self.memo[word]
         if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():  # a piece of its own
             return self.memo[word[:-1]] + self.memo[word[-1]]
         if word.isalpha() and max(word) < "\u0250":

@@ -40,6 +40,8 @@ ROUNDS = 8
 FIRST_DAY, DAY_SIDES = "1900-01-01", (17, 4297)
 #: Digits at the end of a phone number that are permuted; the country code stays.
 PHONE_DIGITS = 10
+#: Country codes of one and two digits; all others have three.
+COUNTRY_CODE = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: Digits of a card number, the likeliest first.
 CARD_DIGITS = (16, 15, 14, 13, 19, 18, 17)
 #: How often cards are permuted again until they are read back at the same places.
@@ -176,8 +178,8 @@ def _card(found: Column, key: str, undo: bool) -> Column:
 
 def _phone(found: Column, key: str, undo: bool) -> Column:
     def permuted(digits: Column) -> Column:
-        country = F.length(F.regexp_extract(found, r"^\+(\d{1,3})(?=[^\d])", 1))
-        kept = F.greatest(F.length(digits) - PHONE_DIGITS, country, F.lit(1))
+        country = F.length(F.regexp_extract(digits, COUNTRY_CODE, 0))
+        kept = F.greatest(F.length(digits) - PHONE_DIGITS, country)
         new = F.concat(F.substring(digits, F.lit(1), kept), permute_digits(
             F.substring(digits, kept + 1, F.lit(PHONE_DIGITS)), key, undo))
         return F.when(F.length(digits).between(8, 15), let(new, lambda n: refill(found, n)))

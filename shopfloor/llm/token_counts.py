@@ -112,14 +112,16 @@ class PrefixCounter:
 
     def counts(self, text: str) -> list[int]:
         """Tokens of ``text[:1]``, ``text[:2]``, ... for a chunk of text."""
-        found = min(((at, s) for s in self.special if (at := text.find(s)) >= 0), default=None)
-        if found is None:
-            return self._plain(text)
-        at, special = found
-        # Until it is complete, a special string is ordinary text.
-        head = self._plain(text[:at + len(special)])[:-1]
-        base = (head[at - 1] if at else 0) + 1
-        return head + [base] + [base + n for n in self.counts(text[at + len(special):])]
+        counts, base, start = [], 0, 0
+        while found := min(((at, s) for s in self.special if (at := text.find(s, start)) >= 0), default=None):
+            at, special = found
+            # Until it is complete, a special string is ordinary text.
+            head = self._plain(text[start:at + len(special)])[:-1]
+            counts += [base + n for n in head]
+            base += (head[at - start - 1] if at > start else 0) + 1
+            counts.append(base)
+            start = at + len(special)
+        return counts + [base + n for n in self._plain(text[start:])]
 
     def _steps(self, text: str) -> bytes:
         if len(text) > 2 and text[-1] in ".," and text[-2].isalpha():  # always a piece of its own

@@ -122,6 +122,20 @@ def test_pseudonyms_beside_other_numbers(spark):
     assert [back[i] for i in range(len(texts))] == texts
 
 
+def test_a_phone_number_keeps_its_pseudonym_in_every_spelling(spark):
+    """Made-up numbers with country codes of one, two and three digits."""
+    texts = ["+33612345678", "+33 6 12 34 56 78", "+33 612 345 678", "+351912345678", "+351 912 345 678",
+             "+17435553824", "+1 (743) 555-3824"]
+    hidden = pseudonymise(table(spark, texts), "key")
+    new = {r.doc_id: r.text for r in hidden.collect()}
+    digits = ["".join(filter(str.isdigit, new[i])) for i in range(len(texts))]
+    assert digits[0] == digits[1] == digits[2] != "33612345678" and digits[0].startswith("33")
+    assert digits[3] == digits[4] != "351912345678" and digits[3].startswith("351")
+    assert digits[5] == digits[6] != "17435553824" and digits[5].startswith("1")
+    back = {r.doc_id: r.text for r in pseudonymise(hidden, "key", undo=True).collect()}
+    assert [back[i] for i in range(len(texts))] == texts
+
+
 def test_quality(spark):
     rng = random.Random(6)
     good = [" ".join(rng.choice(["the", "cat", "sat", "on", "a", "mat"]) for _ in range(60))

@@ -32,6 +32,20 @@ def test_every_prefix_has_its_own_count():
         assert counter.running(text).tolist() == want, text
 
 
+def test_many_special_strings_in_a_row():
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    counted = PrefixCounter(library).running("<|endoftext|>" * 3000 + "a" + "<|endoftext|>")
+    assert counted[-1] == 3002 and counted[12] == 1 and counted[25] == 2
+
+
+def test_special_strings_in_other_letter_case():
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoder = packing.WordEncoder(library)
+    for text in ("<|ENDOFTEXT|>", "a <|Startoftext|>", "<|endoftext|>B", " X<|EndOfText|>.", "B<|endoftext|>"):
+        want = np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert encoder.encode(text) == want, text
+
+
 def test_counts_and_look_ups(spark):
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     texts = odd_texts() + made_up(50)
