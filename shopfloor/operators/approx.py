@@ -1,6 +1,6 @@
 """Approximate aggregates and random sampling.
 
-Sketch-based aggregates (HyperLogLog++ for distinct counts, the Greenwald-Khanna
+Sketch-based aggregates (HyperLogLog for distinct counts, the Greenwald-Khanna
 style quantile summary behind ``percentile_approx``) merge partial sketches per
 task, so their memory per group is fixed no matter how many rows a product or
 the whole table holds.
@@ -16,16 +16,16 @@ from shopfloor.functions.ranking import with_position
 SUBTOTAL_QUANTILES = [0.01, 0.25, 0.50, 0.75, 0.90, 0.99]
 
 
-def approx_distinct_buyers(orders: DataFrame, items: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per product (HyperLogLog++, relative standard error ``rsd``).
+def approx_distinct_buyers(orders: DataFrame, items: DataFrame, registers_log2: int = 14) -> DataFrame:
+    """Estimated distinct buyers per product, from a sketch of 2^``registers_log2`` registers.
 
-    At ``rsd=0.01`` the sketch has 2^14 registers; small cardinalities fall in
-    its linear-counting range and come out exact or within one.
+    Up to some hundred buyers the sketch keeps each one's hash, so small counts are exact;
+    beyond that the standard error is below one percent.
     """
     pairs = (items.select("order_id", "product_id")
              .join(orders.select("order_id", "customer_id"), "order_id"))
-    return pairs.groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("est_buyers"))
+    return pairs.groupBy("product_id").agg(F.hll_sketch_estimate(
+        F.hll_sketch_agg("customer_id", F.lit(registers_log2))).alias("est_buyers"))
 
 
 def approx_heavy_products(items: DataFrame, share: float = 0.01) -> DataFrame:

@@ -291,15 +291,15 @@ def build_customer_kpis(spark: SparkSession, path: str, store_dir: str | None =
 
 
 def refresh_kpis(previous: DataFrame, customers: DataFrame, orders: DataFrame,
-                 items: DataFrame, new_orders: DataFrame) -> DataFrame:
-    """Recompute KPIs only for customers named by ``new_orders``; keep the other rows.
+                 items: DataFrame, changed_orders: DataFrame) -> DataFrame:
+    """Recompute KPIs only for customers named by ``changed_orders``; keep the other rows.
 
     ``customers``, ``orders`` and ``items`` are the store after the append.  The
     touched customers' orders and lines are selected with semi joins, so the
     work grows with the batch rather than the store.  Customers that are new
     and untouched get the empty KPI row.
     """
-    touched = new_orders.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+    touched = changed_orders.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     their_customers = customers.join(touched, "customer_id", "left_semi")
     their_orders = orders.join(touched, "customer_id", "left_semi")
     their_items = items.join(their_orders.select("order_id"), "order_id", "left_semi")
@@ -311,52 +311,41 @@ def refresh_kpis(previous: DataFrame, customers: DataFrame, orders: DataFrame,
     return kept.unionByName(fresh).unionByName(empty)
 
 
-def incremental_customer_kpis(spark: SparkSession, path: str,
-                              store_dir: str | None = None) -> DataFrame:
-    """Append the inbound batch, then refresh KPIs only for customers with new orders.
+def append_refreshing_kpis(spark: SparkSession, batch_dir: str, store: Store) -> DataFrame:
+    """Append a valid batch and bring the KPI table up to date, in one commit; returns the table.
 
-    If the batch is rejected the store is unchanged and its KPI table (built
-    once if absent) is returned as it is.
+    Recomputed are the customers of new orders and of orders, new or stored, that gain a
+    line.  A rejected batch leaves the store and the table as they are.
     """
-    store = Store(spark, store_dir or work_dir(spark, "store"), seed=path)
     snap = store.snapshot()
     if not store.has(CUSTOMER_KPIS.name, snap):
         materialise_kpis(store)
         snap = store.snapshot()
     previous = store.table(CUSTOMER_KPIS.name, snap)
-    # Keep the previous KPIs readable while the load replaces them.
-    prev_copy = f"{store.new_run_dir()}/previous_kpis.parquet"
-    previous.write.parquet(prev_copy)
-    previous = spark.read.parquet(prev_copy)
-    result = load_batch_keeping_kpis(spark, path, store)
-    if not result:
-        return previous
-    after, new_orders = result
-    t = {n: store.table(n, after) for n in ("shop_customers", "shop_orders", "shop_order_items")}
-    refreshed = refresh_kpis(previous, t["shop_customers"], t["shop_orders"],
-                             t["shop_order_items"], new_orders)
-    run = store.new_run_dir()
-    refreshed.write.parquet(f"{run}/{CUSTOMER_KPIS.name}.parquet")
-    paths = {**after.paths, CUSTOMER_KPIS.name: [f"{run}/{CUSTOMER_KPIS.name}.parquet"]}
-    store.commit(paths, {}, after.version)
-    return spark.read.parquet(f"{run}/{CUSTOMER_KPIS.name}.parquet")
-
-
-def load_batch_keeping_kpis(spark: SparkSession, batch_dir: str,
-                            store: Store) -> tuple[Snapshot, DataFrame] | None:
-    """Append the batch without a full KPI rebuild; return the new snapshot and new orders."""
-    snap = store.snapshot()
     stored = {n: store.table(n, snap) for n in STORED_NAMES if store.has(n, snap)}
     batch = _typed_batch(raw_parquet_batch(spark, batch_dir))
     if integrity.batch_violations(batch, stored).limit(1).count() > 0:
-        return None
-    run = store.new_run_dir()
-    paths = dict(snap.paths)
+        return previous
+    run, paths = store.new_run_dir(), dict(snap.paths)
     for n in STORED_NAMES:
         conform.typed_only(batch[n], n).write.parquet(f"{run}/{n}.parquet")
         paths[n] = snap.paths.get(n, []) + [f"{run}/{n}.parquet"]
-    store.commit(paths, {}, snap.version)
-    return store.snapshot(), spark.read.parquet(f"{run}/shop_orders.parquet")
+    customers, orders, items = (reader(spark, n).parquet(*paths[n])
+                                for n in ("shop_customers", "shop_orders", "shop_order_items"))
+    new_orders, new_items = (reader(spark, n).parquet(f"{run}/{n}.parquet")
+                             for n in ("shop_orders", "shop_order_items"))
+    changed = new_orders.select("customer_id").unionByName(
+        orders.join(new_items, "order_id", "left_semi").select("customer_id"))
+    kpi_path = f"{run}/{CUSTOMER_KPIS.name}.parquet"
+    refresh_kpis(previous, customers, orders, items, changed).write.parquet(kpi_path)
+    store.commit({**paths, CUSTOMER_KPIS.name: [kpi_path]}, {}, snap.version)
+    return spark.read.parquet(kpi_path)
+
+
+def incremental_customer_kpis(spark: SparkSession, path: str,
+                              store_dir: str | None = None) -> DataFrame:
+    """Append the inbound batch, then refresh KPIs only for the customers it touches."""
+    return append_refreshing_kpis(spark, path, Store(spark, store_dir or work_dir(spark, "store"), seed=path))
 
 
 # -- upsert, delete, export, report run --------------------------------------

@@ -6,6 +6,7 @@ import math
 
 from store_checks import duck
 
+from shopfloor.operators import approx
 from shopfloor.plans import analysis
 
 
@@ -23,6 +24,13 @@ def test_distinct_buyers_within_error(spark, sf01):
             assert abs(got[p] - n) <= 0.1 * n
 
 
+def test_small_counts_of_buyers_are_exact(spark):
+    orders = spark.range(40_000).selectExpr("id order_id", "concat('c', id div 3) customer_id")
+    items = orders.selectExpr("order_id", "order_id div 300 product_id")
+    got = {r.est_buyers for r in approx.approx_distinct_buyers(orders, items).where("product_id < 133").collect()}
+    assert got <= {99, 100, 101}
+
+
 def test_heavy_products(spark, sf01):
     got = {r.product_id: (r.est_lines, r.share) for r in
            analysis.approx_heavy_products(spark, sf01).collect()}

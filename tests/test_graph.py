@@ -59,3 +59,8 @@ def test_pagerank_matches_dense_power_iteration(spark, sf01):
         assert got[p][0] == pytest.approx(r[i], rel=1e-6)
         assert got[p][1] == int((w[i] > 0).sum())
     assert sum(v[0] for v in got.values()) == pytest.approx(1.0)
+
+
+def test_no_lines_have_no_ranks(spark, sf001):
+    items = spark.read.parquet(f"{sf001}/shop_order_items.parquet").where("false")
+    assert graph.co_purchase_rank(items).count() == 0

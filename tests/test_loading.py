@@ -9,9 +9,10 @@ from decimal import Decimal as D
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from store_checks import assert_same, rows_of
 
-from shopfloor.operators import conform
+from shopfloor.operators import conform, kpis
 from shopfloor.plans import loading, reporting
 from shopfloor.schema import SPECS, STORE_TABLES
 from shopfloor.sources.store import Store
@@ -137,20 +138,26 @@ def test_replace_store(spark):
 def test_incremental_kpis_equal_full_rebuild(spark):
     seed, batch, root = _scratch(), _scratch(), _scratch()
     _seed_store(spark, seed)
-    _clean_batch(spark, batch)
+    _clean_batch(spark, batch, stored_customer="c2")
     store = Store(spark, root, seed=seed)
     loading.materialise_kpis(store)
     before = {r.customer_id: r for r in store.table("customer_kpis").collect()}
-    res = loading.load_batch_keeping_kpis(spark, batch, store)
-    assert res is not None
-    snap, new_orders = res
-    t = {n: store.table(n, snap) for n in ("shop_customers", "shop_orders", "shop_order_items")}
-    from shopfloor.operators import kpis
-    inc = loading.refresh_kpis(store.table("customer_kpis", snap), t["shop_customers"],
-                               t["shop_orders"], t["shop_order_items"], new_orders)
+    version = store.snapshot().version
+    # A line that the batch adds to a stored order, whose customer it doesn't name.
+    lines = spark.read.parquet(f"{batch}/inbound_order_items.parquet")
+    added = lines.limit(1).withColumn("order_item_id", F.lit("late")).withColumns(
+        {"order_id": F.lit("o1"), "discount_amount": F.lit("0.50")})
+    wider = _scratch()
+    for name in os.listdir(batch):
+        table = spark.read.parquet(f"{batch}/{name}")
+        (table.unionByName(added) if "items" in name else table).write.parquet(f"{wider}/{name}")
+    inc = loading.append_refreshing_kpis(spark, wider, store)
+    assert store.snapshot().version == version + 1  # rows and figures appear together
+    t = {n: store.table(n) for n in ("shop_customers", "shop_orders", "shop_order_items", "customer_kpis")}
     full = kpis.customer_kpis(t["shop_customers"], t["shop_orders"], t["shop_order_items"])
-    assert rows_of(inc) == rows_of(full)
-    assert {r.customer_id: r for r in inc.collect()}["c2"] == before["c2"]
+    assert rows_of(inc) == rows_of(full) == rows_of(t["customer_kpis"])
+    after = {r.customer_id: r for r in inc.collect()}
+    assert after["c1"] != before["c1"] and set(before) < set(after)
 
 
 def test_export_round_trip(spark, odd):
