@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm import bit_filter
-from shopfloor.llm.ngram_join import LOWER, _WORDS
+from shopfloor.llm.ngram_join import LOWER
 from shopfloor.llm.tokens import text_slices
 from shopfloor.session import shared_dir
 
@@ -36,7 +36,7 @@ CELLS, BLOCK = 1 << 20, 1 << 12
 def line_words(line: bytes) -> np.ndarray:
     """The distinct words of a line as hashes."""
     words = line.translate(LOWER).split()
-    return np.unique(np.fromiter(map(_WORDS.__getitem__, words), "uint64", len(words)))
+    return np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, words), "uint64", len(words)))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +44,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         words = "\n".join(t or "" for t in batch.column("text").to_pylist()).encode()
         words = words.translate(LOWER).split()
-        cells = np.fromiter(map(_WORDS.__getitem__, words), "uint64", len(words)) % CELLS
+        cells = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "uint64", len(words)) % CELLS
         counts += np.bincount(cells.astype("int64"), minlength=CELLS)
     blocks = counts.reshape(-1, BLOCK)
     used = np.flatnonzero(blocks.any(axis=1))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.components import component_stars
 from shopfloor.llm import bit_filter
-from shopfloor.llm.tokens import Memo, text_slices
+from shopfloor.llm.tokens import text_slices
 from shopfloor.session import shared_dir
 
 NGRAM_WORDS = 5
@@ -59,16 +59,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_WORDS = Memo(xxhash.xxh3_64_intdigest)
-
-
 def ngram_set(text: str | None, size: int) -> np.ndarray:
     """The distinct word n-grams of a text as sorted 64-bit hashes; a text with fewer
     words has them all as one, and one without words has none."""
     words = (text or "").encode().translate(LOWER).split()
     if not words:
         return np.zeros(0, "uint64")
-    hashes = np.fromiter(map(_WORDS.__getitem__, words), "uint64", len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "uint64", len(words))
     size = min(size, len(words))
     rolled = np.full(len(words) - size + 1, size, "uint64")
     for i in range(size):
