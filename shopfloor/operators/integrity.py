@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions.text_rules import is_typed, parse_sql, quote
-from shopfloor.schema import INBOUND_OF, ORDERS, SPECS, STORE_TABLES
+from shopfloor.schema import INBOUND_OF, ORDERS, SPECS, STORE_TABLES, TableSpec
 
 Batch = Mapping[str, DataFrame]
 VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_key", "value"]
@@ -54,6 +54,19 @@ def order_gap() -> Column:
             - F.col("total_amount")).cast("decimal(20,2)")
 
 
+def rejection_reasons(spec: TableSpec) -> Column:
+    """What is wrong with a typed row by itself, as ``rule:column`` strings; empty if nothing is."""
+    reasons = [F.transform("bad_columns", lambda c: F.concat(F.lit("cast:"), c))]
+    checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.required]
+    checks += [F.when(F.col(c).isNotNull() & ~F.col(c).isin(*dom), F.lit(f"domain:{c}"))
+               for c, dom in spec.domains.items()]
+    if spec is ORDERS:
+        checks.append(F.when(F.abs(order_gap()) > ORDER_TOTAL_TOLERANCE,
+                             F.lit("order_total:total_amount")))
+    reasons.append(F.filter(F.array(*checks), lambda x: x.isNotNull()))
+    return F.concat(*reasons)
+
+
 def order_total_violations(orders: DataFrame,
                            tolerance: float = ORDER_TOTAL_TOLERANCE) -> DataFrame:
     """Orders whose amounts are more than ``tolerance`` apart; exactly 1.00 passes."""

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators import conform, integrity, kpis, reports
-from shopfloor.schema import (CUSTOMER_KPIS, CUSTOMERS, INBOUND_OF, INBOUND_TABLES, ORDERS, STORE_TABLES,
+from shopfloor.schema import (CUSTOMER_KPIS, CUSTOMERS, INBOUND_OF, INBOUND_TABLES, STORE_TABLES,
                               TableSpec)
 from shopfloor.session import work_dir
 from shopfloor.sources.csv import csv_export, csv_scan
@@ -214,7 +214,7 @@ def judge_rows(raw: DataFrame, spec: TableSpec, stored: DataFrame, parents: dict
     parent.  Rows that differ only in ``source_file`` are one.
     """
     rows = conform.conform(raw.drop("source_file").distinct(), spec, keep_raw=True)
-    rows = rows.withColumn("reasons", rejection_reasons(spec))
+    rows = rows.withColumn("reasons", integrity.rejection_reasons(spec))
 
     def note(rows: DataFrame, keys: DataFrame, column: str, reason: str, if_found: bool) -> DataFrame:
         found = rows.join(keys.toDF(column).withColumn("found", F.lit(True)), column, "left")
@@ -361,19 +361,6 @@ def valid_customer_rows() -> Column:
     return ok
 
 
-def rejection_reasons(spec: TableSpec = CUSTOMERS) -> Column:
-    """What is wrong with a typed row by itself, as ``rule:column`` strings; empty if nothing is."""
-    reasons = [F.transform("bad_columns", lambda c: F.concat(F.lit("cast:"), c))]
-    checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.required]
-    checks += [F.when(F.col(c).isNotNull() & ~F.col(c).isin(*dom), F.lit(f"domain:{c}"))
-               for c, dom in spec.domains.items()]
-    if spec is ORDERS:
-        checks.append(F.when(F.abs(integrity.order_gap()) > integrity.ORDER_TOTAL_TOLERANCE,
-                             F.lit("order_total:total_amount")))
-    reasons.append(F.filter(F.array(*checks), lambda x: x.isNotNull()))
-    return F.concat(*reasons)
-
-
 def upsert_customers(stored: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge valid inbound customer rows into ``stored`` by key.
 
@@ -394,7 +381,7 @@ def upsert_customers(stored: DataFrame, raw: DataFrame) -> tuple[DataFrame, Data
     merged = stored.select(*cols).join(latest.select("customer_id"), "customer_id",
                                        "left_anti").unionByName(latest)
     rejected = staged.filter(~valid_customer_rows()).select(
-        *[F.col(f"_raw_{c}").alias(c) for c in cols], rejection_reasons().alias("reasons"))
+        *[F.col(f"_raw_{c}").alias(c) for c in cols], integrity.rejection_reasons(CUSTOMERS).alias("reasons"))
     return merged, rejected
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopfloor.operators import conform
-from shopfloor.operators.integrity import ORDER_TOTAL_TOLERANCE, order_gap
+from shopfloor.operators.integrity import rejection_reasons
 from shopfloor.schema import ORDERS, SPECS, STOCK_EVENTS
 from shopfloor.streaming.sink import BatchLog
 
@@ -374,20 +374,6 @@ def dedup_inbound_events(spark: SparkSession, source: str, paths: StreamPaths,
     return log.latest(["event_id"])
 
 
-INTAKE_COLUMNS = ORDERS.columns
-
-
-def _clean_order() -> Column:
-    ok = F.size("bad_columns") == 0
-    for c in ORDERS.columns:
-        if c != "coupon_code":
-            ok = ok & F.col(c).isNotNull()
-    for c, dom in ORDERS.domains.items():
-        ok = ok & F.col(c).isin(*dom)
-    gap_ok = F.abs(order_gap()) <= F.lit(ORDER_TOTAL_TOLERANCE).cast("decimal(20,2)")
-    return F.coalesce(ok & gap_ok, F.lit(False))
-
-
 def inbound_order_intake(spark: SparkSession, source: str, paths: StreamPaths,
                          max_files_per_trigger: int | None = None, trigger: dict | None = None
                          ) -> DataFrame:
@@ -395,21 +381,21 @@ def inbound_order_intake(spark: SparkSession, source: str, paths: StreamPaths,
 
     Clean means no parse failure, no null outside ``coupon_code``, status,
     channel and sentiment inside their domains and amounts reconciling within
-    1.00.  Quarantined rows keep their raw text and the failing columns.
+    1.00.  Quarantined rows keep their raw text and every reason, as ``rule:column``.
     """
     raw_schema = T.StructType([T.StructField(c, T.StringType()) for c in ORDERS.columns])
     raw = read_stream(spark, source, raw_schema, max_files_per_trigger)
     typed = conform.conform(raw, SPECS["shop_orders"], keep_raw=True)
     clean_log = BatchLog(spark, paths.sink("clean"), ORDERS.schema)
     quarantine_schema = T.StructType(raw_schema.fields + [
-        T.StructField("bad_columns", T.ArrayType(T.StringType()))])
+        T.StructField("reasons", T.ArrayType(T.StringType()))])
     quarantine_log = BatchLog(spark, paths.sink("quarantine"), quarantine_schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("_clean", _clean_order())
-        clean_log.write(flagged.filter("_clean"), batch_id)
-        quarantine_log.write(flagged.filter(~F.col("_clean")).select(
-            *[F.col(f"_raw_{c}").alias(c) for c in ORDERS.columns], "bad_columns"), batch_id)
+        judged = batch.withColumn("reasons", rejection_reasons(ORDERS))
+        clean_log.write(judged.where("size(reasons) = 0"), batch_id)
+        quarantine_log.write(judged.where("size(reasons) > 0").select(
+            *[F.col(f"_raw_{c}").alias(c) for c in ORDERS.columns], "reasons"), batch_id)
 
     run(typed, handle, paths, "append", trigger)
     return clean_log.rows()

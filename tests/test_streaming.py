@@ -160,3 +160,11 @@ def test_replayed_batch_counts_once(spark):
     assert sorted(tuple(r) for r in log.rows().collect()) == [("a", 1), ("a", 5), ("b", 2)]
     assert sorted(tuple(r) for r in log.latest(["k"]).collect()) == [("a", 5), ("b", 2)]
     assert len(os.listdir(f"{root}/batch_id=0")) == 2
+
+
+def test_rejected_orders_keep_every_reason(spark, sf01):
+    work = tempfile.mkdtemp()
+    jobs.inbound_order_intake(spark, f"{sf01}/inbound_orders.parquet", jobs.StreamPaths(work))
+    aside = spark.read.parquet(f"{work}/quarantine").collect()
+    assert aside and all(r.reasons for r in aside)
+    assert {"cast", "domain", "order_total"} <= {reason.split(":")[0] for r in aside for reason in r.reasons}
