@@ -309,39 +309,32 @@ def channel_share_pivot(orders: DataFrame) -> DataFrame:
 def stockout_periods(events: DataFrame) -> DataFrame:
     """Periods with running stock at or below zero, from the emptying to the refilling event.
 
-    Built on the running stock timeline.  Each row learns whether it is at or
-    below zero and whether the previous row of the product was; a period
-    starts where the state switches to empty and ends at the next switch back.
-    Rows are numbered per product within day buckets plus offsets, so no
+    One pass gives each event the stock before and after it and its number.  Only events
+    that empty or refill a product go on; each period is an emptying event and the
+    refilling one after it, if any.  Both steps are summed in day-sized stretches, so no
     product is handled by a single task.
     """
-    tl = stock_level_timeline(events)
-    order = ["event_timestamp", "event_id"]
-    numbered = running_sum(tl, ["product_id"], order, F.to_date("event_timestamp"),
-                           {"seq": F.lit(1).cast("bigint")})
-    empty = (F.col("stock_after") <= 0)
-    # A row's predecessor is the row with seq - 1 of the same product: an equi-join.
-    prev = numbered.select("product_id", (F.col("seq") + 1).alias("seq"),
-                           (F.col("stock_after") <= 0).alias("prev_empty"))
-    flagged = numbered.join(prev, ["product_id", "seq"], "left").withColumn("empty", empty)
-    starts = flagged.filter(F.col("empty") & ~F.coalesce(F.col("prev_empty"), F.lit(False)))
-    ends = flagged.filter(~F.col("empty") & F.coalesce(F.col("prev_empty"), F.lit(False)))
-    # Each start pairs with the first end after it; ends and starts alternate per product,
-    # so the k-th start of a product pairs with the k-th end.
-    def k(df: DataFrame) -> DataFrame:
-        return running_sum(df, ["product_id"], ["seq"], F.to_date("event_timestamp"),
-                           {"k": F.lit(1).cast("bigint")})
-
-    s = k(starts.select("product_id", "seq", "event_id", "event_timestamp"))
-    e = k(ends.select("product_id", "seq", "event_timestamp")).select(
-        "product_id", "k", F.col("seq").alias("end_seq"),
-        F.col("event_timestamp").alias("ended_at"))
-    last = numbered.groupBy("product_id").agg(F.max("seq").alias("last_seq"))
-    return (s.join(e, ["product_id", "k"], "left").join(last, "product_id")
-            .select("product_id", F.col("event_id").alias("start_event_id"),
-                    F.col("event_timestamp").alias("started_at"), "ended_at",
-                    (F.coalesce(F.col("end_seq"), F.col("last_seq") + 1) - F.col("seq"))
-                    .alias("events_in_period")))
+    after, before = F.col("stock_after"), F.col("stock_after") - F.col("quantity_change")
+    runs = running_sum(events.select("event_id", "product_id", "event_timestamp", "quantity_change"),
+                       ["product_id"], ["event_timestamp", "event_id"], F.to_date("event_timestamp"),
+                       {"stock_after": F.col("quantity_change"), "seq": F.lit(1)})
+    first = F.col("seq") == 1
+    switches = (runs.withColumn("empties", (after <= 0) & ((before > 0) | first))
+                .where(F.col("empties") | ((after > 0) & (before <= 0) & ~first)))
+    periods = running_sum(switches, ["product_id"], ["seq"], F.to_date("event_timestamp"),
+                          {"period": F.col("empties").cast("int")})
+
+    def at(empties: bool, column: str) -> Column:
+        return F.max(F.when(F.col("empties") == empties, F.col(column)))
+
+    counts = events.groupBy("product_id").agg(F.count("*").alias("events"))
+    return (periods.groupBy("product_id", "period").agg(
+                at(True, "event_id").alias("start_event_id"), at(True, "event_timestamp").alias("started_at"),
+                at(False, "event_timestamp").alias("ended_at"), at(True, "seq").alias("start"),
+                at(False, "seq").alias("end"))
+            .join(counts, "product_id")
+            .select("product_id", "start_event_id", "started_at", "ended_at",
+                    (F.coalesce("end", F.col("events") + 1) - F.col("start")).alias("events_in_period")))
 
 
 DOMINANT_CATEGORY_SQL = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import (analytics, approx, buyers, derive, graph, models, recommend,
-                                 stock)
+                                 stock, warehouses)
 from shopfloor.session import work_dir
 from shopfloor.sources.store import read_tables
 
@@ -278,6 +278,18 @@ def stock_value_by_category(spark: SparkSession, path: str) -> DataFrame:
     return stock.stock_value_by_category(p, e)
 
 
+def warehouse_stock_report(spark: SparkSession, path: str) -> DataFrame:
+    """Stock, lowest stock and stock-outs of every product at each warehouse."""
+    e, w = read_tables(spark, path, "stock_events", "stock_event_warehouses")
+    return warehouses.warehouse_stock_report(e, w)
+
+
+def plan_stock_transfers(spark: SparkSession, path: str) -> DataFrame:
+    """Units to move from the warehouses that hold a product to those that are short of it."""
+    e, w = read_tables(spark, path, "stock_events", "stock_event_warehouses")
+    return warehouses.plan_stock_transfers(e, w)
+
+
 def recommend_products(spark: SparkSession, path: str) -> DataFrame:
     """Ten active products for each buying customer that they haven't bought yet."""
     o, i, p = read_tables(spark, path, "shop_orders", "shop_order_items", "shop_products")

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 STORE_TABLES = ["shop_customers", "shop_products", "shop_orders", "shop_order_items",
-                "stock_events", "inbound_customers", "inbound_products", "inbound_orders",
+                "stock_events", "stock_event_warehouses", "inbound_customers", "inbound_products", "inbound_orders",
                 "inbound_order_items", "inbound_stock_events"]
 
 
