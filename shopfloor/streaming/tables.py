@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.session import work_dir
 from shopfloor.sources.store import read_table, table_path
-from shopfloor.streaming import jobs
+from shopfloor.streaming import jobs, stock_watch
 
 
 def _paths(spark: SparkSession, label: str) -> jobs.StreamPaths:
@@ -65,6 +65,18 @@ def stream_inbound_order_intake(spark: SparkSession, path: str) -> DataFrame:
                                      _paths(spark, "intake"))
 
 
+def stream_match_orders_to_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Each ordered product with its stock sales in the 48 hours from the order."""
+    return stock_watch.match_orders_to_sales(
+        spark, table_path(path, "shop_orders"), table_path(path, "stock_events"),
+        read_table(spark, path, "shop_order_items"), _paths(spark, "matches"))
+
+
+def stream_idle_product_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Alerts for products that haven't sold for 30 days."""
+    return stock_watch.idle_product_alerts(spark, table_path(path, "stock_events"), _paths(spark, "idle"))
+
+
 # Reference SQL (DuckDB) for the final tables, computed over the whole table at once.
 STREAM_STOCK_LEVELS_SQL = """
 SELECT product_id, CAST(SUM(quantity_change) AS BIGINT) AS net_stock,
