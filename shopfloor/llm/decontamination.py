@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.llm.tokens import text_slices
+
 WINDOW_WORDS = 13
 #: A document is contaminated when at least one in so many of its words is covered.
 ONE_WORD_IN = 20
@@ -168,8 +170,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     parts = []
     for number, items in enumerate(_blocks(benchmark, item_id, item_text)):
         shared = docs.sparkSession.sparkContext.broadcast(Benchmark(items, window))
-        find = F.arrow_udf(lambda texts, shared=shared: pa.array(
-            shared.value.find(texts.to_pylist()), type=ARROW_FOUND), FOUND)
+        find = F.arrow_udf(lambda texts, shared=shared: _find_in_slices(shared.value, texts), FOUND)
         rows = rows.withColumn(f"found_{number}", find(F.col("doc")[text_col]))
         parts.append(F.col(f"found_{number}"))
     matches = F.concat(*(p["matches"] for p in parts)) if parts else kind["matches"]
@@ -177,6 +178,13 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
             .select("doc", "n_words", covered(F.col("matches")).alias("n_hit"), "matches"))
 
 
+def _find_in_slices(benchmark: Benchmark, texts: pa.Array) -> pa.Array:
+    """``benchmark.find`` on a few MB of texts at a time."""
+    slices = text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text")
+    return pa.concat_arrays([pa.array([], ARROW_FOUND), *(
+        pa.array(benchmark.find(part.column("text").to_pylist()), ARROW_FOUND) for part in slices)])
+
+
 ARROW_FOUND = pa.struct([("n_words", pa.int64()), ("matches", pa.list_(pa.struct([
     ("item_id", pa.string()), ("item_start", pa.int32()), ("start", pa.int32()),
     ("length", pa.int32())])))])

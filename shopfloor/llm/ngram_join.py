@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.components import component_stars
 from shopfloor.llm import bit_filter
-from shopfloor.llm.tokens import text_slices
+from shopfloor.llm.tokens import forget_tokenizers, text_slices
 from shopfloor.session import shared_dir
 
 NGRAM_WORDS = 5
@@ -97,6 +97,7 @@ def signatures(elements: np.ndarray, percent: int) -> Iterator[tuple[int, int, n
 
 def _digest(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The size and digest of each text's set."""
+    forget_tokenizers()
     for batch in text_slices(batches, "text"):
         sets = [ngram_set(t, size) for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays(
@@ -258,7 +259,7 @@ def drop_near_copies(docs: DataFrame, size: int = NGRAM_WORDS, percent: int = SI
     marked = bit_filter.look_up(whole, bit_filter.build(grouped.select(
         bit_filter.cell(F.col("id"), bits).alias("cell"))), cell, "grouped")
     digest = F.arrow_udf(lambda texts: pa.array(
-        [xxhash.xxh3_128_digest(ngram_set(t, size).tobytes()) for t in texts.to_pylist()],
+        [xxhash.xxh3_128_digest(ngram_set(t.as_py(), size).tobytes()) for t in texts],
         pa.binary()), "binary")
     moved = marked.where("grouped").withColumn("set", digest(F.col("doc")[text_col])).join(
         groups, "set", "left")

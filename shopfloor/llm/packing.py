@@ -28,7 +28,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType
+from pyspark.sql.types import ArrayType, LongType
 
 from shopfloor.llm.tokens import (CHUNK, SPACES, Memo, for_worker, share_tokenizer, text_slices,
                                   tokenizer_file)
@@ -149,32 +149,36 @@ def slots(lengths: np.ndarray, groups: np.ndarray, capacity: int) -> np.ndarray:
 # --- All blocks --------------------------------------------------------------
 
 def _search(capacity: int):
-    """Functions on a column of blocks: a first packing, an epoch, and the slots."""
-    def arrays(f, kind):
-        return F.pandas_udf(lambda *columns: pd.Series([f(*row) for row in zip(*columns)],
-                                                       dtype=object), ArrayType(kind))
+    """Functions on a column of blocks: a first packing, an epoch, and the slots.
+
+    Packings come with their score, the lower bound and their number of sequences, so
+    that a stage needs one Python worker a task."""
+    def packing(f):
+        def run(*columns):
+            found = [(row[0], f(*row)) for row in zip(*columns)]
+            return pd.DataFrame({"groups": [groups for _, groups in found], "score": [
+                [lower_bound(lengths, capacity), -fitness(lengths, groups, capacity)[0]]
+                for lengths, groups in found]})
+        return F.pandas_udf(run, "groups array<int>, score array<int>")
 
     def first(lengths):
         groups = np.full(len(lengths), -1)
         best_fit(lengths, np.argsort(-lengths, kind="stable"), groups, capacity)
         return groups
 
-    score = F.pandas_udf(lambda lengths, groups: pd.Series(
-        [[lower_bound(x, capacity), -fitness(x, g, capacity)[0]]
-         for x, g in zip(lengths, groups)], dtype=object), ArrayType(IntegerType()))
-    return (arrays(first, IntegerType()), score,
-            arrays(lambda x, elites, seed: evolve(x, list(elites), capacity, seed), IntegerType()),
-            arrays(lambda x, groups: slots(x, groups, capacity), LongType()))
+    return (packing(first),
+            packing(lambda x, elites, seed: evolve(x, list(elites), capacity, seed)),
+            F.pandas_udf(lambda lengths, groups: pd.Series(
+                [slots(x, g, capacity) for x, g in zip(lengths, groups)], dtype=object), ArrayType(LongType())))
 
 
 def _pack_blocks(pieces: DataFrame, blocks: int, capacity: int) -> DataFrame:
     """``pieces`` with ``block`` and ``slot``."""
-    first, score, epoch, slot = _search(capacity)
+    first, epoch, slot = _search(capacity)
     dealt = (pieces.groupBy(F.pmod(F.xxhash64("piece_key"), F.lit(blocks)).alias("block"))
              .agg(F.collect_list(F.struct("*")).alias("rows"))
              .withColumn("lengths", F.col("rows.length").cast("array<int>")))
-    state = (dealt.withColumn("groups", first("lengths"))
-             .withColumn("score", score("lengths", "groups")).checkpoint())
+    state = dealt.withColumn("found", first("lengths")).select("*", "found.*").drop("found").checkpoint()
     done = []
     for number in range(EPOCHS):
         done.append(state.where("score[1] <= score[0]"))
@@ -186,8 +190,8 @@ def _pack_blocks(pieces: DataFrame, blocks: int, capacity: int) -> DataFrame:
         islands = (state.withColumn("island", F.explode(F.sequence(F.lit(1), F.lit(ISLANDS))))
                    .repartition("block", "island")
                    .withColumn("seed", F.lit(number * ISLANDS) + F.col("island"))
-                   .withColumn("groups", epoch("lengths", "elites", "seed"))
-                   .withColumn("score", score("lengths", "groups")))
+                   .select("block", "rows", "lengths", epoch("lengths", "elites", "seed").alias("found"))
+                   .select("block", "rows", "lengths", "found.*"))
         # The islands' best solutions meet here, and all islands start from them.
         state = (islands.groupBy("block").agg(
             F.first("rows").alias("rows"), F.first("lengths").alias("lengths"),

@@ -74,6 +74,12 @@ def for_worker(kind: Callable[[Tokenizer], object], definition: str):
     return _KEPT[key]
 
 
+def forget_tokenizers() -> None:
+    """Free what ``for_worker`` keeps.  Workers serve one stage after another, so those
+    that need memory for other things call this first."""
+    _KEPT.clear()
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
                 max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Each Arrow batch in slices whose texts hold about ``max_bytes`` (one row
