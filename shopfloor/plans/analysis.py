@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopfloor.operators import (analytics, approx, buyers, derive, graph, models, recommend,
-                                 stock, warehouses)
+                                 spend_forecast, stock, warehouses)
 from shopfloor.session import work_dir
 from shopfloor.sources.store import read_tables
 
@@ -296,6 +299,21 @@ def recommend_products(spark: SparkSession, path: str) -> DataFrame:
     return recommend.recommend_products(recommend.purchases(o, i), p)
 
 
+def predict_customer_value(spark: SparkSession, path: str, cut_off: dt.datetime = dt.datetime(2026, 4, 1),
+                           folder: str | None = None) -> DataFrame:
+    """Each customer's predicted spend in the quarter from ``cut_off``, next to what they spent.
+
+    ``folder`` gets the trained ``model`` and its ``errors`` beside those of a simple prediction."""
+    (o,) = read_tables(spark, path, "shop_orders")
+    folder = folder or work_dir(spark, "spend-forecast")
+    rows = spend_forecast.quarters(o, cut_off)
+    spend_forecast.fit(rows.where(F.col("cut") < F.lit(cut_off))).write.parquet(f"{folder}/model")
+    predicted = spend_forecast.predict(rows.where(F.col("cut") == F.lit(cut_off)),
+                                       spark.read.parquet(f"{folder}/model"))
+    spend_forecast.errors(predicted).write.parquet(f"{folder}/errors")
+    return predicted.select("customer_id", "predicted_spend", F.col("spend").alias("actual_spend"))
+
+
 def rolling_active_buyers(spark: SparkSession, path: str, summaries: str | None = None) -> DataFrame:
     """Different customers in the week, month and year up to each day, from stored summaries."""
     (o,) = read_tables(spark, path, "shop_orders")
