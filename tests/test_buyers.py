@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 import tempfile
+import tracemalloc
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 from store_checks import assert_same, duck
 
@@ -73,3 +77,18 @@ def test_stored_lines_join_without_moving(spark, sf001):
                    product_id, quantity, line_total FROM shop_order_items JOIN shop_orders USING (order_id)""")
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "SortMergeJoin" in plan
+
+
+def test_scores_held_at_once_are_bounded():
+    products = np.arange(20_000), np.random.default_rng(3).random((20_000, 4), "float32")
+    people = pd.DataFrame({"customer": range(4_000), "bought": [np.array([7])] * 4_000,
+                           "features": list(np.random.default_rng(4).random((4_000, 4), "float32"))})
+    tracemalloc.start()
+    got = pd.concat(recommend._best_of(SimpleNamespace(value=products), 3, iter([people])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150_000_000  # all scores take 320 MB
+    assert len(got) == 12_000 and 7 not in set(got["product"])
+    whole = people["features"][3_999] @ products[1].T
+    whole[7] = -1
+    assert got["product"].to_list()[-3:] == np.argsort(-whole, kind="stable")[:3].tolist()
