@@ -83,3 +83,8 @@ def test_clusters_assign_nearest_centre(spark, sf01):
     again = analysis.customer_clusters(spark, sf01).toPandas()
     assert (again.sort_values("customer_id").segment.values
             == df.sort_values("customer_id").segment.values).all()
+
+
+def test_features_of_clusters_are_worked_out_once(spark, sf001):
+    plan = analysis.customer_clusters(spark, sf001)._jdf.queryExecution().toString()
+    assert "Exchange" not in plan and "parquet" not in plan
