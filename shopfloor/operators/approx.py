@@ -59,7 +59,9 @@ def stratified_sample(df: DataFrame, stratum: str, key: str, fraction: float,
 
     Each row draws a pseudo-random number from a hash of ``seed`` and its key,
     so a rerun with the same seed picks the same rows, and the sample is the
-    rows with the smallest draws in each stratum.  Rows whose draw is far
+    rows with the smallest draws in each stratum.  ``stratum`` has few values:
+    their sizes are sent to all tasks, so that rows stay where they are and no
+    task gets all rows of a stratum.  Rows whose draw is far
     above the expected cut-off are dropped before ranking (the bound holds
     ``k + 10 sqrt(k) + 10`` rows in expectation, and strata that still fall
     short keep all rows), so only about ``fraction`` of the table is sorted,
@@ -72,15 +74,15 @@ def stratified_sample(df: DataFrame, stratum: str, key: str, fraction: float,
              .withColumn("_k", F.ceil(F.lit(fraction) * F.col("_n")))
              .withColumn("_cut", F.least(F.lit(1.0),
                                          (F.col("_k") + F.sqrt("_k") * 10 + 10) / F.col("_n"))))
-    cand = drawn.join(sizes, stratum).filter(F.col("_u") <= F.col("_cut"))
+    cand = drawn.join(F.broadcast(sizes), stratum).filter(F.col("_u") <= F.col("_cut"))
     short = (cand.groupBy(stratum, "_k").agg(F.count(F.lit(1)).alias("_got"))
              .filter(F.col("_got") < F.col("_k")).select(stratum))
-    extra = (drawn.join(short, stratum, "left_semi").join(sizes, stratum)
+    extra = (drawn.join(F.broadcast(short), stratum, "left_semi").join(F.broadcast(sizes), stratum)
              .filter(F.col("_u") > F.col("_cut")))
     cand = cand.unionByName(extra)
     ranked = with_position(cand, F.col(stratum), F.col("_u"), F.col(key), name="_pos")
     first = ranked.groupBy(stratum).agg(F.min("_pos").alias("_first"))
-    return (ranked.join(first, stratum)
+    return (ranked.join(F.broadcast(first), stratum)
             .filter(F.col("_pos") - F.col("_first") < F.col("_k"))
             .select(*df.columns))
 

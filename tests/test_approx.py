@@ -80,3 +80,13 @@ def test_sample_is_exact_per_status_and_repeatable(spark, sf01):
         "FROM shop_orders").fetchall()}
     for r in a:
         assert tuple(r) == stored[r.order_id]
+
+
+def test_sampling_moves_no_stratum_to_one_task(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        sample = approx.stratified_sample(spark.read.parquet(f"{sf001}/shop_orders.parquet"), "order_status",
+                                          "order_id", 0.01)
+        assert "SortMergeJoin" not in sample._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
