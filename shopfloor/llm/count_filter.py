@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +69,7 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.array(sizes)
 
 
-def _mix(values: np.ndarray, seeds) -> np.ndarray:
+def mix(values: np.ndarray, seeds) -> np.ndarray:
     mixed = (values ^ (seeds << np.uint64(1)) ^ (seeds >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     return mixed ^ (mixed >> np.uint64(32))
@@ -96,7 +97,7 @@ class CommonWords:
 
 def pair_keys(before: np.ndarray, words: np.ndarray, common: np.ndarray) -> np.ndarray:
     """Keys of word pairs; those of a word that isn't common lie in its own share."""
-    mixed, low = _mix(words, before), np.uint64((1 << 44) - 1)
+    mixed, low = mix(words, before), np.uint64((1 << 44) - 1)
     return np.where(common, mixed, (mixed & low) | (words & ~low))
 
 
@@ -105,7 +106,7 @@ def share_of(keys: np.ndarray, shares: int) -> np.ndarray:
     return ((keys >> SHARE_BITS) * np.uint64(shares) >> np.uint64(20)).astype("int64")
 
 
-def _collected(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def collected(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Sorted distinct keys with their counts, from as many parts at a time as ``HELD`` allows."""
     keys, counts = np.zeros(0, "uint64"), np.zeros(0, "int64")
     for part in parts:
@@ -120,7 +121,7 @@ def _collected(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.nda
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found = (tokens(batch.column("text"))[0] for batch in text_slices(batches, "text", SLICE_BYTES))
-    for words, counts in _collected(found):
+    for words, counts in collected(found):
         yield pa.RecordBatch.from_arrays([pa.array(words.view("int64")), pa.array(counts)], ["word", "n"])
 
 
@@ -131,7 +132,7 @@ def _count_pairs(common, shares: int, batches: Iterator[pa.RecordBatch]) -> Iter
             words = tokens(batch.column("text"))[0]
             known = common.value.count(words) > 0
             yield np.concatenate([pair_keys(_before(words), words, known), words[~known]])
-    for keys, counts in _collected(found()):
+    for keys, counts in collected(found()):
         used, starts = np.unique(share_of(keys, shares), return_index=True)
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), *(pa.array([part.tobytes() for part in np.split(column, starts[1:])][:len(used)],
@@ -141,22 +142,32 @@ def _count_pairs(common, shares: int, batches: Iterator[pa.RecordBatch]) -> Iter
 
 def _cells(keys: np.ndarray, level, words) -> tuple[np.ndarray, np.ndarray]:
     """The filter's word for each key and level, of ``words``, and the four bits to look at."""
-    hashed = _mix(keys, np.asarray(level, "uint64"))
+    hashed = mix(keys, np.asarray(level, "uint64"))
     bits = np.zeros(len(keys), "uint64")
     for shift in (0, 6, 12, 18):
         bits |= np.uint64(1) << (hashed >> np.uint64(shift) & np.uint64(63))
     return ((hashed >> np.uint64(32)) * np.asarray(words, "uint64") >> np.uint64(32)).astype("int64"), bits
 
 
-def _build_share(rows: pd.DataFrame) -> pd.DataFrame:
+def add_counts(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all rows and their counts."""
     keys, place = np.unique(np.concatenate([np.frombuffer(k, "uint64") for k in rows["keys"]]),
                             return_inverse=True)
-    counts = np.bincount(place, np.concatenate([np.frombuffer(c, "uint32") for c in rows["counts"]]))
+    return keys, np.bincount(place, np.concatenate([np.frombuffer(c, "uint32") for c in rows["counts"]]))
+
+
+def filter_share(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The share of the filter that holds these keys, all of that share."""
     tops = np.searchsorted(LEVELS, counts, side="right")
     share = np.zeros(int(tops.sum()) * BITS_PER_ENTRY // 64 + 1, "uint64")
     for level in range(1, int(tops.max(initial=0)) + 1):
         cells, bits = _cells(keys[tops >= level], level, len(share))
         np.bitwise_or.at(share, cells, bits)
+    return share
+
+
+def _build_share(rows: pd.DataFrame) -> pd.DataFrame:
+    share = filter_share(*add_counts(rows))
     return pd.DataFrame({"share": rows["share"].iloc[:1], "bits": [share.tobytes()], "size": [share.nbytes]})
 
 
@@ -222,7 +233,7 @@ def _score(common, part, n_all: int, distinct: int, batches: Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def _common_words(counts: DataFrame) -> CommonWords:
+def common_words(counts: DataFrame) -> CommonWords:
     """As many levels of the most frequent words as ``COMMON_WORDS`` allows."""
     levels = F.floor(F.log2("n")).alias("level")
     least, total = None, 0
@@ -235,6 +246,14 @@ def _common_words(counts: DataFrame) -> CommonWords:
     return CommonWords(found["word"].to_numpy().view("uint64"), found["n"].to_numpy())
 
 
+def send_part(built: DataFrame, shares: int, first: int, last: int) -> Broadcast:
+    """The shares from ``first`` until before ``last``, as a filter that workers get."""
+    rows = built.where(F.col("share").between(first, last - 1)).select("share", "bits").toLocalIterator()
+    parts = {row.share: bytes(row.bits) for row in rows}
+    return built.sparkSession.sparkContext.broadcast(
+        CountFilter(shares, first, [parts.get(s, b"") for s in range(first, last)]))
+
+
 def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` and ``score``, by a model of the rows for which the SQL condition
@@ -254,7 +273,7 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
     counts = (train.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
               .checkpoint())
     n_all, distinct = (value or 0 for value in counts.agg(F.sum("n"), F.count("*")).first())
-    known = _common_words(counts)
+    known = common_words(counts)
     common, shares = context.broadcast(known), min(n_all // SHARE_TOKENS + 1, 1 << 20)
     built = (train.mapInArrow(lambda batches: _count_pairs(common, shares, batches),
                               "share long, keys binary, counts binary")
@@ -263,9 +282,8 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
     keyed = rows.withColumn("key", F.xxhash64("id", "text", "held_out"))
     kind = keyed.schema["id"].dataType.simpleString()
     added = None
-    for first, last in _passes(built, shares):
-        parts = dict(built.where(F.col("share").between(first, last - 1)).select("share", "bits").collect())
-        part = context.broadcast(CountFilter(shares, first, [bytes(parts.get(s, b"")) for s in range(first, last)]))
+    for first, last in passes(built, shares):
+        part = send_part(built, shares, first, last)
         columns = "key long, score double"
         if first == 0:
             columns += (f", id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, "
@@ -294,7 +312,7 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
         (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
 
 
-def _passes(built: DataFrame, shares: int) -> Iterator[tuple[int, int]]:
+def passes(built: DataFrame, shares: int) -> Iterator[tuple[int, int]]:
     """Ranges of shares that together are at most ``FILTER_BYTES``, or one share."""
     first = size = 0
     for row in built.select("share", "size").orderBy("share").toLocalIterator():

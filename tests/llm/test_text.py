@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
 from corpus_rows import odd_texts, random_text, table
 from pyspark.sql import functions as F
 
 from shopfloor.llm import chat
 from shopfloor.llm.decontamination import drop_contaminated, find_matches, words
-from shopfloor.llm.perplexity import judge_documents
+from shopfloor.llm.perplexity import WordFigures, judge_documents
 from shopfloor.llm.pii import feistel, pseudonymise
 from shopfloor.llm.url_filter import Rule, UrlClassifier, judge_urls
 
@@ -159,3 +161,28 @@ def test_quality_above_letter_level(spark):
     judged = judge_documents(docs, docs.where("doc_id < 60").select("doc_id"))
     kept = {r.doc.doc_id for r in judged.where("kept").collect()}
     assert len(kept & set(range(60, 80))) >= 17 and not kept & set(range(80, 92))
+
+
+def test_quality_by_words_that_follow_many_others(spark):
+    """Made-up words: b follows only a, and c, as frequent, follows many.  After yet another
+    word, c is likelier than b."""
+    rng = random.Random(5)
+    others = [f"w{i}" for i in range(40)]
+    good = [" ".join(f"a b {rng.choice(others)} c {rng.choice(others)}" for _ in range(30)) for _ in range(60)]
+    docs = table(spark, good + ["new b " * 30, "new c " * 30])
+    found = {r.doc.doc_id: r.perplexity for r in
+             judge_documents(docs, docs.where("doc_id < 60").select("doc_id")).collect()}
+    assert found[60] > 1.5 * found[61]
+
+
+def test_word_probabilities_add_up():
+    """After every word, known or not, the probabilities of all words and an unknown one sum to 1."""
+    rng, words, models = np.random.default_rng(3), np.arange(1, 31, dtype="uint64") << np.uint64(16), 1
+    counts = rng.poisson(0.8, (30, 30)) * (rng.random((30, 30)) < 0.7)
+    figures = np.zeros((7, 31), "int64")
+    figures[:5, :30] = [(counts == n).sum(axis=1) for n in range(1, 5)] + [(counts > 4).sum(axis=1)]
+    figures[5, :30], figures[6, :30] = counts.sum(axis=1), (counts > 0).sum(axis=0)
+    model, last = WordFigures(words, models, figures), np.arange(31, dtype="uint64")
+    for first in range(31):
+        row = np.append(counts[first], 0) if first < 30 else np.zeros(31)
+        assert np.exp(model.logs(np.uint64(first << 32) | last, row)).sum() == pytest.approx(1, abs=1e-4)
