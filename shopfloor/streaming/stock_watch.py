@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.functions.as_of import totals_at
-from shopfloor.functions.ranking import running_sum
 from shopfloor.schema import ORDERS, STOCK_EVENTS
 from shopfloor.streaming.jobs import COMPACT_EVERY, StreamPaths, read_stream, run
 from shopfloor.streaming.sink import BatchLog
@@ -26,23 +24,27 @@ def sales_after_orders(demand: DataFrame, sales: DataFrame, window: dt.timedelta
     """``demand`` (``product_id``, ``at`` and others) with the sales from ``at`` until ``window`` later.
 
     ``sales`` has a row per ``product_id`` and ``at``, with ``sale_events``, ``units_sold`` and
-    ``new_sales``.  What was sold in between is the difference of two running totals.  A
-    product's moments of sale are numbered, so the first one in the window is the next
-    number after those before the order: no order is paired with all of its sales.
+    ``new_sales``.  Time is cut into stretches of days, no shorter than the window, so an order needs the
+    sales of its own stretch and the next one: sales are laid in both, orders move once.
+    What was sold in between is the difference of two running totals along the stretch, so no
+    order is paired with all of its sales.
     """
-    sums = ["sale_events", "units_sold", "new_sales", "moments"]
-    asked = demand.select(F.struct("*").alias("demand"), "product_id", F.col("at").alias("start"),
-                          F.explode(F.array(F.lit(0), F.lit(1))).alias("side"))
-    asked = asked.withColumn("at", F.col("start") + F.col("side") * F.lit(window))
-    totals = totals_at(asked, sales.withColumn("moments", F.lit(1)), "product_id", "at", sums, inclusive=False)
-    found = totals.groupBy("demand").agg(
-        *[F.sum(F.when(F.col("side") == 1, F.col(c)).otherwise(-F.col(c))).alias(c) for c in sums[:3]],
-        (F.sum(F.when(F.col("side") == 0, F.col("moments"))) + 1).alias("moment")).select("demand.*", *sums[:3], "moment")
-    numbered = running_sum(sales.select("product_id", "at"), ["product_id"], ["at"], F.to_date("at"),
-                           {"moment": F.lit(1)}).withColumnRenamed("at", "next_sale_at")
-    return (found.join(numbered, ["product_id", "moment"], "left").drop("moment")
-            .withColumn("first_sale_at", F.when(F.col("sale_events") > 0, F.col("next_sale_at")))
-            .drop("next_sale_at"))
+    sums = ["sale_events", "units_sold", "new_sales"]
+    seconds = int(window.total_seconds())
+    stretch = F.floor(F.unix_date(F.to_date("at")) / -(-seconds // 86_400))
+    sold = sales.where("product_id is not null").select(
+        "product_id", "at", F.explode(F.array(stretch, stretch - 1)).alias("stretch"), *sums,
+        F.col("at").alias("sold_at"), F.lit(None).cast(demand.schema).alias("demand"))
+    asked = demand.select("product_id", "at", stretch.alias("stretch"), F.struct("*").alias("demand"))
+    line = "partition by product_id, stretch order by at"
+    until = f"range between unbounded preceding and interval '{seconds - 1}.999999' second following"
+    before = "range between unbounded preceding and interval '0.000001' second preceding"
+    found = sold.unionByName(asked, allowMissingColumns=True).select(
+        "demand", *[F.expr(f"coalesce(sum({c}) over ({line} {until}), 0) - coalesce(sum({c}) over ({line} {before}), 0)")
+                    .alias(c) for c in sums],
+        F.expr(f"min(sold_at) over ({line} desc range between unbounded preceding and current row)").alias("next_sale_at"))
+    return found.where("demand is not null").select(
+        "demand.*", *sums, F.when(F.col("sale_events") > 0, F.col("next_sale_at")).alias("first_sale_at"))
 
 
 ARRIVALS = T.StructType([T.StructField("order_id", T.StringType()),  # null for sales

@@ -60,3 +60,18 @@ def test_a_restart_without_new_rows_raises_nothing(spark, sf001):
     first = stock_watch.idle_product_alerts(spark, source, paths).count()
     assert first > 0 and stock_watch.idle_product_alerts(spark, source, paths).count() == first
     assert jobs.BatchLog(spark, paths.sink(), stock_watch.IDLE_ALERTS).rows().count() == first
+
+
+def test_orders_move_once_to_meet_their_sales(spark):
+    """Sales at the edges of the 48 hours, also across stretches of time, with one shuffle."""
+    moments = ["2024-03-01 10:00:00", "2024-03-02 23:59:59", "2024-03-03 10:00:00", "2024-03-05 09:59:59"]
+    rows = spark.createDataFrame([("p", m, 1, n + 1, 0) for n, m in enumerate(moments)],
+                                 "product_id string, at string, sale_events long, units_sold long, new_sales long")
+    sales = rows.withColumn("at", F.col("at").cast("timestamp_ntz"))
+    demand = sales.select("product_id", "at").unionByName(sales.select(F.lit("q").alias("product_id"), "at"))
+    found = stock_watch.sales_after_orders(demand, sales)
+    got = {(r.product_id, str(r.at)): (r.sale_events, r.units_sold, r.first_sale_at) for r in found.collect()}
+    assert [got["p", m][:2] for m in moments] == [(2, 3), (2, 5), (2, 7), (1, 4)]
+    assert all(str(got["p", m][2]) == m and got["q", m] == (0, 0, None) for m in moments)
+    with_shuffles = found._jdf.queryExecution().executedPlan().toString()
+    assert with_shuffles.split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
