@@ -64,3 +64,18 @@ def test_pagerank_matches_dense_power_iteration(spark, sf01):
 def test_no_lines_have_no_ranks(spark, sf001):
     items = spark.read.parquet(f"{sf001}/shop_order_items.parquet").where("false")
     assert graph.co_purchase_rank(items).count() == 0
+
+
+def test_ranking_sends_one_table_per_round_to_all_workers(spark, sf01):
+    """What is sent is first put together in the driver's memory, and stays there for a while."""
+    def plans() -> list[str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [found.apply(i).physicalPlanDescription() for i in range(found.size())]
+
+    items = spark.read.parquet(f"{sf01}/shop_order_items.parquet")
+    before = set(plans())
+    graph.co_purchase_rank(items)
+    final = [p.split("== Initial Plan ==")[0] for p in plans() if p not in before]
+    sent = [plan.split("\n\n")[0].count("BroadcastExchange") for plan in final]
+    assert len(sent) > 5 and max(sent) == 1
