@@ -45,6 +45,9 @@ PAIR_WEIGHT, PRIOR = 0.4, 20.0
 SLICE_BYTES = 4_000_000
 #: Distinct n-grams that a task collects before it passes them on.
 HELD = 2_000_000
+#: Entries of a share whose counts are added up at once, and how many of them one stands for
+#: where their keys are divided into ranges.
+ADDED_AT_ONCE, SAMPLED = 1 << 19, 1 << 9
 
 #: A document's end, which is also what stands before its first word.
 END = np.uint64(xxhash.xxh3_64_intdigest(b" "))
@@ -149,25 +152,38 @@ def _cells(keys: np.ndarray, level, words) -> tuple[np.ndarray, np.ndarray]:
     return ((hashed >> np.uint64(32)) * np.asarray(words, "uint64") >> np.uint64(32)).astype("int64"), bits
 
 
-def add_counts(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of all rows and their counts."""
-    keys, place = np.unique(np.concatenate([np.frombuffer(k, "uint64") for k in rows["keys"]]),
-                            return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([np.frombuffer(c, "uint32") for c in rows["counts"]]))
-
-
-def filter_share(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The share of the filter that holds these keys, all of that share."""
-    tops = np.searchsorted(LEVELS, counts, side="right")
-    share = np.zeros(int(tops.sum()) * BITS_PER_ENTRY // 64 + 1, "uint64")
-    for level in range(1, int(tops.max(initial=0)) + 1):
-        cells, bits = _cells(keys[tops >= level], level, len(share))
-        np.bitwise_or.at(share, cells, bits)
+def add_counts(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct keys of all rows and their counts, in ranges of about ``ADDED_AT_ONCE``
+    entries.  Each row's own keys are sorted."""
+    parts = [(np.frombuffer(keys, "uint64"), np.frombuffer(counts, "uint32"))
+             for keys, counts in zip(rows["keys"], rows["counts"])]
+    some = np.sort(np.concatenate([keys[::SAMPLED] for keys, _ in parts]))
+    ends = np.unique(some[ADDED_AT_ONCE // SAMPLED::ADDED_AT_ONCE // SAMPLED])
+    stops = [np.append(np.searchsorted(keys, ends), len(keys)) for keys, _ in parts]
+    starts = [0] * len(parts)
+    for number in range(len(ends) + 1):
+        here = [slice(start, stop[number]) for start, stop in zip(starts, stops)]
+        starts = [part.stop for part in here]
+        keys, place = np.unique(np.concatenate([keys[part] for (keys, _), part in zip(parts, here)]),
+                                return_inverse=True)
+        counts = np.concatenate([counts[part] for (_, counts), part in zip(parts, here)])
+        yield keys, np.bincount(place, counts, len(keys)).astype("int64")
+
+
+def filter_share(ranges: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The share of the filter that holds these keys with their counts, all of that share."""
+    entries = sum(int(np.searchsorted(LEVELS, counts, side="right").sum()) for _, counts in ranges)
+    share = np.zeros(entries * BITS_PER_ENTRY // 64 + 1, "uint64")
+    for keys, counts in ranges:
+        tops = np.searchsorted(LEVELS, counts, side="right")
+        for level in range(1, int(tops.max(initial=0)) + 1):
+            cells, bits = _cells(keys[tops >= level], level, len(share))
+            np.bitwise_or.at(share, cells, bits)
     return share
 
 
 def _build_share(rows: pd.DataFrame) -> pd.DataFrame:
-    share = filter_share(*add_counts(rows))
+    share = filter_share(list(add_counts(rows)))
     return pd.DataFrame({"share": rows["share"].iloc[:1], "bits": [share.tobytes()], "size": [share.nbytes]})
 
 

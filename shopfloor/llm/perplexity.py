@@ -96,12 +96,18 @@ def _build_share(size: int, rows: pd.DataFrame) -> pd.DataFrame:
     """A share of the filter and, by block of words, what its pairs tell of single words: the
     pairs that each one starts and that occur 1, 2, 3, 4 and more times, the occurrences of
     all these, and the pairs that it ends."""
-    pairs, counts = add_counts(rows)
-    share = filter_share(mix(pairs, np.uint64(0)), counts)
-    first, last = (pairs >> np.uint64(32)).astype("int64"), (pairs & np.uint64(0xFFFFFFFF)).astype("int64")
-    times = np.minimum(counts, 5)
-    figures = np.array([*(np.bincount(first[times == n], minlength=size) for n in range(1, 6)),
-                        np.bincount(first, counts, size), np.bincount(last, minlength=size)], "int64")
+    forget_tokenizers()
+    ranges = list(add_counts(rows))
+    share = filter_share([(mix(pairs, np.uint64(0)), counts) for pairs, counts in ranges])
+    figures = np.zeros((7, size), "int64")
+    while ranges:
+        pairs, counts = ranges.pop()
+        first, last = (pairs >> np.uint64(32)).astype("int64"), (pairs & np.uint64(0xFFFFFFFF)).astype("int64")
+        times = np.minimum(counts, 5)
+        for n in range(1, 6):
+            figures[n - 1] += np.bincount(first[times == n], minlength=size)
+        figures[5] += np.bincount(first, counts, size).astype("int64")
+        figures[6] += np.bincount(last, minlength=size)
     blocks = [figures[:, start:start + BLOCK].tobytes() for start in range(0, size, BLOCK)]
     return pd.DataFrame({"share": rows["share"].iloc[0], "block": range(-1, len(blocks)),
                          "bits": [share.tobytes(), *blocks], "size": share.nbytes})

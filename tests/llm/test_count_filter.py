@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
@@ -80,6 +81,21 @@ def test_filter_returns_rounded_counts():
     assert (held.count(keys + np.uint64(1)) == 0).mean() > 0.95
 
 
+def test_counts_of_a_large_share_add_up_in_little_memory():
+    rng = np.random.default_rng(14)
+    parts = [np.unique(rng.integers(0, 3_000_000, 100_000).astype("uint64")) << np.uint64(40) for _ in range(20)]
+    rows = count_filter.pd.DataFrame({"share": 0, "keys": [part.tobytes() for part in parts],
+                                      "counts": [np.full(len(part), 2, "uint32").tobytes() for part in parts]})
+    keys, counts = map(np.concatenate, zip(*count_filter.add_counts(rows)))
+    want, times = np.unique(np.concatenate(parts), return_counts=True)
+    assert (keys == want).all() and (counts == 2 * times).all()
+    tracemalloc.start()
+    count_filter._build_share(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * 12 * sum(map(len, parts))
+
+
 def test_empty_tables_and_repeated_rows(spark):
     rows = table(spark, ["a b", "a b", None], [1, 1, None])
     assert score_documents(rows.where("false"), HELD_OUT).count() == 0
