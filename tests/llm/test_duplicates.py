@@ -5,12 +5,16 @@ from __future__ import annotations
 import random
 import re
 from itertools import combinations
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_rows import odd_texts, random_text, table
 
 from shopfloor.llm.exact_dedup import copy_groups, drop_exact_copies
-from shopfloor.llm.line_dedup import documents_without_repeats, drop_lines, repeated_lines
+from shopfloor.llm.line_dedup import (CELLS, _lines, _pairs, documents_without_repeats, drop_lines,
+                                      repeated_lines)
 from shopfloor.llm.ngram_join import drop_near_copies, near_copies
 
 
@@ -111,3 +115,28 @@ def test_short_lines_match_longer_ones(spark):
     assert {r.doc_id for r in repeated_lines(docs, 75).collect()} == {1}
     assert {r.doc_id for r in repeated_lines(docs, 50).collect()} == {1, 3}
     assert repeated_lines(docs).count() == 0
+
+
+def test_a_line_is_compared_with_all_that_may_be_similar(spark):
+    """The first and third line share rare words with the last one too, but only the second is similar."""
+    def words(name: str, n: int) -> list[str]:
+        return [f"{name}{i}" for i in range(n)]
+
+    same, left, right = words("same", 350), words("left", 25), words("right", 25)
+    first, third = words("first", 375), words("third", 375)
+    lines = [first + left, same, third + right, same + left + right]
+    # Pairs of words, so that the other lines' own words are not the rarest.
+    frequent = "\n".join(f"{own[i - 1]} {own[i]}" for own in (first, third) for i in range(375))
+    docs = table(spark, [" ".join(line) for line in lines] + [frequent])
+    assert [(r.doc_id, r.earlier_id) for r in repeated_lines(docs).collect()] == [(3, 1)]
+
+
+def test_lines_that_only_share_rare_words_are_not_paired(spark):
+    texts = [" ".join(["rare", *(f"word{number}x{i}" for i in range(40))]) for number in range(20)]
+    texts.append(texts[3] + " more")
+    rows = list(_lines(SimpleNamespace(value=np.zeros(CELLS, "int64")), 80, iter([pa.RecordBatch.from_pydict(
+        {"id": list(range(len(texts))), "text": texts})])))
+    # Joined by the word that all of them have.
+    members = spark.createDataFrame(pa.Table.from_batches(rows)).selectExpr(
+        "id as place", "n", "low", "high", "0 as at", "1 as word")
+    assert [tuple(r) for r in _pairs(members, members, 80).select("a.place", "b.place").collect()] == [(20, 3)]
